@@ -268,9 +268,48 @@ def header(schema_id: Column, magic: int = 0) -> Column:
 
 
 def encode_record(kind_name: str, schema_id: Column) -> Column:
-    """The framed Avro message of one event of ``kind_name``, from its wire columns."""
+    """The framed Avro message of one event of ``kind_name``, from its wire columns.
+
+    A single expression; for large frames prefer :func:`encode_frame`, which stages
+    the intermediate values so the generated code stays small.
+    """
     kind = BY_NAME[kind_name]
     parts = [header(schema_id)]
     for name, typ in kind.wire:
         parts.append(encode_int(F.col(name)) if typ == "int" else encode_string_union(F.col(name)))
     return F.concat(*parts)
+
+
+def encode_frame(df: DataFrame, kind: Column, schema_id: Column, out: str = "value") -> DataFrame:
+    """Append ``out``: the framed Avro message of each row's event, encoded with the
+    schema of ``kind`` (``"buy"`` or ``"click"``) and ``schema_id`` in the header.
+
+    Work is staged in three projections (zigzag values, field pieces, message) so
+    every expression refers to the previous stage's columns instead of repeating
+    whole subexpressions.
+    """
+    fields = sorted({f for k in BY_NAME.values() for f, _ in k.wire})
+    types = {f: t for k in BY_NAME.values() for f, t in k.wire}
+    z = {}
+    for f in fields:
+        if types[f] == "int":
+            z[f"__z_{f}"] = zigzag(F.coalesce(F.col(f), F.lit(0)))
+        else:
+            z[f"__z_{f}"] = zigzag(F.octet_length(F.col(f)))
+    staged = df.withColumns({"__kind": kind, "__hdr": header(schema_id), **z})
+    pieces = {}
+    for f in fields:
+        zc = F.col(f"__z_{f}")
+        if types[f] == "int":
+            pieces[f"__p_{f}"] = varint(zc)
+        else:
+            pieces[f"__p_{f}"] = F.when(F.col(f).isNull(), F.unhex(F.lit("00"))).otherwise(
+                F.concat(F.unhex(F.lit("02")), varint(zc), F.encode(F.col(f), "UTF-8")))
+    staged = staged.withColumns(pieces)
+    value = None
+    for k in BY_NAME.values():
+        msg = F.concat(F.col("__hdr"), *[F.col(f"__p_{f}") for f, _ in k.wire])
+        cond = F.col("__kind") == F.lit(k.name)
+        value = F.when(cond, msg) if value is None else value.when(cond, msg)
+    helper = ["__kind", "__hdr"] + list(z) + list(pieces)
+    return staged.withColumn(out, value).drop(*helper)
