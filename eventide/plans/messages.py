@@ -125,6 +125,18 @@ def header_schema_id_profile_job(spark: SparkSession, base: str) -> DataFrame:
     return header_profile(_log(spark, base), read_table(spark, base, "schema_subjects"))
 
 
+HEADER_SCHEMA_ID_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, value FROM topic_messages
+           WHERE octet_length(value) >= 5),
+h AS (SELECT topic, CAST(('0x' || substr(hex(value), 1, 2)) AS INTEGER) AS magic,
+             CAST(CAST(('0x' || substr(hex(value), 3, 8)) AS UBIGINT) AS BIGINT) AS u FROM m)
+SELECT topic, magic, CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS schema_id,
+       count(*)::BIGINT AS messages,
+       CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END IN (SELECT schema_id FROM schema_subjects) AS registered
+FROM h GROUP BY topic, magic, u
+"""
+
+
 def own_schema_ids(subjects: DataFrame) -> DataFrame:
     """(topic, own_id): the id of the latest version of subject ``<topic>-value``."""
     latest = (subjects.where(F.col("subject").endswith("-value"))
