@@ -4,7 +4,9 @@
 Instead the rows are range-partitioned and sorted by the order (one shuffle), each
 task numbers its own rows, and the only data that reaches the driver is one count
 per partition, from which each partition's starting number follows. The numbering
-is 1..n (plus ``start - 1``) without gaps.
+is 1..n (plus ``start - 1``) without gaps. The sorted, tagged rows are
+checkpointed to the shared folder so the count and the numbering pass see one
+partitioning.
 
 Rows tied on the whole order may swap numbers between runs. A row is tied only
 with rows equal on every order column, which the callers treat as interchangeable.
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -24,7 +28,10 @@ def with_dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "
                      start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start + 1, ...`` in ``order``."""
     spark = df.sparkSession
-    tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id())
+    shared_dir(spark)
+    # pinned by a checkpoint: the counts and the numbering must see the same
+    # partitioning, and a re-run range partitioner may sample other bounds
+    tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
     part = F.shiftright(F.col("__mid"), _PID_SHIFT)
     counts = tagged.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     bases, running = [], start
