@@ -27,6 +27,12 @@ _PID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bi
 def with_dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "idx",
                      start: int = 1) -> DataFrame:
     """Add ``name`` numbering the rows ``start, start + 1, ...`` in ``order``."""
+    return dense_index(df, order, name, start)[0]
+
+
+def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "idx",
+                start: int = 1) -> tuple[DataFrame, int]:
+    """As :func:`with_dense_index`, also returning the number of rows."""
     spark = df.sparkSession
     shared_dir(spark)
     # pinned by a checkpoint: the counts and the numbering must see the same
@@ -39,14 +45,14 @@ def with_dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "
         bases.append((int(row["__pid"]), running))
         running += int(row["n"])
     if not bases:
-        return tagged.drop("__mid").withColumn(name, F.lit(None).cast("long")).where(F.lit(False))
+        return tagged.drop("__mid").withColumn(name, F.lit(None).cast("long")).where(F.lit(False)), 0
     # one row per partition: its size is bounded by the partition count, not the data
     base_df = spark.createDataFrame(bases, "__pid long, __base long")
     local = F.col("__mid") - F.shiftleft(F.col("__pid"), _PID_SHIFT)
     out = (tagged.withColumn("__pid", part)
            .join(F.broadcast(base_df), "__pid")
            .withColumn(name, (F.col("__base") + local).cast("long")))
-    return out.drop("__mid", "__pid", "__base")
+    return out.drop("__mid", "__pid", "__base"), running - start
 
 
 def max_id(df: DataFrame, col: str = "idx") -> int:

@@ -38,11 +38,21 @@ def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None
 
 
 def stream_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-               columns: Iterable[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A Parquet topic log read as an unbounded stream (new files are new messages)."""
+               columns: Iterable[str] | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """A Parquet topic log read as an unbounded stream (new files are new messages).
+
+    ``path`` is a folder of log files or a single file. One file per trigger by
+    default, so a file (and any segment it lists twice) is never split between
+    micro-batches.
+    """
+    from ..sinks import fs
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not fs.is_dir(spark, path) and "/" in path:
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+        path = folder
     return _select(reader.parquet(path), topics, columns)
 
 
