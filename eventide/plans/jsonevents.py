@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import jsonrules, text
-from ..schemas import EVENT_FIELDS, KINDS
+from ..schemas import KINDS
 from ..session import table_path
 from ..sources import topics
 
@@ -61,9 +61,6 @@ def json_outcome_summary_job(spark: SparkSession, base: str) -> DataFrame:
     return json_outcomes(decode_json(_json_log(spark, base)))
 
 
-_TEXT_FIELDS = [f for f in EVENT_FIELDS if f not in ("price", "quantity")]
-
-
 def _int_sql(f: str) -> str:
     raw = f"json_extract_string(j, '$.{f}')"
     return (f"CASE WHEN {raw} IS NULL THEN 0 "
@@ -99,3 +96,16 @@ SELECT topic, "partition", "offset", status,
   CASE WHEN status = 'ok' AND is_buy THEN q_int END AS quantity
 FROM s
 """
+
+
+def _fits_sql(c: str) -> str:
+    return f"coalesce(length(rtrim({c}, ' ')) <= 255, true)"
+
+
+JSON_OUTCOME_SUMMARY_SQL = f"""
+SELECT topic, status,
+       status = 'ok' AND "sessionId" IS NOT NULL AND "sessionId" <> '' AND {_fits_sql('"sessionId"')}
+       AND {_fits_sql('"timestamp"')} AND {_fits_sql('"itemId"')} AND {_fits_sql('category')} AS kept,
+       count(*)::BIGINT AS messages
+FROM ({DECODE_JSON_EVENTS_SQL.strip()}) GROUP BY ALL
+"""

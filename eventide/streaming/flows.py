@@ -206,3 +206,38 @@ def source_buy_stream_job(spark: SparkSession, base: str) -> DataFrame:
 
 def source_click_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return source_stream_job(spark, base, "click")
+
+
+# ------------------------------------------------------------------ extra sinks
+
+def _with_extra(spark: SparkSession, run_dir: str, make) -> tuple[dict, object]:
+    sink = make(spark, f"{run_dir}/out")
+    targets = {k.name: event_targets(spark, run_dir, k.name) for k in KINDS}
+    for t in targets.values():
+        t.extra.append(sink)
+    return targets, sink
+
+
+def upsert_events_by_offset_job(spark: SparkSession, base: str) -> DataFrame:
+    from ..sinks.archive import EventStore
+    run_dir = new_run_dir(spark, "upsert")
+    targets, store = _with_extra(spark, run_dir, EventStore)
+    run_kinds(spark, table_path(base, LOG), run_dir, targets=targets)
+    return store.read()
+
+
+def archive_decoded_events_by_day_job(spark: SparkSession, base: str) -> DataFrame:
+    from ..sinks.archive import ArchiveSink
+    run_dir = new_run_dir(spark, "archive")
+    targets, archive = _with_extra(spark, run_dir, ArchiveSink)
+    run_kinds(spark, table_path(base, LOG), run_dir, targets=targets)
+    return archive.read().select("topic", "event_date", "partition", "offset", "session_id", "timestamp",
+                                 "item_id", "category", "price", "quantity")
+
+
+def hourly_event_counts_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    from ..sinks.archive import HourlyPartials
+    run_dir = new_run_dir(spark, "hourly")
+    targets, partials = _with_extra(spark, run_dir, HourlyPartials)
+    run_kinds(spark, table_path(base, LOG), run_dir, targets=targets)
+    return partials.totals()

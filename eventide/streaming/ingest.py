@@ -54,7 +54,7 @@ class Targets:
     quarantine: BatchTable | None = None
     console: ConsoleSink | None = None
     strict: bool = False
-    extra: list = field(default_factory=list)   # callables (rows, key) -> None
+    extra: list = field(default_factory=list)   # sinks with write(rows, key) and ensure()
 
     def ensure(self) -> None:
         """Create the tables before any event is read, even if none arrives."""
@@ -66,6 +66,8 @@ class Targets:
             self.console.log.ensure()
         if self.jdbc is not None:
             self.jdbc.ensure()
+        for sink in self.extra:
+            sink.ensure()
 
 
 def decode_batch(messages: DataFrame, kind: str, encoding: str = "avro") -> DataFrame:
@@ -83,9 +85,13 @@ def decode_batch(messages: DataFrame, kind: str, encoding: str = "avro") -> Data
 
 
 def split_batch(decoded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(events as decoded and kept by the session filter, rows to store, bad messages)."""
+    """(kept events as decoded, rows to store, bad messages).
+
+    Kept events pass the session filter and the width rule: exactly the messages
+    that reach the table, as the console prints them before ``''`` becomes null.
+    """
     ok = decoded.where(F.col("error").isNull())
-    kept = ok.where(F.col("sessionId").isNotNull() & (F.col("sessionId") != F.lit("")))
+    kept = ok.where(decoding.is_kept(ok))
     rows = decoding.stored_rows(ok, keep=KEEP)
     good = rows.where(~F.col(TOO_LONG)).drop(TOO_LONG)
     too_long = (rows.where(F.col(TOO_LONG)).select("topic", "partition", "offset")
@@ -124,8 +130,8 @@ def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encodi
             targets.table.append(frame, key, ["src_partition", "src_offset"])
         if targets.jdbc is not None:
             targets.jdbc.append(frame.select(*[c for c, _ in BY_NAME[kind].columns]), key)
-        for fn in targets.extra:
-            fn(good, key)
+        for sink in targets.extra:
+            sink.write(good, key)
     finally:
         decoded.unpersist()
 
