@@ -241,3 +241,49 @@ def hourly_event_counts_stream_job(spark: SparkSession, base: str) -> DataFrame:
     targets, partials = _with_extra(spark, run_dir, HourlyPartials)
     run_kinds(spark, table_path(base, LOG), run_dir, targets=targets)
     return partials.totals()
+
+
+# ------------------------------------------------------------------ JDBC tables
+
+def _local_folder(path: str) -> str:
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
+        return path
+    if "://" in path:
+        raise ValueError("an embedded database needs a local folder; pass a JDBC URL of a database server")
+    return path
+
+
+def jdbc_targets(spark: SparkSession, run_dir: str, url: str, kind: str, **options) -> Targets:
+    from ..sinks.jdbc import JdbcEventSink
+    return Targets(jdbc=JdbcEventSink(spark, url, kind, **options),
+                   quarantine=quarantine_table(spark, f"{run_dir}/quarantine/{kind}"))
+
+
+def run_jdbc(spark: SparkSession, base: str, name: str, kinds=KINDS) -> dict:
+    """Both (or some) flows into an embedded Derby database under the run folder."""
+    from ..sinks.jdbc import DERBY_DRIVER, embedded_derby_url
+    run_dir = new_run_dir(spark, name)
+    url = embedded_derby_url(_local_folder(run_dir) + "/db")
+    targets = {k.name: jdbc_targets(spark, run_dir, url, k.name, driver=DERBY_DRIVER) for k in kinds}
+    run_kinds(spark, table_path(base, LOG), run_dir, kinds, targets=targets)
+    return targets
+
+
+def sink_jdbc_buy_job(spark: SparkSession, base: str) -> DataFrame:
+    return run_jdbc(spark, base, "jdbc-buy", [BUY])["buy"].jdbc.read()
+
+
+def sink_jdbc_click_job(spark: SparkSession, base: str) -> DataFrame:
+    return run_jdbc(spark, base, "jdbc-click", [CLICK])["click"].jdbc.read()
+
+
+def sink_batched_retry_job(spark: SparkSession, base: str) -> DataFrame:
+    """Both flows into database tables under the flush policy (1000-row JDBC
+    batches, a flush every 200 ms while running, up to 5 retries per flush);
+    returns the ledger of committed flushes: rows added and attempts used."""
+    targets = run_jdbc(spark, base, "jdbc-both")
+    ledger = targets["buy"].jdbc.ledger()
+    return ledger.select(F.col("table_name"), F.col("batch_key"), F.col("rows_added"), F.col("attempts"))
