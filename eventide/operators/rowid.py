@@ -55,6 +55,33 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "idx",
     return out.drop("__mid", "__pid", "__base"), running - start
 
 
+def dense_index_in_place(df: DataFrame, name: str = "idx", start: int = 1) -> tuple[DataFrame, int]:
+    """Number rows ``start, start + 1, ...`` in their current partition order,
+    without a sort; returns the frame and its row count.
+
+    Meant for a persisted frame (such as one micro-batch): its partitions keep
+    their rows, so the per-partition counts taken first match the numbering
+    pass. Were a partition recomputed, its rows might come in another order but
+    would still fill the same id range, so ids stay unique and gap-free.
+    """
+    spark = df.sparkSession
+    tagged = df.withColumn("__mid", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("__mid"), _PID_SHIFT)
+    counts = tagged.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("n")).collect()
+    bases, running = [], start
+    for row in sorted(counts, key=lambda r: r["__pid"]):
+        bases.append((int(row["__pid"]), running))
+        running += int(row["n"])
+    if not bases:
+        return tagged.drop("__mid").withColumn(name, F.lit(None).cast("long")).where(F.lit(False)), 0
+    base_df = spark.createDataFrame(bases, "__pid long, __base long")
+    local = F.col("__mid") - F.shiftleft(F.col("__pid"), _PID_SHIFT)
+    out = (tagged.withColumn("__pid", part)
+           .join(F.broadcast(base_df), "__pid")
+           .withColumn(name, (F.col("__base") + local).cast("long")))
+    return out.drop("__mid", "__pid", "__base"), running - start
+
+
 def max_id(df: DataFrame, col: str = "idx") -> int:
     """Largest id in ``df`` (0 when empty)."""
     v = df.agg(F.max(col)).first()[0]

@@ -106,11 +106,23 @@ class BatchTable:
         return best
 
     def commit(self, df: DataFrame, key: str, span: str = "rows") -> bool:
-        """Write ``df`` as batch ``key`` unless that batch is already committed."""
+        """Write ``df`` as batch ``key`` unless that batch is already committed.
+
+        An empty batch is recorded by an empty marker folder, without a write job.
+        """
         if "~" in key or "/" in key:
             raise ValueError(f"bad batch key {key!r}")
         if self.committed(key):
             return False
+        if span != "empty" and df.isEmpty():
+            span = "empty"
+        if span == "empty":
+            staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
+            fs.mkdirs(self.spark, staging)
+            if not fs.rename(self.spark, staging, f"{self.path}/seg-{key}~empty"):
+                fs.delete_own(self.spark, staging)
+                return False
+            return True
         staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(staging)
         if not fs.rename(self.spark, staging, f"{self.path}/seg-{key}~{span}"):
@@ -145,13 +157,20 @@ class EventTable(BatchTable):
         top = rowid.max_id(self.spark.read.parquet(existing_path).select("idx"))
         return self.ensure([existing_path], top)
 
-    def append(self, rows: DataFrame, key: str, order: Sequence[Column | str]) -> bool:
-        """Number ``rows`` after the largest stored id, in ``order``, and commit them
-        as batch ``key`` (skipped when already committed)."""
+    def append(self, rows: DataFrame, key: str, order: Sequence[Column | str] | None = None) -> bool:
+        """Number ``rows`` after the largest stored id and commit them as batch ``key``
+        (skipped when already committed).
+
+        With ``order`` the ids follow it (a sort); without, they follow the rows'
+        current partition order, which is cheaper and meant for persisted batches.
+        """
         if self.committed(key):
             return False
         start = self.max_idx() + 1
-        numbered, n = rowid.dense_index(rows, order, "idx", start)
+        if order is None:
+            numbered, n = rowid.dense_index_in_place(rows, "idx", start)
+        else:
+            numbered, n = rowid.dense_index(rows, order, "idx", start)
         span = f"{start}-{start + n - 1}" if n else "empty"
         return self.commit(numbered, key, span)
 

@@ -92,15 +92,13 @@ def split_batch(decoded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """
     ok = decoded.where(F.col("error").isNull())
     kept = ok.where(decoding.is_kept(ok))
-    rows = decoding.stored_rows(ok, keep=KEEP)
-    good = rows.where(~F.col(TOO_LONG)).drop(TOO_LONG)
-    too_long = (rows.where(F.col(TOO_LONG)).select("topic", "partition", "offset")
-                .join(decoded.select("topic", "partition", "offset", "value"), ["topic", "partition", "offset"])
-                .withColumn("reason", F.lit(TOO_LONG)))
+    rows = decoding.stored_rows(ok, keep=(*KEEP, "value"))
+    good = rows.where(~F.col(TOO_LONG)).drop(TOO_LONG, "value")
+    too_long = rows.where(F.col(TOO_LONG)).select("topic", "partition", "offset",
+                                                  F.lit(TOO_LONG).alias("reason"), "value")
     failed = decoded.where(F.col("error").isNotNull()).select(
         "topic", "partition", "offset", F.col("error").alias("reason"), "value")
-    bad = failed.unionByName(too_long.select("topic", "partition", "offset", "reason", "value"))
-    return kept, good, bad
+    return kept, good, failed.unionByName(too_long)
 
 
 def table_frame(rows: DataFrame, kind: str) -> DataFrame:
@@ -123,11 +121,12 @@ def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encodi
                 raise BadMessageError(f"{r.topic}/{r.partition}@{r.offset}: {r.reason}")
         if targets.console is not None:
             targets.console.write(kept, key)
-        if targets.quarantine is not None:
-            targets.quarantine.commit(bad, key)
         frame = table_frame(good, kind)
         if targets.table is not None:
-            targets.table.append(frame, key, ["src_partition", "src_offset"])
+            # its counting pass reads every partition once and fills the cache
+            targets.table.append(frame, key)
+        if targets.quarantine is not None:
+            targets.quarantine.commit(bad, key)
         if targets.jdbc is not None:
             targets.jdbc.append(frame.select(*[c for c, _ in BY_NAME[kind].columns]), key)
         for sink in targets.extra:
