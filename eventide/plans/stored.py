@@ -292,7 +292,9 @@ FROM per GROUP BY 1
 def hot_sessions(buys: DataFrame, clicks: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sessions holding at least ``min_share`` of all stored events."""
     per = _per_session_counts(buys, clicks).withColumn("events", F.col("clicks") + F.col("buys"))
-    total = _scalar(per.agg(F.sum("events")))
+    # every row is one event: the total is a plain row count of both tables
+    total = _scalar(buys.select(F.lit(1).alias("one")).unionByName(clicks.select(F.lit(1).alias("one")))
+                    .agg(F.count(F.lit(1))))
     share = F.col("events").cast("double") / total
     return (per.withColumn("share", share).where(F.col("share") >= F.lit(min_share))
             .select("session_id", "events", "clicks", "buys", "share"))

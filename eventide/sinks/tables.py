@@ -48,6 +48,7 @@ class BatchTable:
         self.schema = schema
         self.name = name or self.path.rsplit("/", 1)[-1]
         self._meta: dict | None = None
+        self._names: list[str] | None = None   # folder listing, kept current by commit()
 
     # ---------------------------------------------------------------- lifecycle
     def ensure(self, base_paths: Sequence[str] = (), base_max_idx: int = 0) -> bool:
@@ -88,13 +89,22 @@ class BatchTable:
 
     # ---------------------------------------------------------------- segments
     def _segments(self) -> list[re.Match]:
+        """Committed segments. The folder is listed once per table object; commits
+        made through it are added as they happen, so a long-running flow does not
+        list a growing folder for every batch. Call :meth:`refresh` to see
+        segments written by others."""
+        if self._names is None:
+            self._names = fs.list_names(self.spark, self.path)
         out = []
-        for name in fs.list_names(self.spark, self.path):
+        for name in self._names:
             m = _SEG.match(name)
             if m:
                 out.append(m)
         return out
 
+    def refresh(self) -> None:
+        self._names = None
+
     def committed(self, key: str) -> bool:
         return any(m.group("key") == key for m in self._segments())
 
@@ -119,19 +129,24 @@ class BatchTable:
         if span == "empty":
             staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
             fs.mkdirs(self.spark, staging)
-            if not fs.rename(self.spark, staging, f"{self.path}/seg-{key}~empty"):
-                fs.delete_own(self.spark, staging)
-                return False
-            return True
+            return self._publish(staging, f"seg-{key}~empty")
         staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
         df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(staging)
-        if not fs.rename(self.spark, staging, f"{self.path}/seg-{key}~{span}"):
+        return self._publish(staging, f"seg-{key}~{span}")
+
+    def _publish(self, staging: str, name: str) -> bool:
+        """Move a finished staging folder into place under ``name`` (one rename)."""
+        if not fs.rename(self.spark, staging, f"{self.path}/{name}"):
             fs.delete_own(self.spark, staging)
+            self.refresh()
             return False
+        if self._names is not None:
+            self._names.append(name)
         return True
 
     # ---------------------------------------------------------------- reading
     def read(self) -> DataFrame:
+        self.refresh()
         paths = list(self.meta.get("base_paths", []))
         paths += [f"{self.path}/{m.group(0)}" for m in self._segments() if m.group("range") != "empty"]
         if not paths:
