@@ -217,3 +217,21 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
 def late_arrival_report_job(spark: SparkSession, base: str) -> DataFrame:
     events = _decoded_both(spark, base, extra=("broker_time",))
     return late_arrivals(decoding.kept_rows(events, keep=("topic", "partition", "offset", "broker_time")))
+
+
+def quarantine_trend(messages: DataFrame) -> DataFrame:
+    """Messages the ingest flows set aside, per topic, reason and broker day (UTC):
+    undecodable ones and those whose text does not fit the tables."""
+    decoded = decoding.decode_messages(messages)
+    failed = decoded.where(F.col("decode_error").isNotNull()).select(
+        "topic", "broker_time", F.col("decode_error").alias("reason"))
+    ok = decoded.where(F.col("decode_error").isNull())
+    rows = decoding.stored_rows(ok, keep=("topic", "broker_time"))
+    too_long = rows.where(F.col("too_long")).select("topic", "broker_time", F.lit("too_long").alias("reason"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_time")) / F.lit(86400)).cast("int"))
+    return (failed.unionByName(too_long)
+            .groupBy("topic", day.alias("broker_day"), "reason").agg(F.count(F.lit(1)).alias("messages")))
+
+
+def quarantine_reason_trend_job(spark: SparkSession, base: str) -> DataFrame:
+    return quarantine_trend(_log(spark, base, AVRO_TOPICS, ("topic", "partition", "offset", "value", "broker_time")))

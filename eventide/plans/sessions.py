@@ -132,3 +132,32 @@ SELECT b.idx AS buy_idx,
         AND c.t <= b.t ORDER BY c.t DESC, c.idx DESC LIMIT 1) / 1000000.0 AS gap_seconds
 FROM b WHERE b.t IS NOT NULL AND b.item_id IS NOT NULL
 """
+
+
+def visit_length_band(events: F.Column) -> F.Column:
+    return (F.when(events == 1, F.lit("1")).when(events == 2, F.lit("2"))
+            .when(events <= 5, F.lit("3-5")).when(events <= 10, F.lit("6-10")).otherwise(F.lit("11+")))
+
+
+def visit_conversion(buys: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Share of visits (30-minute inactivity split) that include a buy, per visit
+    length in events."""
+    v = visits(buys, clicks).withColumn("events", F.col("clicks") + F.col("buys"))
+    return (v.groupBy(visit_length_band(F.col("events")).alias("length_band"))
+            .agg(F.count(F.lit(1)).alias("visits"),
+                 F.sum((F.col("buys") > 0).cast("long")).alias("visits_with_buy"))
+            .withColumn("conversion", F.col("visits_with_buy") / F.col("visits")))
+
+
+def visit_conversion_job(spark: SparkSession, base: str) -> DataFrame:
+    return visit_conversion(read_table(spark, base, "stored_buy_rows"), read_table(spark, base, "stored_click_rows"))
+
+
+VISIT_CONVERSION_SQL = f"""
+WITH v AS ({SESSIONIZE_BY_INACTIVITY_SQL.strip()})
+SELECT CASE WHEN clicks + buys = 1 THEN '1' WHEN clicks + buys = 2 THEN '2' WHEN clicks + buys <= 5 THEN '3-5'
+            WHEN clicks + buys <= 10 THEN '6-10' ELSE '11+' END AS length_band,
+       count(*)::BIGINT AS visits, count(*) FILTER (WHERE buys > 0)::BIGINT AS visits_with_buy,
+       count(*) FILTER (WHERE buys > 0) / count(*)::DOUBLE AS conversion
+FROM v GROUP BY 1
+"""

@@ -117,3 +117,11 @@ def test_click_encoding_matches_vector(spark):
                                "event string, sessionId string, timestamp string, category string, itemId string")
     value = df.select(avro.encode_record("click", F.lit(2)).alias("v")).first()["v"]
     assert value.hex() == VECTORS["c1"][0]
+
+
+def test_quarantine_trend_counts_every_set_aside_message(spark, sf001):
+    from pyspark.sql import functions as F
+    trend = messages.quarantine_reason_trend_job(spark, sf001)
+    bad = messages.quarantine_malformed_messages_job(spark, sf001).count()
+    too_long = messages.width_violation_report_job(spark, sf001).select("topic", "partition", "offset").distinct().count()
+    assert trend.agg(F.sum("messages")).first()[0] == bad + too_long

@@ -65,3 +65,7 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(rows, "session_id string, item_id string")
     got = {r.item_id: (r.component, r.component_size) for r in items.co_click_components(df).collect()}
     assert got["i060"] == ("i000", 61) and got["z1"] == ("z1", 1) and len(got) == 62
+
+
+def test_visit_conversion_matches_reference_sql(spark, sf001, duck):
+    assert_same_rows(sessions.visit_conversion_job(spark, sf001), duck, sessions.VISIT_CONVERSION_SQL)
