@@ -18,7 +18,7 @@ above are applied by plain expressions and stay inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import BY_NAME, EVENT_FIELDS, INT_FIELDS
@@ -42,30 +42,39 @@ def json_int(raw: Column) -> tuple[Column, Column]:
     return value, raw.isNull() | value.isNotNull()
 
 
-def parse_events(text: Column, kind: Column) -> Column:
-    """A struct with ``status`` and every field of :data:`EVENT_FIELDS` for each JSON
-    message ``text`` of record kind ``kind`` (``"buy"`` or ``"click"``)."""
-    keys = F.json_object_keys(text)
-    allowed = F.when(kind == F.lit("buy"), F.array(*[F.lit(f) for f in BY_NAME["buy"].wire_names])) \
+def parse_frame(df: DataFrame, text: str, kind: str, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``kind``, ``status`` and every field of :data:`EVENT_FIELDS` for
+    each JSON message in column ``text`` of record kind ``kind`` ("buy" or "click").
+
+    The text is parsed once into its own projection (keys and string fields);
+    the rules then read those columns, so no branch parses the text again.
+    """
+    parsed = df.select(*keep, F.col(kind).alias("__kind"), F.col(text).alias("__text"),
+                       F.json_object_keys(F.col(text)).alias("__keys"),
+                       F.from_json(F.col(text), _ALL_STRINGS).alias("__j"))
+    is_buy = F.col("__kind") == F.lit("buy")
+    allowed = F.when(is_buy, F.array(*[F.lit(f) for f in BY_NAME["buy"].wire_names])) \
         .otherwise(F.array(*[F.lit(f) for f in BY_NAME["click"].wire_names]))
-    parsed = F.from_json(text, _ALL_STRINGS)
-    price, price_ok = json_int(parsed["price"])
-    qty, qty_ok = json_int(parsed["quantity"])
-    is_buy = kind == F.lit("buy")
-    shape_ok = keys.isNotNull() & (F.size(F.array_except(keys, allowed)) == 0)
-    status = (F.when(text.isNull(), F.lit(BAD))
-              .when(text.rlike(_JSON_NULL), F.lit(NULL_LITERAL))
+    price, price_ok = json_int(F.col("__j.price"))
+    qty, qty_ok = json_int(F.col("__j.quantity"))
+    shape_ok = F.col("__keys").isNotNull() & (F.size(F.array_except(F.col("__keys"), allowed)) == 0)
+    status = (F.when(F.col("__text").isNull(), F.lit(BAD))
+              .when(F.col("__text").rlike(_JSON_NULL), F.lit(NULL_LITERAL))
               .when(~shape_ok, F.lit(BAD))
               .when(is_buy & ~(price_ok & qty_ok), F.lit(BAD))
               .otherwise(F.lit(OK)))
-    ok = status == F.lit(OK)
+    judged = parsed.select(*keep, "__kind", "__j", status.alias("status"), price.alias("__price"),
+                           qty.alias("__qty"))
+    ok = F.col("status") == F.lit(OK)
+    buy = F.col("__kind") == F.lit("buy")
     fields = []
     for f in EVENT_FIELDS:
-        if f in INT_FIELDS:
-            v = price if f == "price" else qty
-            fields.append(F.when(ok & is_buy, v).cast("int").alias(f))
+        if f == "price":
+            fields.append(F.when(ok & buy, F.col("__price")).cast("int").alias(f))
+        elif f == "quantity":
+            fields.append(F.when(ok & buy, F.col("__qty")).cast("int").alias(f))
         elif f == "category":
-            fields.append(F.when(ok & ~is_buy, parsed[f]).alias(f))
+            fields.append(F.when(ok & ~buy, F.col(f"__j.{f}")).alias(f))
         else:
-            fields.append(F.when(ok, parsed[f]).alias(f))
-    return F.struct(status.alias("status"), *fields)
+            fields.append(F.when(ok, F.col(f"__j.{f}")).alias(f))
+    return judged.select(*keep, F.col("__kind").alias(kind), "status", *fields)

@@ -26,9 +26,9 @@ def json_kind(topic: F.Column | None = None) -> F.Column:
 def decode_json(messages: DataFrame, keep=("topic", "partition", "offset")) -> DataFrame:
     """Every JSON message of the two JSON topics with ``status``, ``kind`` and the
     typed fields (all null unless the status is ok)."""
-    staged = messages.where(F.col("topic").isin(JSON_TOPICS)).withColumn("kind", json_kind())
-    parsed = jsonrules.parse_events(F.col("value").cast("string"), F.col("kind"))
-    return staged.select(*keep, "kind", parsed.alias("j")).select(*keep, "kind", "j.*")
+    staged = (messages.where(F.col("topic").isin(JSON_TOPICS))
+              .withColumn("kind", json_kind()).withColumn("__text", F.col("value").cast("string")))
+    return jsonrules.parse_frame(staged, "__text", "kind", list(keep))
 
 
 def _json_log(spark: SparkSession, base: str, extra=()) -> DataFrame:
