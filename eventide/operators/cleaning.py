@@ -62,10 +62,9 @@ def enforce_column_width(df: DataFrame, cols: Iterable[str], width: int = TEXT_W
     over = F.lit(False)
     for c in cols:
         over = over | text.overflows(F.col(c), width)
-    out = df.withColumns({c: text.fit_width(F.col(c), width) for c in cols})
-    if flag:
-        out = out.withColumn(flag, over)
-    return out
+    # the flag reads the values before they are cut, which keeps both expressions small
+    flagged = df.withColumn(flag, over) if flag else df
+    return flagged.withColumns({c: text.fit_width(F.col(c), width) for c in cols})
 
 
 def _strict_width(df: DataFrame, cols: list[str], width: int) -> DataFrame:

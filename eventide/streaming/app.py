@@ -80,7 +80,7 @@ def run(spark: SparkSession, cfg: IngestConfig) -> None:
     for kind, topic, group, _ in plans:
         queries.append(start_flow(_source(spark, cfg, topic, group), kind, targets[kind],
                                   f"{cfg.checkpoints}/{group}", f"ingest-{kind}",
-                                  available_now=cfg.available_now))
+                                  available_now=cfg.available_now, dedupe=not cfg.servers))
     run_flows(spark, queries)
 
 

@@ -70,12 +70,17 @@ class Targets:
             sink.ensure()
 
 
-def decode_batch(messages: DataFrame, kind: str, encoding: str = "avro") -> DataFrame:
+def decode_batch(messages: DataFrame, kind: str, encoding: str = "avro", dedupe: bool = True) -> DataFrame:
     """Decoded messages of one kind with ``error`` (null when fine) and wire fields.
 
-    JSON messages holding the text ``null`` are dropped here: no row, no error.
+    With ``dedupe`` a message listed twice (a replayed log segment) counts once;
+    a Kafka source never delivers one offset twice to a checkpointed query, so
+    flows reading Kafka skip that shuffle. JSON messages holding the text
+    ``null`` are dropped here: no row, no error.
     """
-    msgs = topics.distinct_messages(messages.select("topic", "partition", "offset", "value", "broker_time"))
+    msgs = messages.select("topic", "partition", "offset", "value", "broker_time")
+    if dedupe:
+        msgs = topics.distinct_messages(msgs)
     if encoding == "avro":
         out = decoding.decode_messages(msgs, kind)
         return out.withColumnRenamed("decode_error", "error")
@@ -109,9 +114,10 @@ def table_frame(rows: DataFrame, kind: str) -> DataFrame:
                        F.col("offset").alias("src_offset"), F.col("broker_time").alias("src_broker_time"))
 
 
-def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encoding: str = "avro") -> None:
+def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encoding: str = "avro",
+                 dedupe: bool = True) -> None:
     """Handle one micro-batch of raw messages of ``kind``'s topic."""
-    decoded = decode_batch(batch, kind, encoding).persist()
+    decoded = decode_batch(batch, kind, encoding, dedupe).persist()
     try:
         kept, good, bad = split_batch(decoded)
         if targets.strict:
@@ -142,7 +148,7 @@ def flow_token(checkpoint: str) -> str:
 
 def start_flow(source: DataFrame, kind: str, targets: Targets, checkpoint: str, name: str,
                encoding: str = "avro", available_now: bool = False,
-               interval: str = FLUSH_INTERVAL) -> StreamingQuery:
+               interval: str = FLUSH_INTERVAL, dedupe: bool = True) -> StreamingQuery:
     """Start one ingest flow over a stream of raw messages of ``kind``'s topic.
 
     Tables are created first. ``available_now`` processes what is there and
@@ -152,7 +158,7 @@ def start_flow(source: DataFrame, kind: str, targets: Targets, checkpoint: str,
     token = flow_token(checkpoint)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        ingest_batch(df, f"{name}-{token}-{batch_id:012d}", kind, targets, encoding)
+        ingest_batch(df, f"{name}-{token}-{batch_id:012d}", kind, targets, encoding, dedupe)
 
     writer = (source.writeStream.queryName(f"{name}-{token}").foreachBatch(per_batch)
               .option("checkpointLocation", checkpoint))
