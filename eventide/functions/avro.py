@@ -231,17 +231,24 @@ def _hex_byte(v: Column) -> Column:
 
 
 def varint(z: Column) -> Column:
-    """Avro varint bytes of a non-negative long below 2**35 (the zigzag of an int)."""
+    """Avro varint bytes of a non-negative long below 2**35 (the zigzag of an int).
+
+    The bytes (7 bits each, low group first, high bit set on all but the last)
+    are packed big-endian into one long and turned into bytes in one step.
+    """
     z = z.cast("long")
     nbytes = (F.lit(1)
               + (z >= F.lit(1 << 7)).cast("int") + (z >= F.lit(1 << 14)).cast("int")
               + (z >= F.lit(1 << 21)).cast("int") + (z >= F.lit(1 << 28)).cast("int"))
-    parts = []
-    for k in range(5):
-        low = F.shiftright(z, 7 * k).bitwiseAND(F.lit(0x7F))
-        cont = F.when(F.lit(k) < nbytes - 1, F.lit(0x80)).otherwise(F.lit(0))
-        parts.append(_hex_byte(low.bitwiseOR(cont)))
-    return F.unhex(F.substring(F.concat(*parts), F.lit(1), nbytes * 2))
+    groups = [F.shiftright(z, 7 * k).bitwiseAND(F.lit(0x7F)) for k in range(5)]
+    packed = None
+    for n in range(1, 6):
+        value = F.lit(0).cast("long")
+        for k in range(n):
+            byte = groups[k].bitwiseOR(F.lit(0x80)) if k < n - 1 else groups[k]
+            value = value + F.shiftleft(byte, 8 * (n - 1 - k))
+        packed = F.when(nbytes == n, value) if packed is None else packed.when(nbytes == n, value)
+    return F.unhex(F.lpad(F.hex(packed), nbytes * 2, "0"))
 
 
 def zigzag(v: Column) -> Column:
