@@ -136,3 +136,15 @@ def test_json_ingest_keeps_ok_rows(spark, sf001):
     got = flows.ingest_json_buy_topic_job(spark, sf001)
     assert got.count() == want
     assert got.where(F.col("session_id").isNull()).count() == 0
+
+
+def test_ingest_on_odd_tables_matches_brute_force(spark):
+    import os
+    from conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd copy of the tables")
+    rows = flows.ingest_both_topics_job(spark, odd).collect()
+    got = Counter((r.table_name, r.session_id, r.timestamp, r.item_id, r.category, r.price, r.quantity)
+                  for r in rows)
+    assert got == expected_rows(f"{odd}/topic_messages.parquet")
