@@ -118,3 +118,27 @@ def rate_ids(spark: SparkSession, rows_per_second: int) -> DataFrame:
     """A stream of ids 0, 1, 2, ... at a chosen rate."""
     return (spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
             .select(F.col("value").alias("id")))
+
+
+def encode_mix(mix: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Framed Avro messages (id, topic, value) for rows of :func:`event_mix`, each with
+    the registry id of its topic's schema; works on a stream of rows as well."""
+    from ..functions import avro
+    from ..plans.messages import own_schema_ids
+    staged = mix.join(F.broadcast(own_schema_ids(subjects)), "topic", "left")
+    kind = F.when(F.col("topic") == F.lit(BY_NAME["buy"].topic), F.lit("buy")).otherwise(F.lit("click"))
+    return avro.encode_frame(staged, kind, F.col("own_id")).select("id", "topic", "value")
+
+
+def publish_mix_stream(spark: SparkSession, rows_per_second: int, seed: int, subjects: DataFrame,
+                       path: str, checkpoint: str, total: int | None = None):
+    """Start a stream that generates events at a chosen rate, encodes them and appends
+    them to a Parquet topic log at ``path`` (one folder per topic). With ``total`` the
+    stream keeps only ids below it, so its output equals the table of that size."""
+    ids = rate_ids(spark, rows_per_second)
+    if total is not None:
+        ids = ids.where(F.col("id") < F.lit(total))
+    encoded = encode_mix(event_mix(ids, seed, subjects), subjects)
+    log = encoded.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "id")
+    return (log.writeStream.format("parquet").partitionBy("topic").option("path", path)
+            .option("checkpointLocation", checkpoint).start())

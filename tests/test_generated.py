@@ -60,3 +60,42 @@ def test_tables_step_keeps_existing_rows(spark, sf001):
     table = EventTable(spark, f"{root}/buy_events", "buy")
     assert table.read().count() == spark.read.parquet(existing["buy"]).count()
     assert EventTable(spark, f"{root}/click_events", "click").read().count() == 0
+
+
+def test_mix_encodes_to_decodable_messages(spark, sf0001):
+    from eventide.functions import avro
+    from eventide.session import read_table
+    subjects = read_table(spark, sf0001, "schema_subjects")
+    mix = synthetic.event_mix(spark.range(500), 11, subjects)
+    enc = synthetic.encode_mix(mix, subjects)
+    kind = __import__("pyspark.sql.functions", fromlist=["when"]).when(
+        enc.topic == "buy_events", "buy").otherwise("click")
+    dec = avro.decode_column(enc.withColumn("k", kind), "k").collect()
+    want = {r.id: r for r in mix.collect()}
+    assert len(dec) == 500
+    for r in dec:
+        w = want[r.id]
+        assert r.decode_error is None
+        assert (r.sessionId, r.timestamp, r.itemId, r.category, r.price, r.quantity) == (
+            w.sessionId, w.timestamp, w.itemId, w.category, w.price, w.quantity)
+
+
+def test_mix_stream_equals_the_table(spark, sf0001):
+    import time
+    from eventide.session import new_run_dir, read_table
+    subjects = read_table(spark, sf0001, "schema_subjects")
+    run_dir = new_run_dir(spark, "mix-stream")
+    q = synthetic.publish_mix_stream(spark, 200, 11, subjects, f"{run_dir}/log", f"{run_dir}/ck", total=300)
+    deadline = time.time() + 120
+    try:
+        while time.time() < deadline:
+            time.sleep(2)
+            files = [f for f in __import__("glob").glob(f"{run_dir}/log/topic=*/*.parquet")]
+            if files and spark.read.parquet(f"{run_dir}/log").count() >= 300:
+                break
+    finally:
+        q.stop()
+    streamed = {(r.id, r.topic, bytes(r.value)) for r in spark.read.parquet(f"{run_dir}/log").collect()}
+    table = {(r.id, r.topic, bytes(r.value))
+             for r in synthetic.encode_mix(synthetic.event_mix(spark.range(300), 11, subjects), subjects).collect()}
+    assert streamed == table
