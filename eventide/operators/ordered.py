@@ -80,3 +80,33 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
     joined = local.join(carry_in, [*keys, SEG], "left")
     return joined.withColumn(out, F.coalesce(F.col("__local"), F.col("__carry"))) \
         .drop("__v", "__local", "__carry", SEG)
+
+
+def split_by_gap(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str], gap_micros: int,
+                 out: str = "run_start", segments: int | None = None) -> DataFrame:
+    """Add ``out``: the time ``t`` of the first row of each row's run, where a run of
+    a key breaks when ``t`` moves on by more than ``gap_micros`` from the previous
+    row (``order`` must sort by ``t`` first).
+
+    One segmentation serves both steps: the gap to the previous row (carrying the
+    last time of the previous segment) and the forward fill of run starts
+    (carrying the last start of earlier segments).
+    """
+    seg = _segments(df, keys, order, segments)
+    w = Window.partitionBy(*keys, SEG).orderBy(*order)
+    local = seg.withColumn("__prev_t", F.lag(t).over(w))
+    ws = Window.partitionBy(*keys).orderBy(SEG)
+    last_t = local.groupBy(*keys, SEG).agg(F.max(t).alias("__seg_last_t"))
+    carry_t = last_t.select(*keys, SEG, F.lag("__seg_last_t").over(ws).alias("__carry_t"))
+    prev = F.coalesce(F.col("__prev_t"), F.col("__carry_t"))
+    gap = F.unix_micros(F.col(t)) - F.unix_micros(prev)
+    starts = (local.join(carry_t, [*keys, SEG], "left")
+              .withColumn("__start", F.when(prev.isNull() | (gap > F.lit(gap_micros)), F.col(t))))
+    fill = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = starts.withColumn("__local", F.last("__start", ignorenulls=True).over(fill))
+    last_start = filled.groupBy(*keys, SEG).agg(F.max("__start").alias("__seg_start"))
+    before = ws.rowsBetween(Window.unboundedPreceding, -1)
+    carry_s = last_start.select(*keys, SEG, F.last("__seg_start", ignorenulls=True).over(before).alias("__carry_s"))
+    return (filled.join(carry_s, [*keys, SEG], "left")
+            .withColumn(out, F.coalesce(F.col("__local"), F.col("__carry_s")))
+            .drop("__prev_t", "__carry_t", "__start", "__local", "__carry_s", SEG))

@@ -66,11 +66,7 @@ def visits(buys: DataFrame, clicks: DataFrame, gap_seconds: int = VISIT_GAP_SECO
     ev = all_events(buys, clicks).withColumn("t", eventtime.event_time(F.col("timestamp"))) \
         .where(F.col("t").isNotNull()) \
         .select("session_id", "t", "kind", "idx", "price", "quantity")
-    order = ["t", "kind", "idx"]
-    prev = ordered.previous_in_order(ev, ["session_id"], order, ["t"])
-    gap = F.unix_micros("t") - F.unix_micros("prev_t")
-    starts = prev.withColumn("__start", ~F.col("prev_exists") | (gap > F.lit(gap_seconds * 1_000_000)))
-    tagged = ordered.fill_forward(starts, ["session_id"], order, F.when(F.col("__start"), F.col("t")),
+    tagged = ordered.split_by_gap(ev, ["session_id"], "t", ["t", "kind", "idx"], gap_seconds * 1_000_000,
                                   "visit_start")
     is_buy = F.col("kind") == "buy"
     return (tagged.groupBy("session_id", "visit_start")
