@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schemas import BY_NAME, EVENT_FIELDS, INT_FIELDS
+from ..schemas import BY_NAME, EVENT_FIELDS
 
 OK, BAD, NULL_LITERAL = "ok", "bad", "null_literal"
 

@@ -148,3 +148,15 @@ def test_ingest_on_odd_tables_matches_brute_force(spark):
     got = Counter((r.table_name, r.session_id, r.timestamp, r.item_id, r.category, r.price, r.quantity)
                   for r in rows)
     assert got == expected_rows(f"{odd}/topic_messages.parquet")
+
+
+def test_kafka_start_positions_from_commits(spark, sf001, duck):
+    import json
+    from eventide.plans import delivery
+    from eventide.session import read_table
+    positions = delivery.committed_positions(read_table(spark, sf001, "consumer_offsets"), "Buy-group", "buy_events")
+    starts = json.loads(flows.kafka_starting_offsets(positions, "buy_events"))["buy_events"]
+    want = dict(duck.execute("""
+        SELECT "partition"::VARCHAR, arg_max(committed_offset, (committed_at, committed_offset))
+        FROM consumer_offsets WHERE group_id = 'Buy-group' AND topic = 'buy_events' GROUP BY 1""").fetchall())
+    assert starts == want
