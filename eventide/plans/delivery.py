@@ -99,7 +99,7 @@ def producer_retries(log: DataFrame) -> DataFrame:
                   .agg(F.countDistinct("partition", "offset").alias("c"))
                   .where(F.col("c") >= 2).select("topic", "h", "n"))
     suspects = msgs.join(candidates, ["topic", "h", "n"], "left_semi")
-    distinct = suspects.dropDuplicates(["topic", "partition", "offset"])
+    distinct = topics.distinct_messages(suspects)
     first = F.min_by(F.struct("partition", "offset"), F.struct("broker_time", "partition", "offset"))
     grouped = (distinct.groupBy("topic", "value")
                .agg(F.count(F.lit(1)).alias("copies"), first.alias("first")))

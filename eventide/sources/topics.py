@@ -91,9 +91,11 @@ def kafka_batch(spark: SparkSession, servers: str, topics: Iterable[str],
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset).
 
-    A replayed log segment can list a message twice; such rows are identical, so
-    any one is kept. Equal bytes at other offsets are separate messages and stay.
-    The shuffle is hashed on the full message key, which spreads evenly even when
-    one topic partition is much larger than the others.
+    A replayed log segment can list a message twice; such rows are identical in
+    every column, so a whole-row distinct keeps each message once. It runs as a
+    hash aggregation (a key-only de-duplication would have to carry the binary
+    value through a sort-based aggregation). Equal bytes at other offsets are
+    separate messages and stay. The shuffle is hashed on the whole row, which
+    spreads evenly even when one topic partition is much larger than the others.
     """
-    return df.dropDuplicates(list(MESSAGE_KEY))
+    return df.distinct()
