@@ -19,3 +19,18 @@ def test_app_runs_both_flows(spark, sf0001):
     for kind, table in (("buy", "buy_events"), ("click", "click_events")):
         got = EventTable(spark, f"{run_dir}/tables/{table}", kind).read().count()
         assert got == sum(v for k, v in want.items() if k[0] == table)
+
+
+def test_app_writes_database_tables(spark, sf0001):
+    from eventide.sinks.jdbc import DERBY_DRIVER, JdbcEventSink, embedded_derby_url
+    from eventide.streaming.flows import _local_folder
+    run_dir = new_run_dir(spark, "app-jdbc")
+    url = embedded_derby_url(_local_folder(run_dir) + "/db")
+    log = f"{sf0001}/topic_messages.parquet"
+    cfg = app.parse_args(["--log", log, "--jdbc-url", url, "--driver", DERBY_DRIVER,
+                          "--checkpoints", f"{run_dir}/ck", "--console-lines", "0", "--available-now"])
+    app.run(spark, cfg)
+    want = expected_rows(log)
+    for kind, table in (("buy", "buy_events"), ("click", "click_events")):
+        got = JdbcEventSink(spark, url, kind, driver=DERBY_DRIVER).read().count()
+        assert got == sum(v for k, v in want.items() if k[0] == table)
