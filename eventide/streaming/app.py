@@ -46,11 +46,16 @@ class IngestConfig:
     strict: bool = False
     console_lines: int = 20
     available_now: bool = False
+    max_offsets_per_trigger: int | None = None   # Kafka: cap on messages per micro-batch
 
 
 def _source(spark: SparkSession, cfg: IngestConfig, topic: str, group: str):
     if cfg.servers:
-        return topics.kafka_stream(spark, cfg.servers, [topic], group, cfg.starting_offsets, SOURCE_COLUMNS)
+        extra = {}
+        if cfg.max_offsets_per_trigger:
+            extra["maxOffsetsPerTrigger"] = str(cfg.max_offsets_per_trigger)
+        return topics.kafka_stream(spark, cfg.servers, [topic], group, cfg.starting_offsets, SOURCE_COLUMNS,
+                                   **extra)
     if cfg.log:
         return topics.stream_log(spark, cfg.log, [topic], SOURCE_COLUMNS)
     raise ValueError("give Kafka servers or a topic log folder")
@@ -104,6 +109,8 @@ def parse_args(argv: list[str] | None = None) -> IngestConfig:
     p.add_argument("--strict", action="store_true", help="fail on the first bad message")
     p.add_argument("--console-lines", type=int, default=20, help="lines printed per batch and flow")
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
+    p.add_argument("--max-offsets-per-trigger", type=int,
+                   help="Kafka: most messages per micro-batch, which bounds the batch each flow persists")
     a = p.parse_args(argv)
     return IngestConfig(**{k: v for k, v in vars(a).items()})
 
