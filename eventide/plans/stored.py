@@ -387,3 +387,25 @@ def heavy_hitter_items(clicks: DataFrame, report_share: float = 0.005, floor_sha
 
 def approx_heavy_hitter_items_job(spark: SparkSession, base: str) -> DataFrame:
     return heavy_hitter_items(_clicks(spark, base))
+
+
+def item_price_drift(buys: DataFrame) -> DataFrame:
+    """Per item: first and last stored price (by row id), their change, and the
+    lowest and highest price seen. All parts combine map-side per item."""
+    return (buys.where(F.col("item_id").isNotNull()).groupBy("item_id")
+            .agg(F.count(F.lit(1)).alias("buys"),
+                 F.min_by("price", "idx").alias("first_price"), F.max_by("price", "idx").alias("last_price"),
+                 F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+            .withColumn("change", (F.col("last_price").cast("long") - F.col("first_price").cast("long"))))
+
+
+def item_price_drift_job(spark: SparkSession, base: str) -> DataFrame:
+    return item_price_drift(_buys(spark, base))
+
+
+ITEM_PRICE_DRIFT_SQL = """
+SELECT item_id, count(*)::BIGINT AS buys, arg_min(price, idx) AS first_price, arg_max(price, idx) AS last_price,
+       min(price) AS min_price, max(price) AS max_price,
+       arg_max(price, idx)::BIGINT - arg_min(price, idx)::BIGINT AS change
+FROM stored_buy_rows WHERE item_id IS NOT NULL GROUP BY item_id
+"""

@@ -19,6 +19,7 @@ CASES = [
     (stored.session_funnel_stages_job, stored.SESSION_FUNNEL_STAGES_SQL),
     (stored.hot_session_detection_job, stored.HOT_SESSION_DETECTION_SQL),
     (stored.out_of_range_buy_values_job, stored.OUT_OF_RANGE_BUY_VALUES_SQL),
+    (stored.item_price_drift_job, stored.ITEM_PRICE_DRIFT_SQL),
 ]
 
 
