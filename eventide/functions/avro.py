@@ -172,8 +172,70 @@ def decode_values(values: pa.Array, kinds: np.ndarray, layouts: Sequence[Sequenc
     return out
 
 
+def spark_avro_available(spark) -> bool:
+    """Whether the cluster has the ``spark-avro`` module (``from_avro``) on its classpath."""
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+        return True
+    except Exception:
+        return False
+
+
 def decode_column(df: DataFrame, kind: Column | str, value_col: str = "value",
-                  error_col: str = "decode_error") -> DataFrame:
+                  error_col: str = "decode_error", engine: str = "auto") -> DataFrame:
+    """Decode the framed Avro ``value_col`` of every row of ``df`` (see :func:`decode_with_arrow`).
+
+    ``engine`` is ``"spark-avro"`` (Spark's ``from_avro``, JVM-side), ``"arrow"`` (the
+    column-wise decoder below) or ``"auto"``: ``from_avro`` when the cluster has it.
+    Both give the same rows and reasons.
+    """
+    if engine == "spark-avro" or (engine == "auto" and spark_avro_available(df.sparkSession)):
+        return decode_with_spark_avro(df, kind, value_col, error_col)
+    return decode_with_arrow(df, kind, value_col, error_col)
+
+
+def decode_with_spark_avro(df: DataFrame, kind: Column | str, value_col: str = "value",
+                           error_col: str = "decode_error") -> DataFrame:
+    """``from_avro`` on the bytes after the header, one struct per record kind.
+
+    In permissive mode a record that is cut short or has a bad union index decodes
+    to null, which becomes ``undecodable``; trailing bytes are ignored.
+    """
+    from pyspark.sql.avro.functions import from_avro
+
+    kind_expr = F.lit(kind) if isinstance(kind, str) and kind in BY_NAME else \
+        (F.col(kind) if isinstance(kind, str) else kind)
+    value = F.col(value_col)
+    body = F.substring(value, HEADER_BYTES + 1, F.octet_length(value))
+    framed = value.isNotNull() & (F.octet_length(value) > HEADER_BYTES)
+    staged = df.withColumn("__k", kind_expr)
+    records = {}
+    for name, k in BY_NAME.items():
+        rec = from_avro(body, k.avro_schema(), {"mode": "PERMISSIVE"})
+        records[f"__rec_{name}"] = F.when(framed & (F.col("__k") == F.lit(name)), rec)
+    staged = staged.withColumns(records)
+    fields = {}
+    for f in EVENT_FIELDS:
+        expr = None
+        for name, k in BY_NAME.items():
+            if f in k.wire_names:
+                got = F.col(f"__rec_{name}")[f]
+                cond = F.col("__k") == F.lit(name)
+                expr = F.when(cond, got) if expr is None else expr.when(cond, got)
+        typ = "int" if f in INT_FIELDS else "string"
+        fields[f] = (expr if expr is not None else F.lit(None)).cast(typ)
+    decoded = F.coalesce(*[F.col(f"__rec_{n}").isNotNull() & (F.col("__k") == F.lit(n)) for n in BY_NAME],
+                         F.lit(False))
+    error = (F.when(F.col("__k").isNull(), F.lit(None).cast("string"))
+             .when(value.isNull(), F.lit(NULL_VALUE))
+             .when(F.octet_length(value) <= HEADER_BYTES, F.lit(TOO_SHORT))
+             .when(~decoded, F.lit(UNDECODABLE)))
+    out = staged.withColumns(fields).withColumn(error_col, error)
+    return out.drop("__k", *records)
+
+
+def decode_with_arrow(df: DataFrame, kind: Column | str, value_col: str = "value",
+                      error_col: str = "decode_error") -> DataFrame:
     """Decode the framed Avro ``value_col`` of every row of ``df``.
 
     ``kind`` is the record kind per row, ``"buy"`` or ``"click"`` (a literal or a
