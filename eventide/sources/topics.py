@@ -38,12 +38,13 @@ def read_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None
 
 
 def stream_log(spark: SparkSession, path: str, topics: Iterable[str] | None = None,
-               columns: Iterable[str] | None = None, max_files_per_trigger: int | None = 1) -> DataFrame:
+               columns: Iterable[str] | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet topic log read as an unbounded stream (new files are new messages).
 
-    ``path`` is a folder of log files or a single file. One file per trigger by
-    default, so a file (and any segment it lists twice) is never split between
-    micro-batches.
+    ``path`` is a folder of log files or a single file. A file is never split
+    between micro-batches, so a segment it lists twice is removed within its
+    batch. By default each batch takes every new file; ``max_files_per_trigger``
+    bounds the batch instead.
     """
     from ..sinks import fs
     reader = spark.readStream.schema(MESSAGE_SCHEMA)

@@ -113,8 +113,9 @@ def watermarked_hourly_counts(messages: DataFrame, delay: str = "1 hour") -> Dat
 def run_watermarked_hourly(spark: SparkSession, log_path: str, run_dir: str) -> DataFrame:
     out = BatchTable(spark, f"{run_dir}/hourly", HOURLY_SCHEMA, "hourly_closed")
     out.ensure()
+    # one file per batch: files arriving in broker-time order close hours as they go
     src = topics.stream_log(spark, log_path, ["buy_events", "click_events"],
-                            ("topic", "partition", "offset", "value"))
+                            ("topic", "partition", "offset", "value"), max_files_per_trigger=1)
     counts = watermarked_hourly_counts(src)
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
