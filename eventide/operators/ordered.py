@@ -13,8 +13,8 @@ holds a third of the data. These operators split the work in segments instead:
 4. Join the carry back on (key, segment); the large side is already hashed on
    those columns by step 2, so only the summaries move.
 
-The segmented rows are checkpointed once to the shared folder so every later
-step sees the same segments, also after an executor is lost.
+The segmented rows are written once to the shared folder so every later step
+sees the same segments, also after an executor is lost.
 
 The order must be total within a key for :func:`previous_in_order` to be
 deterministic; :func:`fill_forward` only needs ties to agree on the value.
@@ -27,7 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import materialize
 
 SEG = "__seg"
 
@@ -35,13 +35,13 @@ SEG = "__seg"
 def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None) -> DataFrame:
     """Range-partition and tag each row with its segment number.
 
-    The tagged frame is checkpointed to the shared folder: the scan and the
+    The tagged frame is written once to the shared folder: the scan and the
     summaries both read it, and a range partitioner evaluated twice may draw its
     bounds from different samples, which would disagree on the segments.
     """
-    shared_dir(df.sparkSession)
     n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id()).checkpoint()
+    return materialize(df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id()),
+                       "segments")
 
 
 def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str],

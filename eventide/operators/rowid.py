@@ -5,7 +5,7 @@ Instead the rows are range-partitioned and sorted by the order (one shuffle), ea
 task numbers its own rows, and the only data that reaches the driver is one count
 per partition, from which each partition's starting number follows. The numbering
 is 1..n (plus ``start - 1``) without gaps. The sorted, tagged rows are
-checkpointed to the shared folder so the count and the numbering pass see one
+written once to the shared folder so the count and the numbering pass see one
 partitioning.
 
 Rows tied on the whole order may swap numbers between runs. A row is tied only
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_dir
+from ..session import materialize
 
 _PID_SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
@@ -34,10 +34,9 @@ def dense_index(df: DataFrame, order: Sequence[Column | str], name: str = "idx",
                 start: int = 1) -> tuple[DataFrame, int]:
     """As :func:`with_dense_index`, also returning the number of rows."""
     spark = df.sparkSession
-    shared_dir(spark)
-    # pinned by a checkpoint: the counts and the numbering must see the same
-    # partitioning, and a re-run range partitioner may sample other bounds
-    tagged = df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
+    # written once: the counts and the numbering must see the same partitioning,
+    # and a re-run range partitioner may sample other bounds
+    tagged = materialize(df.orderBy(*order).withColumn("__mid", F.monotonically_increasing_id()), "row-ids")
     part = F.shiftright(F.col("__mid"), _PID_SHIFT)
     counts = tagged.groupBy(part.alias("__pid")).agg(F.count(F.lit(1)).alias("n")).collect()
     bases, running = [], start

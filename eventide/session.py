@@ -36,3 +36,16 @@ def table_path(base: str, name: str) -> str:
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` stored as Parquet under folder ``base``."""
     return spark.read.parquet(table_path(base, name))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet into a fresh folder under the shared folder and read it
+    back.
+
+    This cuts the lineage (a lost executor recomputes nothing before this point)
+    and every later use reads the same rows, however often the plan runs. Unlike
+    an RDD checkpoint, the frame is computed once and stored in columnar form.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
