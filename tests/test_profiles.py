@@ -42,10 +42,20 @@ def form(v):
     return "plain"
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request):
+    import os
+    from conftest import data_root
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def decoded_log(sf001):
+def decoded_log(base):
     out, seen = [], set()
-    for row in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+    for row in pq.read_table(f"{base}/topic_messages.parquet").to_pylist():
         kind = {"buy_events": BUY, "click_events": CLICK}.get(row["topic"])
         key = (row["topic"], row["partition"], row["offset"])
         if kind is None or key in seen:
@@ -63,16 +73,16 @@ def _kept(fields):
     return sid not in (None, "") and fits
 
 
-def test_text_field_quality(spark, sf001, decoded_log):
+def test_text_field_quality(spark, base, decoded_log):
     want = Counter()
     for row, kind, fields in decoded_log:
         for f in kind.text_fields:
             want[(row["topic"], f, form(fields[f]))] += 1
-    got = {(r.topic, r.field, r.form): r.messages for r in messages.text_field_quality_profile_job(spark, sf001).collect()}
+    got = {(r.topic, r.field, r.form): r.messages for r in messages.text_field_quality_profile_job(spark, base).collect()}
     assert got == dict(want)
 
 
-def test_event_field_and_time_forms(spark, sf001, decoded_log):
+def test_event_field_and_time_forms(spark, base, decoded_log):
     events, times = Counter(), Counter()
     for row, _, fields in decoded_log:
         events[(row["topic"], fields["event"])] += 1
@@ -80,13 +90,13 @@ def test_event_field_and_time_forms(spark, sf001, decoded_log):
         f = ("null" if t is None else "empty" if t == "" else "iso" if iso_time(t) else
              "digits" if re.fullmatch(r"[0-9]+", t) else "other")
         times[(row["topic"], f)] += 1
-    got = {(r.topic, r.event): r.messages for r in messages.event_field_by_topic_job(spark, sf001).collect()}
+    got = {(r.topic, r.event): r.messages for r in messages.event_field_by_topic_job(spark, base).collect()}
     assert got == dict(events)
-    got = {(r.topic, r.form): r.messages for r in messages.event_time_parse_quality_job(spark, sf001).collect()}
+    got = {(r.topic, r.form): r.messages for r in messages.event_time_parse_quality_job(spark, base).collect()}
     assert got == dict(times)
 
 
-def test_width_violations_and_console_lines(spark, sf001, decoded_log):
+def test_width_violations_and_console_lines(spark, base, decoded_log):
     want_width, want_lines = set(), {}
     for row, kind, fields in decoded_log:
         key = (row["topic"], row["partition"], row["offset"])
@@ -100,22 +110,22 @@ def test_width_violations_and_console_lines(spark, sf001, decoded_log):
             want_lines[key] = json.dumps({f: fields[f] for f in kind.wire_names}, ensure_ascii=False,
                                          separators=(",", ":"))
     got = {(r.topic, r.partition, r.offset, r.field, r.length)
-           for r in messages.width_violation_report_job(spark, sf001).collect()}
+           for r in messages.width_violation_report_job(spark, base).collect()}
     assert got == want_width
-    got = {(r.topic, r.partition, r.offset): r.line for r in messages.console_event_lines_job(spark, sf001).collect()}
+    got = {(r.topic, r.partition, r.offset): r.line for r in messages.console_event_lines_job(spark, base).collect()}
     assert got == want_lines
 
 
-def test_misrouted_messages(spark, sf001):
+def test_misrouted_messages(spark, base):
     subjects = {r["schema_id"]: r["subject"] for r in
-                sorted(pq.read_table(f"{sf001}/schema_subjects.parquet").to_pylist(), key=lambda r: r["subject"],
+                sorted(pq.read_table(f"{base}/schema_subjects.parquet").to_pylist(), key=lambda r: r["subject"],
                        reverse=True)}
     own = {"buy_events": 1, "click_events": 2}
-    for r in pq.read_table(f"{sf001}/schema_subjects.parquet").to_pylist():
+    for r in pq.read_table(f"{base}/schema_subjects.parquet").to_pylist():
         if r["subject"].endswith("-value"):
             own[r["subject"][:-6]] = r["schema_id"]
     want, seen = {}, set()
-    for row in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+    for row in pq.read_table(f"{base}/topic_messages.parquet").to_pylist():
         key = (row["topic"], row["partition"], row["offset"])
         v = row["value"]
         if key in seen or v is None or len(v) < 5:
@@ -127,11 +137,11 @@ def test_misrouted_messages(spark, sf001):
         want[key] = (sid, subjects.get(sid), reference_decode(v, BUY.wire)[0] is not None,
                      reference_decode(v, CLICK.wire)[0] is not None)
     got = {(r.topic, r.partition, r.offset): (r.schema_id, r.header_subject, r.decodes_as_buy, r.decodes_as_click)
-           for r in messages.misrouted_message_report_job(spark, sf001).collect()}
+           for r in messages.misrouted_message_report_job(spark, base).collect()}
     assert got == want
 
 
-def test_late_arrivals(spark, sf001, decoded_log):
+def test_late_arrivals(spark, base, decoded_log):
     buckets = {}
     for row, _, fields in decoded_log:
         t = iso_time(fields["timestamp"])
@@ -145,5 +155,5 @@ def test_late_arrivals(spark, sf001, decoded_log):
         secs = micros // 1_000_000
         buckets[(row["topic"], b)] = (n + 1, secs if m is None else max(m, secs))
     got = {(r.topic, r.bucket): (r.events, r.max_delay_seconds)
-           for r in messages.late_arrival_report_job(spark, sf001).collect()}
+           for r in messages.late_arrival_report_job(spark, base).collect()}
     assert got == buckets
