@@ -37,9 +37,11 @@ ARCHIVE_SCHEMA = T.StructType([
 class ArchiveSink:
     """Kept events in Parquet folders ``topic=…/event_date=…/batch=…``.
 
-    A batch is written to a staging folder, its leaf folders are moved into place
-    and a commit marker is written last; readers only see committed batches, and
-    a batch already committed is skipped.
+    Each attempt at a batch writes its rows under its own ``batch=<key>-<attempt>``
+    folders through Spark's commit protocol (in a staging folder of its own, moved
+    into place on commit), and a commit marker naming the attempt is written last. Readers keep only committed attempts, so a failed or
+    repeated attempt is never seen, and a batch already committed is skipped.
+    Nothing is moved or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -55,27 +57,27 @@ class ArchiveSink:
     def write(self, rows: DataFrame, key: str) -> None:
         if key in self.committed():
             return
+        attempt = f"{key}-{uuid.uuid4().hex[:12]}"
         staged = rows.select(
             "partition", "offset", "session_id", "timestamp", "item_id", "category", "price", "quantity",
             "topic", eventtime.event_date(F.col("timestamp")).alias("event_date"),
-            F.lit(key).alias("batch"))
-        staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
-        staged.write.partitionBy("topic", "event_date", "batch").parquet(staging)
-        for topic_dir in fs.list_names(self.spark, staging):
-            if not topic_dir.startswith("topic="):
-                continue
-            for date_dir in fs.list_names(self.spark, f"{staging}/{topic_dir}"):
-                leaf = f"{topic_dir}/{date_dir}/batch={key}"
-                fs.rename(self.spark, f"{staging}/{leaf}", f"{self.path}/{leaf}")
-        fs.delete_own(self.spark, staging)
-        fs.write_text(self.spark, f"{self.path}/_commits/{key}", "")
+            F.lit(attempt).alias("batch"))
+        # about one file per (topic, day); AQE splits a day that holds a large share of the batch
+        staged = staged.hint("rebalance", "topic", "event_date")
+        # dynamic partition overwrite gives every write job its own staging folder, so the
+        # flows of both topics can commit into the archive at the same time; the only
+        # partitions it writes are this attempt's new batch folders
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("topic", "event_date", "batch").parquet(self.path))
+        fs.write_text(self.spark, f"{self.path}/_commits/{key}", attempt)
 
     def read(self) -> DataFrame:
-        done = self.committed()
-        if not done or not any(n.startswith("topic=") for n in fs.list_names(self.spark, self.path)):
+        if not self.committed() or not any(n.startswith("topic=") for n in fs.list_names(self.spark, self.path)):
             return self.spark.createDataFrame([], ARCHIVE_SCHEMA).drop("batch")
+        done = (self.spark.read.text(f"{self.path}/_commits")
+                .select(F.trim(F.col("value")).alias("batch")).where(F.col("batch") != ""))
         data = self.spark.read.schema(ARCHIVE_SCHEMA).parquet(self.path)
-        return data.where(F.col("batch").isin(done)).drop("batch")
+        return data.join(done, "batch", "left_semi").drop("batch")
 
 
 STORE_SCHEMA = T.StructType([
