@@ -172,13 +172,20 @@ def decode_values(values: pa.Array, kinds: np.ndarray, layouts: Sequence[Sequenc
     return out
 
 
+_SPARK_AVRO: dict[str, bool] = {}
+
+
 def spark_avro_available(spark) -> bool:
-    """Whether the cluster has the ``spark-avro`` module (``from_avro``) on its classpath."""
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
-        return True
-    except Exception:
-        return False
+    """Whether the cluster has the ``spark-avro`` module (``from_avro``) on its
+    classpath; looked up once per application."""
+    app = spark.sparkContext.applicationId
+    if app not in _SPARK_AVRO:
+        try:
+            spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroDataToCatalyst")
+            _SPARK_AVRO[app] = True
+        except Exception:
+            _SPARK_AVRO[app] = False
+    return _SPARK_AVRO[app]
 
 
 def decode_column(df: DataFrame, kind: Column | str, value_col: str = "value",
