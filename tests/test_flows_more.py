@@ -78,3 +78,34 @@ def test_store_updates_changed_positions(spark):
     got = {r.offset: r.price for r in store.read().collect()}
     assert got == {1: 5, 2: 7, 3: 8}
     assert store.read().where(F.col("offset") == 2).count() == 1
+
+
+def test_hourly_counts_match_brute_force(spark, sf0001):
+    events, sessions = {}, {}
+    seen = set()
+    for row in pq.read_table(f"{sf0001}/topic_messages.parquet").to_pylist():
+        kind = {"buy_events": BUY, "click_events": CLICK}.get(row["topic"])
+        key = (row["topic"], row["partition"], row["offset"])
+        if kind is None or key in seen:
+            continue
+        seen.add(key)
+        fields, _ = reference_decode(row["value"], kind.wire)
+        if fields is None or fields["sessionId"] in (None, ""):
+            continue
+        if any(len((fields.get(f) or "").rstrip(" ")) > 255 for f in ("sessionId", "timestamp", "itemId", "category")):
+            continue
+        t = iso_time(fields["timestamp"] or None)
+        if t is None:
+            continue
+        hour = t.replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        k = (row["topic"], hour)
+        events[k] = events.get(k, 0) + 1
+        sid = fields["sessionId"]
+        sessions.setdefault(k, set()).add(sid[:255] if len(sid) > 255 else sid)
+    got = {}
+    for r in flows.hourly_event_counts_stream_job(spark, sf0001).collect():
+        h = r.hour_start
+        if h.tzinfo is not None:
+            h = h.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        got[(r.topic, h)] = (r.events, r.sessions)
+    assert got == {k: (events[k], len(sessions[k])) for k in events}
