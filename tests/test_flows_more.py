@@ -109,3 +109,30 @@ def test_hourly_counts_match_brute_force(spark, sf0001):
             h = h.astimezone(dt.timezone.utc).replace(tzinfo=None)
         got[(r.topic, h)] = (r.events, r.sessions)
     assert got == {k: (events[k], len(sessions[k])) for k in events}
+
+
+def test_store_holds_the_ingested_values(spark, sf0001):
+    store = {tuple(r) for r in flows.upsert_events_by_offset_job(spark, sf0001).drop("broker_time").collect()}
+    t = flows.run_kinds(spark, f"{sf0001}/topic_messages.parquet", new_run_dir(spark, "store-compare"))
+    want = set()
+    for kind, cols in (("buy", ("session_id", "timestamp", "item_id")), ("click", ("session_id", "timestamp", "item_id"))):
+        for r in t[kind].table.read().collect():
+            want.add((r.src_topic, r.src_partition, r.src_offset, r.session_id, r.timestamp, r.item_id,
+                      r["category"] if kind == "click" else None,
+                      r["price"] if kind == "buy" else None, r["quantity"] if kind == "buy" else None))
+    assert store == want
+
+
+def test_json_ingest_values(spark, sf001):
+    from eventide.plans import jsonevents
+    dec = jsonevents.decode_json(jsonevents._json_log(spark, sf001))
+    kept = dec.where(jsonevents.json_kept(dec) & (F.col("kind") == "click")).collect()
+
+    def fit(v):
+        v = None if v == "" else v
+        return v[:255] if v is not None and len(v) > 255 else v
+
+    from collections import Counter
+    want = Counter((fit(r.sessionId), fit(r.timestamp), fit(r.itemId), fit(r.category)) for r in kept)
+    got = Counter(tuple(r)[1:] for r in flows.ingest_json_click_topic_job(spark, sf001).collect())
+    assert got == want
