@@ -136,3 +136,15 @@ def test_json_ingest_values(spark, sf001):
     want = Counter((fit(r.sessionId), fit(r.timestamp), fit(r.itemId), fit(r.category)) for r in kept)
     got = Counter(tuple(r)[1:] for r in flows.ingest_json_click_topic_job(spark, sf001).collect())
     assert got == want
+
+
+def test_archive_dates_and_values(spark, sf0001):
+    kept = _kept_positions(f"{sf0001}/topic_messages.parquet")
+    rows = flows.archive_decoded_events_by_day_job(spark, sf0001).collect()
+    assert {(r.topic, r.partition, r.offset) for r in rows} == set(kept)
+    for r in rows:
+        _, text = kept[(r.topic, r.partition, r.offset)]
+        t = iso_time(text if text != "" else None)
+        assert r.event_date == (t.date() if t is not None else None)
+        stored = None if text in (None, "") else (text[:255] if len(text) > 255 else text)
+        assert r.timestamp == stored
