@@ -334,6 +334,7 @@ def encode_string_union(s: Column) -> Column:
 
 
 def encode_int(v: Column) -> Column:
+    """An Avro ``int``; a missing value is written as 0."""
     return varint(zigzag(F.coalesce(v, F.lit(0))))
 
 

@@ -41,6 +41,7 @@ def event_hour(c: Column) -> Column:
 
 
 def is_event_time(c: Column) -> Column:
+    """True when the text is a readable ISO-8601 UTC time (never null)."""
     return F.coalesce(event_time(c).isNotNull(), F.lit(False))
 
 

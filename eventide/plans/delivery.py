@@ -165,6 +165,7 @@ FROM t
 
 
 def delivery_failures(reports: DataFrame) -> DataFrame:
+    """Failed sends per topic and error text: count, first and last time, and how many had no partition."""
     failed = reports.where(F.col("error").isNotNull())
     return (failed.groupBy("topic", "error")
             .agg(F.count(F.lit(1)).alias("failures"), F.min("reported_at").alias("first_at"),

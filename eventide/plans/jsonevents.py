@@ -15,6 +15,7 @@ JSON_TOPICS = [k.json_topic for k in KINDS]
 
 
 def json_kind(topic: F.Column | None = None) -> F.Column:
+    """Record kind for a JSON topic name: ``buy``, ``click``, or null for other topics."""
     topic = F.col("topic") if topic is None else topic
     expr = None
     for k in KINDS:
@@ -53,6 +54,7 @@ def json_kept(decoded: DataFrame) -> F.Column:
 
 
 def json_outcomes(decoded: DataFrame) -> DataFrame:
+    """JSON messages per topic, decoding status and whether the ingest flow keeps them."""
     return (decoded.groupBy("topic", "status", json_kept(decoded).alias("kept"))
             .agg(F.count(F.lit(1)).alias("messages")))
 

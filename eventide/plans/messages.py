@@ -87,6 +87,7 @@ def text_field_quality_profile_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_field_counts(events: DataFrame) -> DataFrame:
+    """Decoded messages per topic and exact ``event`` value (null is its own group)."""
     return events.groupBy("topic", "event").agg(F.count(F.lit(1)).alias("messages"))
 
 
@@ -95,6 +96,7 @@ def event_field_by_topic_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_time_quality(events: DataFrame) -> DataFrame:
+    """Decoded messages per topic and form of their timestamp text."""
     return (events.groupBy("topic", eventtime.timestamp_form(F.col("timestamp")).alias("form"))
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -106,6 +108,7 @@ def event_time_parse_quality_job(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ headers
 
 def registered_ids(subjects: DataFrame) -> DataFrame:
+    """The schema ids the registry knows, once each."""
     return subjects.select("schema_id").distinct()
 
 

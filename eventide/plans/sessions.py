@@ -131,6 +131,7 @@ FROM b WHERE b.t IS NOT NULL AND b.item_id IS NOT NULL
 
 
 def visit_length_band(events: F.Column) -> F.Column:
+    """Band of a visit's length in events: 1, 2, 3-5, 6-10 or 11+."""
     return (F.when(events == 1, F.lit("1")).when(events == 2, F.lit("2"))
             .when(events <= 5, F.lit("3-5")).when(events <= 10, F.lit("6-10")).otherwise(F.lit("11+")))
 

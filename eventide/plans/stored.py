@@ -32,6 +32,7 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def line_total() -> F.Column:
+    """Price times quantity as a 64-bit integer."""
     return F.col("price").cast("long") * F.col("quantity").cast("long")
 
 
@@ -43,6 +44,7 @@ def _scalar(df: DataFrame) -> F.Column:
 # ------------------------------------------------------------------ revenue
 
 def daily_buy_revenue(buys: DataFrame) -> DataFrame:
+    """Buys, units and revenue per UTC event date (rows without a readable event time are left out)."""
     day = eventtime.event_date(F.col("timestamp"))
     return (buys.select(day.alias("event_date"), "price", "quantity")
             .where(F.col("event_date").isNotNull())
@@ -65,6 +67,7 @@ GROUP BY 1
 
 
 def revenue_by_item(buys: DataFrame) -> DataFrame:
+    """Buys, units, revenue and distinct buying sessions per non-null item id."""
     return (buys.where(F.col("item_id").isNotNull())
             .groupBy("item_id")
             .agg(F.count(F.lit(1)).alias("buys"),
@@ -91,6 +94,7 @@ def _ranked(df: DataFrame, n: int, *order) -> DataFrame:
 
 
 def top_items_by_revenue(buys: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` items with the most revenue, ties broken by item id, ranked from 1."""
     per_item = (buys.where(F.col("item_id").isNotNull()).groupBy("item_id")
                 .agg(F.sum(line_total()).alias("revenue"), F.count(F.lit(1)).alias("buys")))
     return _ranked(per_item, n, F.col("revenue").desc(), F.col("item_id").asc()) \
@@ -110,6 +114,7 @@ ORDER BY revenue DESC, item_id LIMIT 20
 
 
 def top_clicked_items(clicks: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most clicked items with their distinct sessions, ties broken by item id."""
     per_item = (clicks.where(F.col("item_id").isNotNull()).groupBy("item_id")
                 .agg(F.count(F.lit(1)).alias("clicks"), F.countDistinct("session_id").alias("sessions")))
     return _ranked(per_item, n, F.col("clicks").desc(), F.col("item_id").asc()) \
@@ -141,6 +146,7 @@ def category_form(c: F.Column) -> F.Column:
 
 
 def category_form_mix(clicks: DataFrame) -> DataFrame:
+    """Clicks and their share per form of the category code."""
     total = _scalar(clicks.agg(F.count(F.lit(1))))
     return (clicks.groupBy(category_form(F.col("category")).alias("form"))
             .agg(F.count(F.lit(1)).alias("clicks"))
@@ -165,6 +171,7 @@ GROUP BY form
 
 
 def clicks_by_category(clicks: DataFrame) -> DataFrame:
+    """Clicks, distinct sessions and distinct items per category value (null is its own group)."""
     return (clicks.groupBy("category")
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.countDistinct("session_id").alias("sessions"),
@@ -196,6 +203,7 @@ def all_events(buys: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def session_activity(buys: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per session: clicks, buys, units, revenue and the first and last event time over both tables."""
     ev = all_events(buys, clicks).withColumn("t", eventtime.event_time(F.col("timestamp")))
     is_buy = F.col("kind") == "buy"
     return (ev.groupBy("session_id")
@@ -265,6 +273,7 @@ def _per_session_counts(buys: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def session_funnel(buys: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Sessions and their events per stage: click only, buy only, or both."""
     per = _per_session_counts(buys, clicks)
     stage = (F.when((F.col("clicks") > 0) & (F.col("buys") > 0), F.lit("click_and_buy"))
              .when(F.col("clicks") > 0, F.lit("click_only")).otherwise(F.lit("buy_only")))
@@ -316,6 +325,7 @@ FROM per, tot WHERE (clicks + buys) / n::DOUBLE >= 0.01
 
 
 def out_of_range_buys(buys: DataFrame) -> DataFrame:
+    """Buys whose price (1-2000) or quantity (1-30) lies outside the producer's ranges, with the reason."""
     bad_price = ~F.col("price").between(1, 2000)
     bad_qty = ~F.col("quantity").between(1, 30)
     reason = (F.when(bad_price & bad_qty, F.lit("both")).when(bad_price, F.lit("price"))

@@ -204,6 +204,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def quarantine_table(spark: SparkSession, path: str) -> BatchTable:
+    """The table of messages set aside: topic, partition, offset, reason and the message bytes."""
     return BatchTable(spark, path, QUARANTINE_SCHEMA, "quarantine")
 
 

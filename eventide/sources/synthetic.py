@@ -33,10 +33,12 @@ def draw(seed: int, field: str, id_col: Column | None = None) -> Column:
 
 
 def uniform_int(seed: int, field: str, lo: int, hi: int) -> Column:
+    """A uniform integer in [lo, hi] for (seed, row id, field)."""
     return (F.lit(lo) + F.pmod(draw(seed, field), F.lit(hi - lo + 1))).cast("long")
 
 
 def span_micros(start: str, end: str) -> int:
+    """Microseconds from midnight of ``start`` to midnight of ``end``."""
     a = dt.datetime.fromisoformat(start)
     b = dt.datetime.fromisoformat(end)
     return int((b - a).total_seconds()) * 1_000_000
@@ -53,6 +55,7 @@ def event_time_text(seed: int, start: str = START, end: str = END) -> Column:
 
 
 def category_text(seed: int) -> Column:
+    """A category code: 'S', '0', 1-50 or a 9-digit brand code, a quarter chance each."""
     form = F.pmod(draw(seed, "category_form"), F.lit(4))
     return (F.when(form == 0, F.lit("S"))
             .when(form == 1, F.lit("0"))
@@ -94,6 +97,7 @@ def generate_events(ids: DataFrame, kind: str, seed: int, fields: list[str]) ->
 
 
 def generate_kind(spark: SparkSession, kind: str, n: int, seed: int, subjects: DataFrame | None = None) -> DataFrame:
+    """``n`` seeded synthetic events of ``kind``, fields in the registered schema's order."""
     fields = registry_fields(subjects, kind) if subjects is not None else BY_NAME[kind].wire_names
     return generate_events(spark.range(n), kind, seed, fields)
 

@@ -90,6 +90,7 @@ def run(spark: SparkSession, cfg: IngestConfig) -> None:
 
 
 def parse_args(argv: list[str] | None = None) -> IngestConfig:
+    """Command-line options of the ingest application."""
     p = argparse.ArgumentParser(description="Ingest the buy and click topics into their tables.")
     p.add_argument("--checkpoints", required=True, help="shared folder for checkpoints and quarantine")
     p.add_argument("--servers", help="Kafka bootstrap servers")
@@ -116,6 +117,7 @@ def parse_args(argv: list[str] | None = None) -> IngestConfig:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Run the ingest application with the given command-line options."""
     cfg = parse_args(argv)
     spark = SparkSession.builder.appName("eventide-ingest").getOrCreate()
     run(spark, cfg)

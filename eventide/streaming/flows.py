@@ -46,6 +46,7 @@ def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
 
 def event_targets(spark: SparkSession, run_dir: str, kind: str, console_log: bool = False,
                   console_limit: int = 0, strict: bool = False) -> Targets:
+    """Event table, quarantine and (optionally) console sinks for one kind under ``run_dir``."""
     k = BY_NAME[kind]
     log = BatchTable(spark, f"{run_dir}/console_{k.name}", LINE_SCHEMA, "console") if console_log else None
     return Targets(table=EventTable(spark, f"{run_dir}/tables/{k.table}", kind),
@@ -115,6 +116,7 @@ def resume_ingest_after_stop_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def append_after_stored(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """Run one kind's flow into a table that continues the stored rows left by earlier runs."""
     k = BY_NAME[kind]
     run_dir = new_run_dir(spark, f"append-{kind}")
     targets = event_targets(spark, run_dir, kind)
@@ -257,6 +259,7 @@ def _local_folder(path: str) -> str:
 
 
 def jdbc_targets(spark: SparkSession, run_dir: str, url: str, kind: str, **options) -> Targets:
+    """Database table and quarantine sinks for one kind."""
     from ..sinks.jdbc import JdbcEventSink
     return Targets(jdbc=JdbcEventSink(spark, url, kind, **options),
                    quarantine=quarantine_table(spark, f"{run_dir}/quarantine/{kind}"))

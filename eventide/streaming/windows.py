@@ -111,6 +111,7 @@ def watermarked_hourly_counts(messages: DataFrame, delay: str = "1 hour") -> Dat
 
 
 def run_watermarked_hourly(spark: SparkSession, log_path: str, run_dir: str) -> DataFrame:
+    """Run the watermarked hourly counts over a topic log; returns the hours emitted once closed."""
     out = BatchTable(spark, f"{run_dir}/hourly", HOURLY_SCHEMA, "hourly_closed")
     out.ensure()
     # one file per batch: files arriving in broker-time order close hours as they go
