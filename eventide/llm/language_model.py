@@ -1,7 +1,7 @@
 """Judge text by the perplexity of an n-gram model trained on trusted text.
 
 The model is an interpolated modified Kneser-Ney model over short runs of symbols. A
-symbol is a class of UTF-8 bytes (``symbols``), so there are at most 64**4 different runs,
+symbol is a class of UTF-8 bytes (``symbols``), so there are at most 64**3 different runs,
 however large the corpus is. Spark counts the runs of all trusted documents (every task
 adds up its own before the shuffle) and joins each order's counts with its contexts'
 totals and with the next lower order to get the probabilities. Their table has a fixed
@@ -29,7 +29,7 @@ from eventide.llm.bloom import maybe_member
 from eventide.llm.words import as_bytes, chunks
 from eventide.session import read_table
 
-ORDER, SYMBOL_BITS = 4, 6
+ORDER, SYMBOL_BITS = 3, 6
 #: Up to so many languages, their limits are sent to every task; beyond, they are joined by a shuffle.
 MANY_LANGUAGES = 10_000
 RUNS = 1 << (ORDER * SYMBOL_BITS)
@@ -155,7 +155,7 @@ def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return near.join(good, "doc_id", "left_semi").select("text")
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 10.0, room: float = 10.0) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 10.0, room: float = 50.0) -> DataFrame:
     """Per document: its row as ``doc``, ``surprise``, ``perplexity``, its language's ``limit`` and ``kept``.
 
     ``spread`` sets how far above the upper quartile a language's limit lies; ``room`` is

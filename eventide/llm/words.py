@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SPACES = b" \t\n\v\f\r"
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 512 << 10
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
