@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.bloom import bit_table, maybe_in
-from eventide.llm.words import as_bytes, chunks, window_hashes, word_hashes
+from eventide.llm.words import as_bytes, text_parts, window_hashes, word_hashes
 from eventide.session import materialize, read_table
 
 
@@ -59,9 +59,9 @@ def passages(docs: DataFrame, seeds: DataFrame, width: int, margin: int) -> Data
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, found = as_bytes(batch.column(1)), []
-            for a, b in chunks(texts):
-                words, bounds = word_hashes(texts[a:b], lower=True)
+            found = []
+            for a, texts in text_parts(batch.column(1)):
+                words, bounds = word_hashes(texts, lower=True)
                 runs, first = window_hashes(words, bounds, width)
                 hit = maybe_in(table.value, runs)
                 runs, first = runs[hit], first[hit]
@@ -96,8 +96,8 @@ def best_alignment(item: np.ndarray, part: np.ndarray) -> tuple[int, int]:
 def align(items: pa.Array, parts: pa.Array) -> pa.Array:
     """Score, first word and end of the best alignment for each item and part, both as word hashes."""
     out = []
-    for item, part in zip(items.to_pylist(), parts.to_pylist()):
-        item, part = np.frombuffer(item, np.uint64), np.frombuffer(part, np.uint64)
+    for item, part in zip(items, parts):
+        item, part = np.frombuffer(item.as_buffer(), np.uint64), np.frombuffer(part.as_buffer(), np.uint64)
         score, end = best_alignment(item, part)
         _, size = best_alignment(item[::-1], part[:end][::-1])
         out.append((score / max(1, len(item)), end - size, end))

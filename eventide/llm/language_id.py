@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.words import as_bytes, chunks
+from eventide.llm.words import as_bytes, text_parts
 from eventide.session import read_table
 
 FEATURES, LONGEST = 8192, 4
@@ -101,10 +101,9 @@ def predict(text: Column, model: Model | None, spark: SparkSession) -> Column:
 
     def classify(texts: pa.Array) -> pa.Array:
         model, langs, scores = shared.value, [], []
-        texts = as_bytes(texts)
-        for a, b in chunks(texts):
-            for i in range(a, b, 256):
-                part = texts[i : min(b, i + 256)]
+        for _, texts in text_parts(texts):
+            for i in range(0, len(texts), 256):
+                part = texts[i : i + 256]
                 if model is None:
                     langs, scores = langs + ["und"] * len(part), scores + [0.0] * len(part)
                     continue

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bloom import maybe_member
-from eventide.llm.words import as_bytes, chunks
+from eventide.llm.words import text_parts
 from eventide.session import read_table
 
 ORDER, SYMBOL_BITS = 3, 6
@@ -69,9 +69,8 @@ def count_runs(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(RUNS, np.int64)
         for batch in batches:
-            part = as_bytes(batch.column(0))
-            for a, b in chunks(part):
-                codes, bounds = runs(part[a:b])
+            for _, part in text_parts(batch.column(0)):
+                codes, bounds = runs(part)
                 inside = np.zeros(len(codes) + 1, np.int8)
                 np.add.at(inside, bounds[:, 0], 1)
                 np.add.at(inside, bounds[:, 1], -1)
@@ -130,9 +129,9 @@ def surprise_of(model: np.ndarray, spark: SparkSession) -> Callable[[Column], Co
     table = spark.sparkContext.broadcast(model)
 
     def surprise(texts: pa.Array) -> pa.Array:
-        texts, out = as_bytes(texts), []
-        for a, b in chunks(texts):
-            codes, bounds = runs(texts[a:b])
+        out = []
+        for _, part in text_parts(texts):
+            codes, bounds = runs(part)
             total = np.concatenate([[0.0], np.cumsum(table.value[codes], dtype=np.float64)])
             size = bounds[:, 1] - bounds[:, 0]
             out.append((total[bounds[:, 0]] - total[bounds[:, 1]]) / np.where(size > 0, size, np.nan))

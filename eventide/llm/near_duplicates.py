@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bloom import maybe_member
+from eventide.llm.bloom import bit_table, maybe_in
 from eventide.llm.components import components
-from eventide.llm.words import as_bytes, chunks, mix, window_hashes, word_hashes
+from eventide.llm.words import mix, text_parts, window_hashes, word_hashes
 from eventide.session import materialize, read_table
 
 REGISTERS, BAND = 128, 4
@@ -103,30 +103,31 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = as_bytes(batch.column(1))
-            for a, b in chunks(texts):
-                shingles, bounds = shingle_sets(texts[a:b], width)
+            for a, texts in text_parts(batch.column(1)):
+                shingles, bounds = shingle_sets(texts, width)
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles ^ salt))]) for salt in (_salt(1), _salt(2))]
                 bands = registers(shingles, bounds).view(np.int64).reshape(-1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[a:b], pa.array(np.diff(bounds)), *[pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums],
+                    [batch.column(0).slice(a, len(texts)), pa.array(np.diff(bounds)), *[pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums],
                      pa.ListArray.from_arrays(np.arange(0, len(bands) + 1, BANDS, dtype=np.int32), bands)],
                     ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     return docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
-def full_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Per document (doc_id, text): all its shingle hashes, ascending, as bytes."""
+def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """All shingle hashes of the documents (doc_id, text) that are among ``ids`` (and of few others): doc_id, shingles, ascending, as bytes."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(ids.select(F.xxhash64(ids.columns[0]))))
 
-    def sets(texts: pa.Array) -> pa.Array:
-        texts, out = as_bytes(texts), []
-        for a, b in chunks(texts):
-            shingles, bounds = shingle_sets(texts[a:b], width)
-            out += [shingles[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])]
-        return pa.array(out, pa.binary())
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(maybe_in(wanted.value, batch.column(2).to_numpy().view(np.uint64))))
+            for a, texts in text_parts(batch.column(1)):
+                shingles, bounds = shingle_sets(texts, width)
+                rows = [shingles[x:y].tobytes() for x, y in zip(bounds[:-1], bounds[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, len(texts)), pa.array(rows, pa.binary())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", F.arrow_udf(sets, "binary")("text").alias("shingles"))
+    return docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(sets, "doc_id long, shingles binary")
 
 
 def _estimate(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Array:
@@ -139,8 +140,8 @@ def _estimate(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> pa.Arra
 
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     """How many shingles two full sets share."""
-    pairs = zip(a.to_pylist(), b.to_pylist())
-    return pa.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)) for x, y in pairs], pa.int64())
+    read = lambda value: np.frombuffer(value.as_buffer(), np.uint64)
+    return pa.array([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b)], pa.int64())
 
 
 def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -149,8 +150,7 @@ def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int,
     estimate = F.arrow_udf(_estimate, "double")("bands_a", "bands_b", "n_a", "n_b")
     # 128 registers put the estimate of a linked pair within 0.25 of its overlap, by seven standard deviations
     likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(estimate >= percent / 100 - 0.25).select("a", "b", "n_a", "n_b"), "likely-pairs")
-    ids = likely.select(F.explode(F.array("a", "b")).alias("id")).select(F.xxhash64("id"))
-    sets = materialize(full_sets(docs.select("doc_id", "text").where(maybe_member(ids, F.xxhash64("doc_id"))).dropDuplicates(["doc_id"]), width), "shingle-sets")
+    sets = materialize(full_sets(docs, likely.select(F.explode(F.array("a", "b"))), width).dropDuplicates(["doc_id"]), "shingle-sets")
     side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}"))
     shared = F.arrow_udf(_shared, "long")("shingles_a", "shingles_b")
     return (likely.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", shared.alias("shared"))

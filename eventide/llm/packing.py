@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import as_bytes, chunks
+from eventide.llm.words import text_parts
 from eventide.session import read_table
 
 END_ID = 0
@@ -72,10 +72,10 @@ def document_vectors(texts: list[bytes]) -> np.ndarray:
 def curve_key(texts: pa.Array) -> pa.Array:
     """Each text's place on the curve."""
     projection = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
-    texts, out = as_bytes(texts), [np.zeros(0, np.int64)]
-    for a, b in chunks(texts):
-        for i in range(a, b, 1024):
-            near = document_vectors(texts[i : min(b, i + 1024)]) @ projection
+    out = [np.zeros(0, np.int64)]
+    for _, part in text_parts(texts):
+        for i in range(0, len(part), 256):
+            near = document_vectors(part[i : i + 256]) @ projection
             out.append(hilbert_keys(((np.clip(near, -3.99, 3.99) + 4) * (1 << BITS) / 8).astype(np.int64), BITS))
     return pa.array(np.concatenate(out))
 

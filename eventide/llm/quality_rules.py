@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.words import SPACES, as_bytes, chunks, window_hashes, word_hashes
+from eventide.llm.words import SPACES, text_parts, window_hashes, word_hashes
 from eventide.session import read_table
 
 TEXT_STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_stops", "n_lines", "n_same_words")
@@ -55,9 +55,7 @@ def _repeated_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def text_stats(texts: pa.Array) -> pa.Array:
     """The counts of ``TEXT_STATS`` for each text, over its whole length."""
     out = []
-    texts = as_bytes(texts)
-    for a, b in chunks(texts):
-        part = texts[a:b]
+    for _, part in text_parts(texts):
         n_words, n_repeat, n_same = _repeated_words(part)
         rows = []
         for t in part:

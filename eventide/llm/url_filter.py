@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import as_bytes, chunks, mix
+from eventide.llm.words import mix, text_parts
 from eventide.session import read_table
 
 ORDERS, SLOT_BITS = 5, 17
@@ -92,10 +92,10 @@ def train(known: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            urls, kinds = as_bytes(batch.column(0)), batch.column(1).to_pylist()
-            for a, b in chunks(urls):
+            kinds = batch.column(1).to_pylist()
+            for a, urls in text_parts(batch.column(0)):
                 for kind in (False, True):
-                    part = [u for u, k in zip(urls[a:b], kinds[a:b]) if k is kind]
+                    part = [u for u, k in zip(urls, kinds[a:]) if k is kind]
                     if not part:
                         continue
                     whole, before, bounds = _runs(part)
@@ -127,9 +127,9 @@ def preference_of(model: np.ndarray, spark: SparkSession) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def prefer(urls: pa.Array) -> pa.Array:
-        urls, out = as_bytes(urls), [np.zeros(0)]
-        for a, b in chunks(urls):
-            whole, before, bounds = _runs(urls[a:b])
+        out = [np.zeros(0)]
+        for _, part in text_parts(urls):
+            whole, before, bounds = _runs(part)
             logs = []
             for seen, context, different in shared.value:
                 p = np.full(len(whole[0]), 1 / 256, np.float64)

@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b" \t\n\v\f\r"
-CHUNK_BYTES = 512 << 10
+PART_BYTES = 256 << 10
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -39,16 +40,18 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
 
 
-def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about CHUNK_BYTES together, or one longer text alone."""
-    first, size = 0, 0
-    for i, t in enumerate(texts):
-        if size and size + len(t) > CHUNK_BYTES:
-            yield first, i
-            first, size = i, 0
-        size += len(t)
-    if first < len(texts):
-        yield first, len(texts)
+def text_parts(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts as lists of bytes, of about PART_BYTES together or one longer text alone, each with its first text's place.
+
+    Only one list is held at a time, so a task's memory does not follow the size of its batches.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        end = max(first + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield first, as_bytes(texts.slice(first, end - first))
+        first = end
 
 
 def word_hashes(texts: list[bytes], lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
