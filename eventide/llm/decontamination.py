@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.bloom import bit_table, maybe_in
-from eventide.llm.words import as_bytes, text_parts, window_hashes, word_hashes
+from eventide.llm.words import as_bytes, small_batches, text_parts, window_hashes, word_hashes
 from eventide.session import materialize, read_table
 
 
@@ -107,7 +107,7 @@ def align(items: pa.Array, parts: pa.Array) -> pa.Array:
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_score: float = 0.6, shared_by: int = 4) -> DataFrame:
     """Documents with benchmark passages: doc_id, item_id, score, first_word and end_word of the best copy."""
-    items = materialize(item_words(benchmark, width), "benchmark-items")
+    items = materialize(item_words(small_batches(benchmark), width), "benchmark-items")
     margin = items.agg(F.max("n_words")).first()[0] or 0
     seeds = materialize(rare_seeds(items, shared_by), "benchmark-seeds")
     found = passages(docs, seeds.select("seed"), width, margin)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.words import as_bytes, text_parts
+from eventide.llm.words import as_bytes, small_batches, text_parts
 from eventide.session import read_table
 
 FEATURES, LONGEST = 8192, 4
@@ -87,7 +87,7 @@ def learn(labelled: DataFrame, per_language: int = 800, max_rows: int = 6_400) -
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(presence([t])[0] > 0).tobytes() for t in as_bytes(texts)], pa.binary())
 
-    rows = (labelled.join(F.broadcast(ids), (labelled["doc_id"] == ids["doc_id"]) & (labelled["lang"] == ids["label"]))
+    rows = (small_batches(labelled).join(F.broadcast(ids), (labelled["doc_id"] == ids["doc_id"]) & (labelled["lang"] == ids["label"]))
             .select("label", F.arrow_udf(pack, "binary")("text").alias("seen")).orderBy("label", "seen").toArrow())
     if not len(rows):
         return None

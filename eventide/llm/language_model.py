@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bloom import maybe_member
-from eventide.llm.words import text_parts
+from eventide.llm.words import small_batches, text_parts
 from eventide.session import read_table
 
 ORDER, SYMBOL_BITS = 3, 6
@@ -160,7 +160,7 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 10.0, r
     ``spread`` sets how far above the upper quartile a language's limit lies; ``room`` is
     the surprise, in nats over the whole text, that no text is rejected for.
     """
-    surprise = surprise_of(train(trusted), docs.sparkSession)
+    surprise = surprise_of(train(small_batches(trusted)), docs.sparkSession)
     bounds = limits(docs.select("lang", surprise(F.col("text")).alias("surprise")), spread)
     bounds = bounds.select(F.col("lang").alias("limit_lang"), "limit").persist()
     if bounds.count() <= MANY_LANGUAGES:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.bloom import bit_table, maybe_in
 from eventide.llm.components import components
-from eventide.llm.words import mix, text_parts, window_hashes, word_hashes
+from eventide.llm.words import mix, small_batches, text_parts, window_hashes, word_hashes
 from eventide.session import materialize, read_table
 
 REGISTERS, BAND = 128, 4
@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     ``docs`` has doc_id and text; ``width`` is the words in a shingle and ``percent`` the least overlap.
     """
-    signed = materialize(signatures(docs, width), "signatures")
+    signed = materialize(signatures(small_batches(docs), width), "signatures")
     same = ["set_a", "set_b"]
     first = materialize(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("first_id")), "equal-sets")
     single = materialize(signed.join(first.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same], "left_semi").dropDuplicates(["doc_id"]), "distinct-sets")

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.words import text_parts
+from eventide.llm.words import small_batches, text_parts
 from eventide.session import read_table
 
 END_ID = 0
@@ -119,7 +119,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     key: Column = F.arrow_udf(curve_key, "long")("text")
-    ordered = docs.select("doc_id", "text", key.alias("key")).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
+    ordered = small_batches(docs).select("doc_id", "text", key.alias("key")).repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     return ordered.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

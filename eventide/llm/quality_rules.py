@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventide.llm.words import SPACES, text_parts, window_hashes, word_hashes
+from eventide.llm.words import SPACES, small_batches, text_parts, window_hashes, word_hashes
 from eventide.session import read_table
 
 TEXT_STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_stops", "n_lines", "n_same_words")
@@ -181,7 +181,7 @@ def base_failed(stats: Column) -> Column:
 def labelled_stats(docs: DataFrame, labels: DataFrame, max_rows: int) -> pd.DataFrame:
     """Counts and labels of at most ``max_rows`` labelled documents, chosen by the hash of their id."""
     chosen = (labels.select("doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_rows))
-    return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return (small_batches(docs).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "quality", stats_of(F.col("text")).alias("s")).select("doc_id", "quality", "s.*")
             .where("n_words > 0").toPandas().sort_values("doc_id", ignore_index=True))
 
@@ -197,7 +197,7 @@ def quality_rules(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000
 
 def judge_documents(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Per document: its row as ``doc``, its counts as ``stats``, ``base_failed`` and ``kept``."""
-    judged = docs.select(F.struct("*").alias("doc"), stats_of(F.col("text")).alias("stats"))
+    judged = small_batches(docs).select(F.struct("*").alias("doc"), stats_of(F.col("text")).alias("stats"))
     stats = F.col("stats")
     return judged.select("doc", "stats", base_failed(stats).alias("base_failed"),
                          (~base_failed(stats) & verdict(rules, stats)).alias("kept"))

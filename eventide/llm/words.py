@@ -12,9 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SPACES = b" \t\n\v\f\r"
 PART_BYTES = 256 << 10
+TEXTS_PER_BATCH = 500
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SPACES)] = True
@@ -35,6 +37,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def small_batches(docs: DataFrame) -> DataFrame:
+    """Hand texts to Python 500 rows at a time in this session, and return ``docs``.
+
+    Spark's default of 10,000 rows suits numbers; with texts, each task would hold tens of
+    megabytes several times over, in Python and outside the JVM's heap. A smaller setting stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, TEXTS_PER_BATCH)
+    return docs
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     """The texts as UTF-8 bytes; null gives empty bytes."""
     return [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
