@@ -13,17 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z$"
+ISO_UTC_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 
 def _part(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).cast("int")
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def event_time(c: Column) -> Column:
     """The instant written in ``c``, or null when the text is not ISO-8601 UTC."""
     shaped = c.rlike(ISO_UTC_PATTERN)
-    seconds = F.substring(c, F.lit(18), F.char_length(c) - F.lit(18)).cast("decimal(8,6)")
+    seconds = F.substring(c, F.lit(18), F.char_length(c) - F.lit(18)).try_cast("decimal(8,6)")
     made = F.try_make_timestamp(_part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2),
                                 _part(c, 12, 2), _part(c, 15, 2), seconds, F.lit("UTC"))
     return F.when(shaped & (_part(c, 18, 2) < F.lit(60)), made)
@@ -50,7 +50,7 @@ def timestamp_form(c: Column) -> Column:
     return (F.when(c.isNull(), F.lit("null"))
             .when(c == F.lit(""), F.lit("empty"))
             .when(is_event_time(c), F.lit("iso"))
-            .when(c.rlike(r"^[0-9]+$"), F.lit("digits"))
+            .when(c.rlike(r"^[0-9]+\z"), F.lit("digits"))
             .otherwise(F.lit("other")))
 
 

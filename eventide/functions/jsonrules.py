@@ -7,9 +7,8 @@ A JSON message maps onto a record kind with these rules:
 * a null value, empty or unparsable text, anything but an object, or an object
   with a key the kind does not have is ``bad``;
 * otherwise the message is ``ok``: missing or null text fields are null, escapes
-  are resolved; ``price`` and ``quantity`` accept a JSON integer, an integer
-  written as a string, or a number cut toward zero, and default to 0 when missing
-  or null. Any other value, or one outside the 32-bit range, makes the message bad.
+  are resolved; ``price`` and ``quantity`` accept a JSON number, cut toward zero, or
+  an integer written as a string, and default to 0 when missing, null or ``""``. Any other value, or one outside the 32-bit range, makes the message bad.
 
 Key order and white space do not matter. Parsing reads every field as text
 (``from_json`` with string fields keeps the source text of numbers), so the rules
@@ -25,17 +24,17 @@ from ..schemas import BY_NAME, EVENT_FIELDS
 
 OK, BAD, NULL_LITERAL = "ok", "bad", "null_literal"
 
-_INT_TEXT = r"^-?[0-9]+$"
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*$"
+_INT_TEXT = r"^-?[0-9]+\z"
+_JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*\z"
 
 _ALL_STRINGS = ", ".join(f"`{f}` STRING" for f in EVENT_FIELDS)
 
 
-def json_int(raw: Column) -> tuple[Column, Column]:
-    """(value, valid) for a price or quantity given as its JSON source text."""
-    as_int = F.when(raw.rlike(_INT_TEXT), raw.try_cast("int"))
-    as_num = F.when(~raw.rlike(_INT_TEXT) & raw.rlike(_NUMBER_TEXT), raw.try_cast("double"))
+def json_int(raw: Column, kind: Column) -> tuple[Column, Column]:
+    """(value, valid) for a price or quantity given as its text and its JSON type."""
+    is_text = kind == F.lit("STRING")
+    as_int = F.when(is_text & (raw == F.lit("")), F.lit(0)).when(raw.rlike(_INT_TEXT), raw.try_cast("int"))
+    as_num = F.when(~is_text & ~raw.rlike(_INT_TEXT), raw.try_cast("double"))
     in_range = as_num.between(-2147483648.0, 2147483647.999999)
     cut = F.when(in_range, F.when(as_num >= 0, F.floor(as_num)).otherwise(F.ceil(as_num)).cast("int"))
     value = F.when(raw.isNull(), F.lit(0)).otherwise(F.coalesce(as_int, cut))
@@ -51,13 +50,15 @@ def parse_frame(df: DataFrame, text: str, kind: str, keep: list[str]) -> DataFra
     """
     parsed = df.select(*keep, F.col(kind).alias("__kind"), F.col(text).alias("__text"),
                        F.json_object_keys(F.col(text)).alias("__keys"),
-                       F.from_json(F.col(text), _ALL_STRINGS).alias("__j"))
+                       F.from_json(F.col(text), _ALL_STRINGS, {"allowSingleQuotes": "false"}).alias("__j"),
+                       F.try_parse_json(F.col(text)).alias("__v"))
     is_buy = F.col("__kind") == F.lit("buy")
     allowed = F.when(is_buy, F.array(*[F.lit(f) for f in BY_NAME["buy"].wire_names])) \
         .otherwise(F.array(*[F.lit(f) for f in BY_NAME["click"].wire_names]))
-    price, price_ok = json_int(F.col("__j.price"))
-    qty, qty_ok = json_int(F.col("__j.quantity"))
-    shape_ok = F.col("__keys").isNotNull() & (F.size(F.array_except(F.col("__keys"), allowed)) == 0)
+    json_type = lambda key: F.schema_of_variant(F.try_variant_get(F.col("__v"), f"$.{key}", "variant"))
+    price, price_ok = json_int(F.col("__j.price"), json_type("price"))
+    qty, qty_ok = json_int(F.col("__j.quantity"), json_type("quantity"))
+    shape_ok = F.col("__v").isNotNull() & F.col("__keys").isNotNull() & (F.size(F.array_except(F.col("__keys"), allowed)) == 0)
     status = (F.when(F.col("__text").isNull(), F.lit(BAD))
               .when(F.col("__text").rlike(_JSON_NULL), F.lit(NULL_LITERAL))
               .when(~shape_ok, F.lit(BAD))

@@ -65,9 +65,9 @@ def json_outcome_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _int_sql(f: str) -> str:
     raw = f"json_extract_string(j, '$.{f}')"
-    return (f"CASE WHEN {raw} IS NULL THEN 0 "
+    return (f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN 0 "
             f"WHEN regexp_full_match({raw}, '-?[0-9]+') THEN TRY_CAST({raw} AS INTEGER) "
-            f"WHEN regexp_full_match({raw}, '-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
+            f"WHEN json_type(j, '$.{f}') <> 'VARCHAR' AND regexp_full_match({raw}, '-?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') "
             f"THEN TRY_CAST(trunc(TRY_CAST({raw} AS DOUBLE)) AS INTEGER) END")
 
 

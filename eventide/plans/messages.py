@@ -172,11 +172,10 @@ def misrouted_message_report_job(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------ kept events
 
 def console_lines(events: DataFrame) -> DataFrame:
-    """The console line of each kept event (session id present, text fits the
-    tables): compact JSON of the wire fields in wire order, nulls written, ``''``
+    """The console line of each event with a session id, also of those too long for the tables: compact JSON of the wire fields in wire order, nulls written, ``''``
     kept, as decoded."""
     opts = {"ignoreNullFields": "false"}
-    kept = events.where(decoding.is_kept(events))
+    kept = events.where(F.col("sessionId") != "")
     line = F.when(F.col("kind") == "buy", F.to_json(F.struct(*BUY.wire_names), opts)) \
         .otherwise(F.to_json(F.struct(*CLICK.wire_names), opts))
     return kept.select("topic", "partition", "offset", line.alias("line"))

@@ -140,8 +140,8 @@ def category_form(c: F.Column) -> F.Column:
     return (F.when(c.isNull(), F.lit("null"))
             .when(c == F.lit("S"), F.lit("S"))
             .when(c == F.lit("0"), F.lit("zero"))
-            .when(c.rlike("^[1-9][0-9]?$") & (c.cast("int") <= 50), F.lit("category"))
-            .when(c.rlike("^[1-9][0-9]{8}$"), F.lit("brand"))
+            .when(c.rlike(r"^[1-9][0-9]?\z") & (c.try_cast("int") <= 50), F.lit("category"))
+            .when(c.rlike(r"^[1-9][0-9]{8}\z"), F.lit("brand"))
             .otherwise(F.lit("other")))
 
 

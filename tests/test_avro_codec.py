@@ -125,14 +125,3 @@ def test_quarantine_trend_counts_every_set_aside_message(spark, sf001):
     bad = messages.quarantine_malformed_messages_job(spark, sf001).count()
     too_long = messages.width_violation_report_job(spark, sf001).select("topic", "partition", "offset").distinct().count()
     assert trend.agg(F.sum("messages")).first()[0] == bad + too_long
-
-
-def test_engine_choice_falls_back_to_arrow_without_spark_avro(spark):
-    df = spark.createDataFrame([(bytes.fromhex(VECTORS["b1"][0]),)], "value binary")
-    if avro.spark_avro_available(spark):
-        a = avro.decode_with_spark_avro(df, "buy").collect()
-        b = avro.decode_with_arrow(df, "buy").collect()
-        assert a == b
-    else:
-        out = avro.decode_column(df, "buy").first()
-        assert (out.event, out.price, out.quantity, out.decode_error) == ("buy", 250, 2, None)

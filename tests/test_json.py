@@ -25,6 +25,10 @@ def test_edge_cases(spark):
         ("click_events_json", 10, b'{\n  "itemId": "5",\n  "category": "S"\n}'),
         ("click_events_json", 11, b'{"itemId": "5", "price": 3}'),
         ("buy_events_json", 12, b'{"sessionId": "1", "price'),
+        ("buy_events_json", 13, b"{'sessionId': '1'}"),
+        ("buy_events_json", 14, b'{"sessionId": "1\n2"}'),
+        ("buy_events_json", 15, b'{"sessionId": "1", "price": "3.7"}'),
+        ("buy_events_json", 16, b'{"sessionId": "1", "price": ""}'),
     ]
     df = spark.createDataFrame(msgs, "topic string, offset long, value binary") \
         .selectExpr("topic", "0 AS partition", "offset", "value")
@@ -38,4 +42,5 @@ def test_edge_cases(spark):
     assert got[9].status == "bad"
     assert (got[10].status, got[10].itemId, got[10].category, got[10].price) == ("ok", "5", "S", None)
     assert got[11].status == "bad"
-    assert got[12].status == "bad"
+    assert [got[i].status for i in (12, 13, 14, 15)] == ["bad"] * 4
+    assert (got[16].status, got[16].price) == ("ok", 0)

@@ -106,7 +106,7 @@ def test_width_violations_and_console_lines(spark, base, decoded_log):
             v = fields.get(f)
             if f in kind.text_fields and v is not None and len(v.rstrip(" ")) > 255:
                 want_width.add((*key, f, len(v)))
-        if _kept(fields):
+        if fields.get("sessionId"):
             want_lines[key] = json.dumps({f: fields[f] for f in kind.wire_names}, ensure_ascii=False,
                                          separators=(",", ":"))
     got = {(r.topic, r.partition, r.offset, r.field, r.length)
