@@ -153,8 +153,9 @@ def calibrate(scored: DataFrame, step: float = 0.01) -> float:
     if not len(rows) or not rows["good"].sum() or not rows["bad"].sum():
         return 0.0
     right = (rows["bad"].cumsum().shift(fill_value=0) / rows["bad"].sum() + 1 - rows["good"].cumsum().shift(fill_value=0) / rows["good"].sum())
-    best = rows["bin"][right >= right.max() - 1e-12]
-    return float((best.iloc[0] + best.iloc[-1]) / 2 * step)
+    best = int(right.argmax())
+    # halfway to the nearest known address below
+    return float((rows["bin"][best] + (rows["bin"][best - 1] + 1 if best else rows["bin"][best])) / 2 * step)
 
 
 def judge_urls(pages: DataFrame, known: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
