@@ -9,7 +9,8 @@ Two documents are linked if their sets of word shingles overlap by ``similarity`
 2. Documents with equal shingle sets are merged first: one of them stands for all.
 3. Registers are banded by fours; documents that agree in a band are candidates. In each
    band group all members are first compared with one of them. Only members that are
-   still in different groups after that are compared with each other.
+   still in different groups after that are compared with each other, in large band
+   groups block by block, so that no task gets a whole group and only links leave it.
 4. The registers give a first estimate of the overlap, corrected for chance matches of
    compressed values. Pairs that pass are confirmed on their full shingle sets.
 
@@ -36,6 +37,8 @@ from eventide.session import materialize, read_table
 
 REGISTERS, BAND = 128, 4
 BANDS = REGISTERS // BAND
+#: Band groups with more members than this are compared in blocks of about BLOCK members each.
+SMALL_GROUP, BLOCK = 32, 512
 _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -144,19 +147,57 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(read(x), read(y), assume_unique=True)) for x, y in zip(a, b)], pa.int64())
 
 
-def confirmed(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets overlap by ``percent`` or more."""
+def confirmed(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full ``sets`` overlap by ``percent`` or more."""
     side = lambda s: signed.select(F.col("doc_id").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("bands").alias(f"bands_{s}"))
     estimate = F.arrow_udf(_estimate, "double")("bands_a", "bands_b", "n_a", "n_b")
     # 128 registers put the estimate of a linked pair within 0.25 of its overlap, by seven standard deviations
     likely = materialize(pairs.join(side("a"), "a").join(side("b"), "b").where(estimate >= percent / 100 - 0.25).select("a", "b", "n_a", "n_b"), "likely-pairs")
-    sets = materialize(full_sets(docs, likely.select(F.explode(F.array("a", "b"))), width).dropDuplicates(["doc_id"]), "shingle-sets")
     side = lambda s: sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"shingles_{s}"))
     shared = F.arrow_udf(_shared, "long")("shingles_a", "shingles_b")
     return (likely.join(side("b"), "b").join(side("a"), "a").select("a", "b", "n_a", "n_b", shared.alias("shared"))
             .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
 
 
+def still_apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of band groups that hold several groups of copies, with their ``root`` and the band group's ``size``."""
+    rooted = materialize(members.join(roots.withColumnRenamed("id", "b"), "b", "left").withColumn("root", F.coalesce("root", "b")), "members")
+    mixed = rooted.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low < high")
+    return materialize(rooted.join(materialize(mixed.select("band", "value", "size"), "mixed-bands"), ["band", "value"]), "members-apart")
+
+
+def _links_in_blocks(table: pa.Table, percent: int) -> pa.Table:
+    """Links between two blocks of a band group, or within one: a link for each two groups of copies that have any."""
+    ids, roots, blocks = (table[c].to_numpy() for c in ("b", "root", "block"))
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), times > 1
+    column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
+    first, second = np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks == blocks.max())
+    common = np.zeros((len(first), len(second)), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        part = (column >= start) & (column < start + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds[first] @ holds[second].T
+    union = sizes[first][:, None] + sizes[second][None, :] - common
+    x, y = np.nonzero((100 * common >= percent * union) & (roots[first][:, None] != roots[second][None, :]))
+    x, y = first[x], second[y]
+    _, one = np.unique(np.column_stack([roots[x], roots[y]]), axis=0, return_index=True)
+    return pa.table({"a": ids[x[one]], "b": ids[y[one]]})
+
+
+def links_in_large_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All links still missing between members of large band groups, up to more links between the same groups of copies: a, b."""
+    count = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = apart.select("band", "value", "b", "root", count.alias("blocks"), F.pmod(F.xxhash64("b"), count).cast("int").alias("block"))
+    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.select("band", "value", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "b", "root", "block")
+    with_sets = met.join(sets.withColumnRenamed("doc_id", "b"), "b")
+    return with_sets.groupBy("band", "value", "low", "high").applyInArrow(lambda table: _links_in_blocks(table, percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (the smallest id of its group) and kept (it has that id).
 
@@ -169,17 +210,16 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     banded = single.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "value"))
     groups = materialize(banded.groupBy("band", "value").agg(F.min("doc_id").alias("a"), F.count("*").alias("size")).where("size > 1"), "bands")
     members = materialize(banded.join(groups, ["band", "value"]).select("band", "value", "a", F.col("doc_id").alias("b"), "n_shingles"), "band-members")
-    links = materialize(confirmed(members.where("a < b").select("a", "b").distinct(), single, docs, width, percent), "links")
-    roots = components(links)
-    # members of one band group that are still apart: each pair of them is compared once
-    apart = materialize(members.join(roots.withColumnRenamed("id", "b"), "b", "left").withColumn("root", F.coalesce("root", "b")), "members")
-    mixed = apart.groupBy("band", "value").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band", "value")
-    apart = materialize(apart.join(mixed, ["band", "value"], "left_semi"), "members-apart")
-    left = apart.where("b != a").select("band", "value", F.col("b").alias("x"), F.col("root").alias("root_x"), F.col("n_shingles").alias("n_x"))
-    right = apart.where("b != a").select("band", "value", F.col("b").alias("y"), F.col("root").alias("root_y"), F.col("n_shingles").alias("n_y"))
+    sets = materialize(full_sets(docs, members.select("b"), width).dropDuplicates(["doc_id"]), "shingle-sets")
+    links = materialize(confirmed(members.where("a < b").select("a", "b").distinct(), single, sets, percent), "links")
+    members, roots = members.select("band", "value", "b", "n_shingles"), components(links)
+    apart = still_apart(members, roots)
+    few = apart.where(F.col("size") <= SMALL_GROUP)
+    side = lambda x: few.select("band", "value", F.col("b").alias(x), F.col("root").alias(f"root_{x}"), F.col("n_shingles").alias(f"n_{x}"))
     near = (F.col("x") < F.col("y")) & (F.col("root_x") != F.col("root_y")) & (100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y"))
-    more = left.join(right, ["band", "value"]).where(near).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
-    roots = components(links.union(confirmed(more, single, docs, width, percent)))
+    more = side("x").join(side("y"), ["band", "value"]).where(near).select(F.col("x").alias("a"), F.col("y").alias("b")).distinct()
+    links = links.union(confirmed(more, single, sets, percent)).union(links_in_large_groups(apart.where(F.col("size") > SMALL_GROUP), sets, percent))
+    roots = components(links)
     found = (signed.select("doc_id", "n_shingles", *same).join(first, same, "left")
              .join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")
              .select("doc_id", "n_shingles", F.coalesce("root", "first_id", "doc_id").alias("component_id")))
