@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ordered
+from ..schemas import KINDS
 from ..session import read_table, table_path
 from ..sources import topics
 
@@ -232,3 +233,45 @@ def committed_positions(commits: DataFrame, group: str, topic: str) -> DataFrame
     """(partition, start): where ``group`` resumes reading ``topic``."""
     latest = latest_commits(commits.where((F.col("group_id") == group) & (F.col("topic") == topic)))
     return latest.select("partition", F.col("committed_offset").alias("start"))
+
+
+FROM_START = -2
+
+
+def restart_positions(commits: DataFrame, coords: DataFrame) -> DataFrame:
+    """Where each ingest group resumes every partition of its topic, and how many messages wait there.
+
+    ``coords`` has the (topic, partition, offset) of every message once. A partition that the
+    group never committed on starts at -2, which is Kafka's name for the first message.
+    """
+    groups = F.create_map(*[F.lit(x) for k in KINDS for x in (k.topic, k.group)])
+    own = commits.where(F.col("group_id") == groups[F.col("topic")])
+    start = latest_commits(own).select("topic", "partition", "committed_offset")
+    place = ["topic", "partition"]
+    # one row per topic partition
+    ahead = F.col("offset") >= F.coalesce("committed_offset", F.lit(FROM_START))
+    seen = (coords.where(F.col("topic").isin([k.topic for k in KINDS])).join(F.broadcast(start), place, "left")
+            .groupBy(*place).agg(F.count_if(ahead).alias("waiting")))
+    return (seen.join(start, place, "full")
+            .select(groups[F.col("topic")].alias("group_id"), *place,
+                    F.coalesce("committed_offset", F.lit(FROM_START)).cast("long").alias("start_offset"),
+                    F.coalesce("waiting", F.lit(0)).cast("long").alias("waiting")))
+
+
+def restart_positions_job(spark: SparkSession, base: str) -> DataFrame:
+    return restart_positions(read_table(spark, base, "consumer_offsets"),
+                             _coords(spark, base).select(*topics.MESSAGE_KEY).distinct())
+
+
+RESTART_POSITIONS_SQL = f"""
+WITH g(group_id, topic) AS (VALUES ('Buy-group', 'buy_events'), ('Click-group', 'click_events')),
+m AS (SELECT DISTINCT topic, "partition", "offset" FROM topic_messages),
+c AS ({LATEST_COMMITTED_OFFSETS_SQL.strip()}),
+p AS (SELECT group_id, topic, "partition" FROM m JOIN g USING (topic)
+      UNION SELECT group_id, topic, "partition" FROM c JOIN g USING (group_id, topic)),
+s AS (SELECT p.*, coalesce(c.committed_offset, -2) AS start_offset
+      FROM p LEFT JOIN c ON p.group_id = c.group_id AND p.topic = c.topic AND p."partition" = c."partition")
+SELECT s.group_id, s.topic, s."partition", s.start_offset, count(m."offset")::BIGINT AS waiting
+FROM s LEFT JOIN m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.start_offset
+GROUP BY ALL
+"""

@@ -1,13 +1,13 @@
 """Queries over the Avro topic log: decoding jobs, quarantine and message profiles.
 
-Every query here starts from the topic log with one row per message
-(topic, partition, offset): a replayed segment that lists messages twice does
-not count them twice.
+A message is one (topic, partition, offset): a replayed segment that lists messages
+twice does not count them twice. The profiles first reduce each message to the few
+values they count and remove the repeats then, so that message bytes are not shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import bytes as B
@@ -67,18 +67,28 @@ def quarantine_malformed_messages_job(spark: SparkSession, base: str) -> DataFra
 
 # ------------------------------------------------------------------ profiles
 
+def _listed(spark: SparkSession, base: str, topic_names=None, extra=()) -> DataFrame:
+    """The log as listed: messages of a replayed segment come twice."""
+    return topics.read_log(spark, table_path(base, LOG), topic_names, ("topic", "partition", "offset", "value", *extra))
+
+
 def _decoded_both(spark: SparkSession, base: str, extra=()) -> DataFrame:
-    msgs = _log(spark, base, AVRO_TOPICS, ("topic", "partition", "offset", "value", *extra))
-    return decoding.decoded_events(msgs)
+    return decoding.decoded_events(_listed(spark, base, AVRO_TOPICS, extra))
+
+
+def once_per_message(rows: DataFrame, *values: Column | str) -> DataFrame:
+    """``values`` of each message, once however often the log lists it."""
+    return rows.select(*topics.MESSAGE_KEY, *values).distinct()
 
 
 def text_field_quality(events: DataFrame) -> DataFrame:
     """Counts per (topic, field, form) of the decoded text fields."""
     fields = ["event", "sessionId", "timestamp", "itemId", "category"]
-    long = events.select("topic", "kind", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f).alias("v")) for f in fields])).alias("x"))
+    forms = once_per_message(events, "kind", *[text.text_form(F.col(f)).alias(f) for f in fields])
+    long = forms.select("topic", "kind", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("form")) for f in fields])).alias("x"))
     long = long.where((F.col("x.field") != "category") | (F.col("kind") == "click"))
-    return (long.groupBy("topic", F.col("x.field").alias("field"), text.text_form(F.col("x.v")).alias("form"))
+    return (long.groupBy("topic", "x.field", "x.form")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -88,7 +98,7 @@ def text_field_quality_profile_job(spark: SparkSession, base: str) -> DataFrame:
 
 def event_field_counts(events: DataFrame) -> DataFrame:
     """Decoded messages per topic and exact ``event`` value (null is its own group)."""
-    return events.groupBy("topic", "event").agg(F.count(F.lit(1)).alias("messages"))
+    return once_per_message(events, "event").groupBy("topic", "event").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def event_field_by_topic_job(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +107,7 @@ def event_field_by_topic_job(spark: SparkSession, base: str) -> DataFrame:
 
 def event_time_quality(events: DataFrame) -> DataFrame:
     """Decoded messages per topic and form of their timestamp text."""
-    return (events.groupBy("topic", eventtime.timestamp_form(F.col("timestamp")).alias("form"))
+    return (once_per_message(events, eventtime.timestamp_form(F.col("timestamp")).alias("form")).groupBy("topic", "form")
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -115,8 +125,9 @@ def registered_ids(subjects: DataFrame) -> DataFrame:
 def header_profile(messages: DataFrame, subjects: DataFrame) -> DataFrame:
     """Message counts per (topic, magic byte, header schema id), flagging unknown ids."""
     framed = messages.where(F.octet_length("value") >= 5)
-    counts = (framed.groupBy("topic", B.magic_byte(F.col("value")).alias("magic"),
-                             B.header_schema_id(F.col("value")).alias("schema_id"))
+    headers = once_per_message(framed, B.magic_byte(F.col("value")).alias("magic"),
+                               B.header_schema_id(F.col("value")).alias("schema_id"))
+    counts = (headers.groupBy("topic", "magic", "schema_id")
               .agg(F.count(F.lit(1)).alias("messages")))
     known = registered_ids(subjects).withColumn("registered", F.lit(True))
     return (counts.join(known, "schema_id", "left")
@@ -125,7 +136,7 @@ def header_profile(messages: DataFrame, subjects: DataFrame) -> DataFrame:
 
 
 def header_schema_id_profile_job(spark: SparkSession, base: str) -> DataFrame:
-    return header_profile(_log(spark, base), read_table(spark, base, "schema_subjects"))
+    return header_profile(_listed(spark, base), read_table(spark, base, "schema_subjects"))
 
 
 HEADER_SCHEMA_ID_PROFILE_SQL = """
@@ -182,7 +193,7 @@ def console_lines(events: DataFrame) -> DataFrame:
 
 
 def console_event_lines_job(spark: SparkSession, base: str) -> DataFrame:
-    return console_lines(_decoded_both(spark, base))
+    return console_lines(decoding.decoded_events(_log(spark, base, AVRO_TOPICS)))
 
 
 def width_violations(events: DataFrame) -> DataFrame:
@@ -194,7 +205,7 @@ def width_violations(events: DataFrame) -> DataFrame:
     long = long.where((F.col("x.field") != "category") | (F.col("kind") == "click"))
     return (long.where(text.overflows(F.col("x.v")))
             .select("topic", "partition", "offset", F.col("x.field").alias("field"),
-                    F.char_length("x.v").cast("int").alias("length")))
+                    F.char_length("x.v").cast("int").alias("length")).distinct())
 
 
 def width_violation_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -205,7 +216,7 @@ def late_arrivals(rows: DataFrame) -> DataFrame:
     """Counts of kept events per (topic, delay bucket) with the largest delay."""
     t = eventtime.event_time(F.col("timestamp"))
     micros = F.unix_micros(F.col("broker_time")) - F.unix_micros(t)
-    timed = rows.where(t.isNotNull()).withColumn("delay", micros)
+    timed = once_per_message(rows.where(t.isNotNull()), micros.alias("delay"))
     bucket = (F.when(F.col("delay") < 0, "early")
               .when(F.col("delay") < 60 * 1_000_000, "under_1m")
               .when(F.col("delay") < 3600 * 1_000_000, "under_1h")
@@ -226,14 +237,14 @@ def quarantine_trend(messages: DataFrame) -> DataFrame:
     undecodable ones and those whose text does not fit the tables."""
     decoded = decoding.decode_messages(messages)
     failed = decoded.where(F.col("decode_error").isNotNull()).select(
-        "topic", "broker_time", F.col("decode_error").alias("reason"))
+        *topics.MESSAGE_KEY, "broker_time", F.col("decode_error").alias("reason"))
     ok = decoded.where(F.col("decode_error").isNull())
-    rows = decoding.stored_rows(ok, keep=("topic", "broker_time"))
-    too_long = rows.where(F.col("too_long")).select("topic", "broker_time", F.lit("too_long").alias("reason"))
+    rows = decoding.stored_rows(ok, keep=(*topics.MESSAGE_KEY, "broker_time"))
+    too_long = rows.where(F.col("too_long")).select(*topics.MESSAGE_KEY, "broker_time", F.lit("too_long").alias("reason"))
     day = F.date_from_unix_date(F.floor(F.unix_seconds(F.col("broker_time")) / F.lit(86400)).cast("int"))
-    return (failed.unionByName(too_long)
+    return (once_per_message(failed.unionByName(too_long), "broker_time", "reason")
             .groupBy("topic", day.alias("broker_day"), "reason").agg(F.count(F.lit(1)).alias("messages")))
 
 
 def quarantine_reason_trend_job(spark: SparkSession, base: str) -> DataFrame:
-    return quarantine_trend(_log(spark, base, AVRO_TOPICS, ("topic", "partition", "offset", "value", "broker_time")))
+    return quarantine_trend(_listed(spark, base, AVRO_TOPICS, ("broker_time",)))

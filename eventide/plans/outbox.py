@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import avro
 from ..operators import cleaning, rowid
 from ..schemas import BUY, CLICK, KINDS
-from ..session import new_run_dir, read_table
+from ..session import materialize, new_run_dir, read_table
 from . import messages as M
 
 OUTBOX = "outbox_events"
@@ -186,7 +186,8 @@ def assign_log_positions(encoded: DataFrame, partitions: int = 6) -> DataFrame:
     staged = encoded.withColumn("partition", F.pmod(F.xxhash64("event_id"), F.lit(partitions)).cast("int"))
     numbered = rowid.with_dense_index(staged, ["topic", "partition", "event_id"], "__n", 0)
     first = numbered.groupBy("topic", "partition").agg(F.min("__n").alias("__first"))
-    return (numbered.join(first, ["topic", "partition"])
+    # one row per topic partition
+    return (numbered.join(F.broadcast(first), ["topic", "partition"])
             .withColumn("offset", F.col("__n") - F.col("__first")).drop("__n", "__first"))
 
 
@@ -203,6 +204,25 @@ def publish_to_folder(encoded: DataFrame, path: str, partitions: int = 6) -> Dat
     return placed.select("event_id", "topic", "partition", "offset")
 
 
+def publish_with_reports(encoded: DataFrame, log_path: str, report_path: str) -> DataFrame:
+    """Publish encoded messages to the log at ``log_path`` and store the delivery reports.
+
+    The reports (event_id, topic, partition, offset, error) are a Parquet table at
+    ``report_path``. An event whose topic has no registered schema cannot be sent: its
+    report holds the error, nothing is published, and the job fails.
+    """
+    encoded = materialize(encoded.select("event_id", "topic", "value"), "encoded")
+    refused = encoded.where(F.col("value").isNull()).select(
+        "event_id", "topic", F.lit(None).cast("int").alias("partition"), F.lit(None).cast("long").alias("offset"),
+        F.lit("no schema is registered for the topic").alias("error"))
+    if not refused.isEmpty():
+        refused.write.mode("append").parquet(report_path)
+        raise ValueError(f"events were refused; their reports are in {report_path}")
+    sent = publish_to_folder(encoded, log_path)
+    sent.withColumn("error", F.lit(None).cast("string")).write.mode("append").parquet(report_path)
+    return encoded.sparkSession.read.parquet(report_path)
+
+
 def publish_to_kafka(encoded: DataFrame, servers: str, linger_ms: int = 100, batch_size: int = 16384,
                      **options: str) -> None:
     """Publish each message to its topic on Kafka, without a key.
@@ -222,11 +242,24 @@ def publish_to_kafka(encoded: DataFrame, servers: str, linger_ms: int = 100, bat
 
 
 def publish_outbox_events_job(spark: SparkSession, base: str) -> DataFrame:
-    encoded = encode_events(_outbox(spark, base), read_table(spark, base, "schema_subjects"))
-    path = new_run_dir(spark, "publish") + "/topics"
-    publish_to_folder(encoded, path)
+    path, _ = _publish_outbox(spark, base)
     return spark.read.parquet(path).select("topic", "key", "value")
 
 
+def _publish_outbox(spark: SparkSession, base: str) -> tuple[str, DataFrame]:
+    """Publish the outbox into a new log; its path and the delivery reports."""
+    encoded = encode_events(_outbox(spark, base), read_table(spark, base, "schema_subjects"))
+    run_dir = new_run_dir(spark, "publish")
+    return f"{run_dir}/topics", publish_with_reports(encoded, f"{run_dir}/topics", f"{run_dir}/reports")
+
+
+def publish_with_delivery_reports_job(spark: SparkSession, base: str) -> DataFrame:
+    """Where each outbox event arrived, with the message found there."""
+    path, reports = _publish_outbox(spark, base)
+    log = spark.read.parquet(path).select("topic", "partition", "offset", "value")
+    return (reports.where("error is null").join(log, ["topic", "partition", "offset"], "left")
+            .select("event_id", "topic", "partition", "offset", "value"))
+
+
 PUBLISH_OUTBOX_EVENTS_SQL = ("SELECT topic, NULL::BLOB AS key, value FROM ("
                              + ENCODE_EVENT_MESSAGES_SQL.strip() + ")")

@@ -93,7 +93,6 @@ CLICK = EventKind(
 )
 
 KINDS = (BUY, CLICK)
-BY_TOPIC = {k.topic: k for k in KINDS}
 BY_NAME = {k.name: k for k in KINDS}
 
 # Union of all wire fields, in one fixed order, used for decoded frames of mixed kinds.
@@ -111,17 +110,6 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("timestampType", T.IntegerType(), True),
 ])
 
-# Columns of the combined stored-events view (both kinds in one frame).
-STORED_UNION_COLUMNS = ("session_id", "timestamp", "item_id", "category", "price", "quantity")
-
-
-def decoded_schema_fields() -> list[T.StructField]:
-    out = []
-    for f in EVENT_FIELDS:
-        typ = T.IntegerType() if f in INT_FIELDS else T.StringType()
-        out.append(T.StructField(f, typ, True))
-    return out
-
 
 def fields_from_registry_schema(schema_json: str) -> list[tuple[str, str]]:
     """(name, "string"|"int") pairs of a registered Avro record schema, in order."""

@@ -8,6 +8,8 @@ at most once.
 
 from __future__ import annotations
 
+import functools
+import operator
 import time
 import uuid
 
@@ -117,12 +119,7 @@ class EventStore:
         if self.table.committed(key):
             return
         incoming = rows.select(*[f.name for f in STORE_SCHEMA.fields]).dropDuplicates(STORE_KEY)
-        ranges = incoming.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        stored = self.read()
-        # one row per (topic, partition) of the batch: bounded by the partition count
-        near = stored.join(F.broadcast(ranges), ["topic", "partition"]) \
-            .where(F.col("offset").between(F.col("lo"), F.col("hi"))).drop("lo", "hi") \
-            .withColumn("hit", F.lit(True))
+        near = self.stored_near(incoming).withColumn("hit", F.lit(True))
         same = F.lit(True)
         for c in _VALUES:
             same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
@@ -134,8 +131,21 @@ class EventStore:
             .withColumn("version", F.lit(version))
         self.table.commit(out, key)
 
+    def stored_near(self, incoming: DataFrame) -> DataFrame:
+        """The stored events within the offset range of each topic partition in ``incoming``.
+
+        The ranges, one per partition, are collected and written into the filter, so the
+        scan skips row groups outside them."""
+        ranges = incoming.groupBy("topic", "partition").agg(F.min("offset"), F.max("offset")).collect()
+        near = [(F.col("topic") == t) & (F.col("partition") == p) & F.col("offset").between(lo, hi)
+                for t, p, lo, hi in ranges]
+        return self._newest(self.table.read().where(functools.reduce(operator.or_, near, F.lit(False))))
+
     def read(self) -> DataFrame:
-        data = self.table.read()
+        return self._newest(self.table.read())
+
+    @staticmethod
+    def _newest(data: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*_VALUES), F.col("version"))
         return data.groupBy(*STORE_KEY).agg(latest.alias("v")).select(*STORE_KEY, "v.*")
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Sequence
 
@@ -48,7 +49,9 @@ class BatchTable:
         self.schema = schema
         self.name = name or self.path.rsplit("/", 1)[-1]
         self._meta: dict | None = None
-        self._names: list[str] | None = None   # folder listing, kept current by commit()
+        self._keys: set[str] | None = None   # committed batches, kept current by commit()
+        self._top, self._filled = 0, False   # largest id, and whether any batch has rows
+        self._lock = threading.RLock()   # flows that share a table commit one at a time
 
     # ---------------------------------------------------------------- lifecycle
     def ensure(self, base_paths: Sequence[str] = (), base_max_idx: int = 0) -> bool:
@@ -88,32 +91,36 @@ class BatchTable:
         return [(f.name, f.dataType.simpleString(), f.nullable) for f in st.fields]
 
     # ---------------------------------------------------------------- segments
-    def _segments(self) -> list[re.Match]:
-        """Committed segments. The folder is listed once per table object; commits
-        made through it are added as they happen, so a long-running flow does not
-        list a growing folder for every batch. Call :meth:`refresh` to see
-        segments written by others."""
-        if self._names is None:
-            self._names = fs.list_names(self.spark, self.path)
-        out = []
-        for name in self._names:
-            m = _SEG.match(name)
-            if m:
-                out.append(m)
-        return out
+    def _note(self, name: str) -> None:
+        """Add one segment name to what is known of the table."""
+        m = _SEG.match(name)
+        if m:
+            self._keys.add(m.group("key"))
+            self._filled |= m.group("range") != "empty"
+            self._top = max(self._top, int(m.group("last") or 0))
+
+    def _known(self) -> set[str]:
+        """Keys of the committed batches. The folder is listed once per table object;
+        commits made through it are added as they happen, so a commit costs the same
+        however many came before. Call :meth:`refresh` to see segments written by others."""
+        with self._lock:
+            if self._keys is None:
+                self._keys, self._top, self._filled = set(), 0, False
+                for name in fs.list_names(self.spark, self.path):
+                    self._note(name)
+            return self._keys
 
     def refresh(self) -> None:
-        self._names = None
+        with self._lock:
+            self._keys = None
 
     def committed(self, key: str) -> bool:
-        return any(m.group("key") == key for m in self._segments())
+        return key in self._known()
 
     def max_idx(self) -> int:
-        best = int(self.meta.get("base_max_idx", 0))
-        for m in self._segments():
-            if m.group("last"):
-                best = max(best, int(m.group("last")))
-        return best
+        with self._lock:
+            self._known()
+            return max(int(self.meta.get("base_max_idx", 0)), self._top)
 
     def commit(self, df: DataFrame, key: str, span: str = "rows") -> bool:
         """Write ``df`` as batch ``key`` unless that batch is already committed.
@@ -140,18 +147,27 @@ class BatchTable:
             fs.delete_own(self.spark, staging)
             self.refresh()
             return False
-        if self._names is not None:
-            self._names.append(name)
+        with self._lock:
+            if self._keys is not None:
+                self._note(name)
         return True
 
     # ---------------------------------------------------------------- reading
     def read(self) -> DataFrame:
-        self.refresh()
-        paths = list(self.meta.get("base_paths", []))
-        paths += [f"{self.path}/{m.group(0)}" for m in self._segments() if m.group("range") != "empty"]
-        if not paths:
+        """All committed rows. Spark lists the segments itself, in parallel when they are many."""
+        with self._lock:
+            self.refresh()
+            self._known()
+            filled = self._filled
+        parts = [self.spark.read.schema(self.schema).parquet(p) for p in self.meta.get("base_paths", [])]
+        if filled:
+            parts.append(self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
 
 
 class EventTable(BatchTable):
@@ -179,15 +195,16 @@ class EventTable(BatchTable):
         With ``order`` the ids follow it (a sort); without, they follow the rows'
         current partition order, which is cheaper and meant for persisted batches.
         """
-        if self.committed(key):
-            return False
-        start = self.max_idx() + 1
-        if order is None:
-            numbered, n = rowid.dense_index_in_place(rows, "idx", start)
-        else:
-            numbered, n = rowid.dense_index(rows, order, "idx", start)
-        span = f"{start}-{start + n - 1}" if n else "empty"
-        return self.commit(numbered, key, span)
+        with self._lock:
+            if self.committed(key):
+                return False
+            start = self.max_idx() + 1
+            if order is None:
+                numbered, n = rowid.dense_index_in_place(rows, "idx", start)
+            else:
+                numbered, n = rowid.dense_index(rows, order, "idx", start)
+            span = f"{start}-{start + n - 1}" if n else "empty"
+            return self.commit(numbered, key, span)
 
     def table_rows(self) -> DataFrame:
         """The rows as the table's columns (without lineage)."""

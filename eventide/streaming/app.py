@@ -17,12 +17,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from ..plans.delivery import committed_positions
 from ..schemas import BUY, CLICK
 from ..sinks.console import ConsoleSink
 from ..sinks.jdbc import JdbcEventSink
 from ..sinks.tables import EventTable, quarantine_table
 from ..sources import topics
-from .flows import SOURCE_COLUMNS
+from .flows import SOURCE_COLUMNS, kafka_starting_offsets, log_source
 from .ingest import Targets, run_flows, start_flow
 
 
@@ -36,6 +37,9 @@ class IngestConfig:
     buy_group: str = BUY.group
     click_group: str = CLICK.group
     starting_offsets: str = "latest"
+    commits: str | None = None          # Parquet table of the groups' commits, to start a new query from
+    partitions: int = 0                 # partitions of each topic, so that those without a commit are read too
+    encoding: str = "avro"              # avro or json
     tables: str | None = None           # Parquet tables root
     jdbc_url: str | None = None         # or database tables
     user: str | None = None
@@ -50,14 +54,15 @@ class IngestConfig:
 
 
 def _source(spark: SparkSession, cfg: IngestConfig, topic: str, group: str):
+    positions = committed_positions(spark.read.parquet(cfg.commits), group, topic) if cfg.commits else None
     if cfg.servers:
         extra = {}
         if cfg.max_offsets_per_trigger:
             extra["maxOffsetsPerTrigger"] = str(cfg.max_offsets_per_trigger)
-        return topics.kafka_stream(spark, cfg.servers, [topic], group, cfg.starting_offsets, SOURCE_COLUMNS,
-                                   **extra)
+        start = cfg.starting_offsets if positions is None else kafka_starting_offsets(positions, topic, cfg.partitions)
+        return topics.kafka_stream(spark, cfg.servers, [topic], group, start, SOURCE_COLUMNS, **extra)
     if cfg.log:
-        return topics.stream_log(spark, cfg.log, [topic], SOURCE_COLUMNS)
+        return log_source(spark, cfg.log, topic, positions)
     raise ValueError("give Kafka servers or a topic log folder")
 
 
@@ -84,7 +89,7 @@ def run(spark: SparkSession, cfg: IngestConfig) -> None:
     queries = []
     for kind, topic, group, _ in plans:
         queries.append(start_flow(_source(spark, cfg, topic, group), kind, targets[kind],
-                                  f"{cfg.checkpoints}/{group}", f"ingest-{kind}",
+                                  f"{cfg.checkpoints}/{group}", f"ingest-{kind}", cfg.encoding,
                                   available_now=cfg.available_now, dedupe=not cfg.servers))
     run_flows(spark, queries)
 
@@ -100,6 +105,10 @@ def parse_args(argv: list[str] | None = None) -> IngestConfig:
     p.add_argument("--buy-group", default=BUY.group)
     p.add_argument("--click-group", default=CLICK.group)
     p.add_argument("--starting-offsets", default="latest", help="for a new query only")
+    p.add_argument("--commits", help="Parquet table of consumer commits; a new query starts from them")
+    p.add_argument("--partitions", type=int, default=0,
+                   help="partitions of each topic; those without a commit start at their first message")
+    p.add_argument("--encoding", choices=("avro", "json"), default="avro")
     p.add_argument("--tables", help="Parquet tables root")
     p.add_argument("--jdbc-url")
     p.add_argument("--user")

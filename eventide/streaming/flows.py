@@ -37,10 +37,12 @@ def log_source(spark: SparkSession, path: str, topic: str, positions: DataFrame
     return src
 
 
-def kafka_starting_offsets(positions: DataFrame, topic: str) -> str:
+def kafka_starting_offsets(positions: DataFrame, topic: str, partitions: int = 0) -> str:
     """``startingOffsets`` JSON for Kafka from (partition, start) rows: one row per
-    partition, so the collected size is bounded by the partition count."""
-    per = {str(r["partition"]): int(r["start"]) for r in positions.collect()}
+    partition, so the collected size is bounded by the partition count. Kafka wants every
+    partition named; those of the topic's ``partitions`` without a row start at their first message."""
+    per = {str(p): delivery.FROM_START for p in range(partitions)}
+    per |= {str(r["partition"]): int(r["start"]) for r in positions.collect()}
     return json.dumps({topic: per})
 
 
@@ -104,6 +106,22 @@ def ingest_both_topics_job(spark: SparkSession, base: str) -> DataFrame:
     return union_rows(t)
 
 
+def ingest_all_topics_job(spark: SparkSession, base: str) -> DataFrame:
+    """Four flows, Avro and JSON topics of both kinds, into the two shared tables."""
+    run_dir = new_run_dir(spark, "ingest-all")
+    targets = {k.name: event_targets(spark, run_dir, k.name) for k in KINDS}
+    for t in targets.values():
+        t.ensure()
+    queries = []
+    for encoding, log in (("avro", LOG), ("json", JSON_LOG)):
+        for k in KINDS:
+            src = log_source(spark, table_path(base, log), k.topic if encoding == "avro" else k.json_topic)
+            queries.append(start_flow(src, k.name, targets[k.name], f"{run_dir}/checkpoints/{encoding}-{k.name}",
+                                      f"ingest-{encoding}-{k.name}", encoding, available_now=True))
+    run_flows(spark, queries)
+    return union_rows(targets)
+
+
 def resume_positions(commits: DataFrame) -> dict:
     """Per kind: (partition, start) of its ingest group's latest commits."""
     return {k.name: delivery.committed_positions(commits, k.group, k.topic) for k in KINDS}

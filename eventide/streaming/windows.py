@@ -97,15 +97,16 @@ HOURLY_SCHEMA = T.StructType([
 def watermarked_hourly_counts(messages: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Hourly counts of kept events per topic behind an event-time watermark.
 
-    Windows are emitted once, when the watermark passes their end; events that
-    arrive after that are dropped. Copies of one message are removed within the
-    watermark, so the state for both stays bounded.
+    Windows are emitted once, when the watermark passes their end; only events that
+    arrive after that are dropped. Messages are first counted once each within their
+    hour, so copies do not count and the state ends with the hour.
     """
     events = decoding.decoded_events(messages)
     rows = decoding.kept_rows(events, keep=("topic", "partition", "offset"))
     timed = rows.withColumn("t", eventtime.event_time(F.col("timestamp"))).where(F.col("t").isNotNull())
-    watermarked = timed.withWatermark("t", delay).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
-    return (watermarked.groupBy("topic", F.window("t", "1 hour").alias("w"))
+    once = (timed.withWatermark("t", delay).groupBy(F.window("t", "1 hour").alias("hour"), *topics.MESSAGE_KEY)
+            .agg(F.count(F.lit(1)).alias("copies")))
+    return (once.groupBy("topic", F.window("hour", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("events"))
             .select("topic", F.col("w.start").alias("hour_start"), "events"))
 
@@ -126,7 +127,3 @@ def run_watermarked_hourly(spark: SparkSession, log_path: str, run_dir: str) ->
          .option("checkpointLocation", f"{run_dir}/checkpoint").trigger(availableNow=True).start())
     run_flows(spark, [q])
     return out.read()
-
-
-def watermark_dropped_late_events_job(spark: SparkSession, base: str) -> DataFrame:
-    return run_watermarked_hourly(spark, table_path(base, "topic_messages"), new_run_dir(spark, "watermark"))
