@@ -80,9 +80,13 @@ def learn(labelled: DataFrame, per_language: int = 800, max_rows: int = 6_400) -
 
     At most ``per_language`` texts of each language and ``max_rows`` together are used, each in full.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ids = (labelled.where("lang is not null and text is not null").select("doc_id", "lang").withColumn("rank", F.row_number().over(order))
-           .where(F.col("rank") <= per_language).orderBy("rank", "lang").limit(max_rows).select("doc_id", F.col("lang").alias("label")))
+    hashed = F.xxhash64("doc_id")
+    # the first of each language are among the first of its 64 shares, so no task ranks a whole language
+    order = [Window.partitionBy("lang", *share).orderBy(hashed, "doc_id") for share in ([F.pmod(hashed, F.lit(64))], [])]
+    ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
+    for ranked in order:
+        ids = ids.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= per_language)
+    ids = ids.orderBy("rank", "lang").limit(max_rows).select("doc_id", F.col("lang").alias("label"))
 
     def pack(texts: pa.Array) -> pa.Array:
         return pa.array([np.packbits(presence([t])[0] > 0).tobytes() for t in as_bytes(texts)], pa.binary())
