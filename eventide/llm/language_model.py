@@ -1,18 +1,22 @@
-"""Judge text by the perplexity of an n-gram model trained on trusted text.
+"""Judge text by its perplexity under a word model trained on trusted text.
 
-The model is an interpolated modified Kneser-Ney model over short runs of symbols. A
-symbol is a class of UTF-8 bytes (``symbols``), so there are at most 64**3 different runs,
-however large the corpus is. Spark counts the runs of all trusted documents (every task
-adds up its own before the shuffle) and joins each order's counts with its contexts'
-totals and with the next lower order to get the probabilities. Their table has a fixed
-largest size, so it is sent to every task, where a document's perplexity is one lookup per byte.
+The model is an interpolated Kneser-Ney model over pairs of words. Its table holds every word
+and pair of the trusted text, so it grows with that text and is never on one machine: it
+is dealt into shards by the words' hashes. Documents' words and pairs are dealt the same way, and
+each shard adds up what it knows of a document. This works because a text's log probability
+is a sum with one value for each known word and pair (``word_values``). Unknown words are spelled, with
+a small model over runs of byte classes (``symbols``) that every task has.
 
-A document is rejected if its perplexity lies far above the usual range of its language:
-above the upper quartile by ``spread`` times the distance between the quartiles. The
-quartiles come from all documents. A short text's mean is uncertain, so the limit gives it
-more room.
+What only a document itself brought into the model does not count for it, so trusted
+documents are judged like unseen ones.
 
-Defined results: null and empty texts have no perplexity and are kept (length is not judged
+Repeated common words cost a word model little, but spelled byte by byte they look odd. So every
+document has two surprises, under the word model and spelled as a whole. It is rejected if one of them
+lies far above the usual range of trusted text in its language: above the upper quartile by ``spread`` times the distance between the quartiles. A language
+without trusted text takes the quartiles of all its documents. A short text's mean is
+uncertain, so the limit gives it more room.
+
+Defined results: null, empty and blank texts have no perplexity and are kept (length is not judged
 here); a null language is a language of its own; without trusted text every document is kept.
 """
 
@@ -25,25 +29,32 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bloom import maybe_member
-from eventide.llm.words import small_batches, text_parts
-from eventide.session import read_table
-
-ORDER, SYMBOL_BITS = 3, 6
+from eventide.llm.bloom import bit_table, maybe_in, maybe_member
+from eventide.llm.words import SPACES, mix, small_batches, text_parts, word_hashes
+from eventide.session import materialize, read_table
+
+ORDER, SYMBOL_BITS = 3, 7
+#: Stands before and after every text's words.
+EDGE = np.uint64(0x9E3779B97F4A7C15)
+#: Stands for all of a text's words and pairs that are certainly unknown.
+REST = np.uint64(0)
+#: A shard of the word table holds about so many words and pairs.
+SHARD_ROWS = 1 << 19
 #: Up to so many languages, their limits are sent to every task; beyond, they are joined by a shuffle.
 MANY_LANGUAGES = 10_000
 RUNS = 1 << (ORDER * SYMBOL_BITS)
 
 
 def symbols() -> np.ndarray:
-    """The symbol of each byte: a-z and the common signs have their own; capitals, digits and other signs
-    share one each; bytes above 127 share the rest."""
-    out = np.full(256, 63, np.uint32)
+    """The symbol of each byte: a-z, the common signs and the first bytes of other letters have their own; capitals,
+    digits and other signs share one each; later bytes of letters share one with the other case in most alphabets."""
+    out = np.full(256, 127, np.uint32)
     out[97:123] = np.arange(26)
     out[65:91], out[48:58], out[[9, 10, 11, 12, 13]], out[32] = 26, 27, 28, 29
     for k, sign in enumerate(b".,!?'\"-|#*$%&<>", 30):
         out[sign] = k
-    out[128:] = 45 + np.arange(128) % 18
+    out[128:192] = 45 + np.arange(64) % 32
+    out[192:] = 77 + np.minimum(np.arange(64), 48)
     return out
 
 
@@ -64,7 +75,7 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
-    """How often each run of symbols occurs in the only column of ``texts``: key, n."""
+    """How often each run of symbols occurs in ``texts`` (text): key, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(RUNS, np.int64)
@@ -78,7 +89,7 @@ def count_runs(texts: DataFrame) -> DataFrame:
         keys = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen[keys])], ["key", "n"])
 
-    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _order(counts: DataFrame, lower: DataFrame | None, order: int) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +116,7 @@ def _order(counts: DataFrame, lower: DataFrame | None, order: int) -> tuple[Data
 def train(texts: DataFrame) -> np.ndarray:
     """The natural log of each run's last symbol's probability after the symbols before it, for all possible runs.
 
-    ``texts`` has one column with trusted text, all of which is counted.
+    All of the trusted ``texts`` (text) is counted.
     """
     counts = {ORDER: count_runs(texts).persist()}
     for m in range(ORDER - 1, 0, -1):
@@ -124,49 +135,188 @@ def train(texts: DataFrame) -> np.ndarray:
     return np.log(p, out=p)
 
 
-def surprise_of(model: np.ndarray, spark: SparkSession) -> Callable[[Column], Column]:
-    """A column function: the mean negative log probability of a text's bytes (perplexity is its exp), null for no text."""
-    table = spark.sparkContext.broadcast(model)
+def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words with EDGE after each text's last, of the pairs that end there, and each one's text."""
+    words, bounds = word_hashes(texts)
+    last = np.insert(words, bounds[1:], EDGE)
+    first = np.concatenate([[EDGE], last[:-1]])
+    return last, first, np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
+
+
+def pair_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return mix(first * np.uint64(0xD6E8FEB86659FD93) + last)
+
+
+def spelling(texts: list[bytes], model: np.ndarray) -> np.ndarray:
+    """The log probability of each word's bytes, with the space after it, and 0 for each text's EDGE."""
+    pad = b"\n" * (ORDER - 1)
+    codes, bounds = runs([t + b"\n" for t in texts])
+    total = np.concatenate([[0.0], np.cumsum(model[codes], dtype=np.float64)])
+    space = np.isin(np.frombuffer(pad.join([t + b"\n" for t in texts]) + pad, np.uint8), list(SPACES))
+    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+    text = np.searchsorted(bounds[:, 0], starts, side="right") - 1
+    ends = np.minimum(np.append(starts[1:], len(codes)), bounds[text, 1])
+    return np.insert(total[ends] - total[starts], np.searchsorted(text, np.arange(len(texts)), side="right"), 0.0)
+
+
+def count_pairs(trusted: DataFrame) -> DataFrame:
+    """How often each pair of words occurs in ``trusted`` (tag, text), and the smallest and largest tag of its documents: first, last, n, low, high."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tags = batch.column(0).to_numpy()
+            for a, part in text_parts(batch.column(1)):
+                last, first, text = tokens(part)
+                keys = pair_keys(first, last)
+                order = np.argsort(keys, kind="stable")
+                at = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
+                tag = tags[a + text[order]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first[order][at].view(np.int64)), pa.array(last[order][at].view(np.int64)), pa.array(np.diff(np.append(at, len(order)))),
+                     pa.array(np.minimum.reduceat(tag, at)), pa.array(np.maximum.reduceat(tag, at))], ["first", "last", "n", "low", "high"])
+
+    return (trusted.select("tag", "text").mapInArrow(count, "first long, last long, n long, low int, high int")
+            .groupBy("first", "last").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
+
+
+def word_values(pairs: DataFrame) -> tuple[DataFrame, float, int]:
+    """What each known word and pair adds to a text's log probability: key, value, only (the tag of its only document, or -1).
+
+    Also the log probability that a word is unknown, and the number of rows. With c(vw) occurrences of a pair,
+    k(v) different words after v, discount d and p(w) for the word alone, the model is
+    p(w|v) = (c(vw) - d) / c(v) + b(v) p(w), where b(v) = d k(v) / c(v). So a word adds log p(w) + log b(w), the
+    latter for the word after it, and a known pair adds log(p(w|v) / (b(v) p(w))).
+    """
+    n = pairs.agg(F.count("*").alias("all"), *[F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)).alias(f"n{k}") for k in (1, 2)]).first()
+    cut = min(0.95, max(0.05, n["n1"] / max(1, n["n1"] + 2 * n["n2"])))
+    span = [F.min("low").alias("low"), F.max("high").alias("high")]
+    after = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), *span)
+    before = pairs.groupBy(F.col("last").alias("word")).agg((F.count("*") - cut).alias("p"))
+    words = materialize(after.join(before, "word").withColumn("p", F.col("p") / max(1, n["all"])), "words")
+    known = words.count()
+    only = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1).alias("only")
+    alone = words.select(F.col("word").alias("key"), (F.log("p") + F.log(cut * F.col("kinds") / F.col("total"))).cast("float").alias("value"), only)
+    both = (pairs.join(words.select(F.col("word").alias("first"), "kinds"), "first").join(words.select(F.col("word").alias("last"), "p"), "last"))
+
+    def keys(first: pa.Array, last: pa.Array) -> pa.Array:
+        return pa.array(pair_keys(first.to_numpy().view(np.uint64), last.to_numpy().view(np.uint64)).view(np.int64))
 
-    def surprise(texts: pa.Array) -> pa.Array:
-        out = []
-        for _, part in text_parts(texts):
-            codes, bounds = runs(part)
-            total = np.concatenate([[0.0], np.cumsum(table.value[codes], dtype=np.float64)])
-            size = bounds[:, 1] - bounds[:, 0]
-            out.append((total[bounds[:, 0]] - total[bounds[:, 1]]) / np.where(size > 0, size, np.nan))
-        values = np.concatenate(out) if out else np.zeros(0)
-        return pa.array(values, from_pandas=True)
+    pair = both.select(F.arrow_udf(keys, "long")("first", "last").alias("key"), F.log1p((F.col("n") - cut) / (cut * F.col("kinds") * F.col("p"))).cast("float").alias("value"), only)
+    return alone.union(pair), float(np.log(max(1, known) * cut / max(1, n["all"]))), known + n["all"]
 
-    return F.arrow_udf(surprise, "double")
+
+def surprises(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The negative log probability of each text of ``docs`` (ref, tag, text), and that of its spelling: ref, total, spelled. Rows that share a ref have equal texts.
+
+    ``trusted`` has tag and text. A tag stands for a document: what only it brought into the model does not count for it.
+    """
+    spark = docs.sparkSession
+    spell = spark.sparkContext.broadcast(train(trusted))
+    values, unknown, size = word_values(materialize(count_pairs(trusted), "word-pairs"))
+    values = materialize(values, "word-values")
+    maybe_known = spark.sparkContext.broadcast(bit_table(values.select("key")))
+    shards = 1 << max(6, int(size // SHARD_ROWS).bit_length())
+    shard = F.col("key").bitwiseAND(shards - 1).cast("int").alias("shard")
+    table = values.groupBy(shard).agg(F.collect_list(F.struct("key", "value", "only")).alias("known"))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            refs, tags = (batch.column(k).to_numpy() for k in (0, 1))
+            for a, part in text_parts(batch.column(2)):
+                last, first, text = tokens(part)
+                keys, texts = np.concatenate([last, pair_keys(first, last)]), np.concatenate([text, text])
+                spelled = spelling(part, spell.value)
+                # every model knows EDGE, so its place is free to carry the whole text's spelling
+                cost = np.concatenate([np.where(last == EDGE, np.bincount(text, spelled)[text], spelled + unknown), np.zeros(len(last))])
+                keys = np.where(maybe_in(maybe_known.value, keys), keys, REST)
+                order = np.lexsort((texts, keys, keys & np.uint64(shards - 1)))
+                keys, texts = keys[order], texts[order]
+                at = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(texts) != 0)]))
+                n, cost = np.diff(np.append(at, len(keys))).astype(np.uint32), np.add.reduceat(cost[order], at).astype(np.float32)
+                keys, texts = keys[at], texts[at].astype(np.uint16)
+                cuts = np.searchsorted(keys & np.uint64(shards - 1), np.arange(shards + 1, dtype=np.uint64))
+                own = np.arange(a, a + len(part))
+                packed = [[x[i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for x in (keys, texts, n, cost)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(shards, dtype=np.int32)), *[pa.array(x, pa.binary()) for x in packed],
+                     *[pa.array([x[own].tobytes()] * shards, pa.binary()) for x in (refs, tags)]], ["shard", "keys", "texts", "n", "cost", "refs", "tags"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, none = None, (np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.int32))
+        known = none
+        for batch in batches:
+            for row in range(batch.num_rows):
+                here = batch.column(0)[row].as_py()
+                if here != now:
+                    now, known = here, none
+                if batch.column(1)[row].is_valid:
+                    found = batch.column(1)[row].values
+                    known = tuple(found.field(k).to_numpy() for k in range(3))
+                    order = np.argsort(known[0])
+                    known = tuple(x[order] for x in known)
+                    continue
+                keys, texts, n, cost, refs, tags = (np.frombuffer(batch.column(k)[row].as_buffer(), t)
+                                                    for k, t in enumerate((np.int64, np.uint16, np.uint32, np.float32, np.int64, np.int32), 2))
+                if not len(keys):
+                    continue
+                edge = keys == EDGE.view(np.int64)
+                total = np.where(edge, 0.0, cost)
+                if len(known[0]):
+                    at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
+                    hit = (known[0][at] == keys) & (known[2][at] != tags[texts])
+                    total[hit] = known[1][at[hit]] * n[hit].astype(np.float64)
+                some = np.unique(texts)
+                sums = [np.bincount(texts, x, len(refs))[some] for x in (total, np.where(edge, cost, 0.0), edge)]
+                yield pa.RecordBatch.from_arrays([pa.array(refs[some]), *map(pa.array, sums)], ["ref", "total", "spelled", "texts"])
+
+    dealt = docs.select("ref", "tag", "text").mapInArrow(deal, "shard int, keys binary, texts binary, n binary, cost binary, refs binary, tags binary")
+    both = table.unionByName(dealt, allowMissingColumns=True)
+    spread = both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("known").isNull())
+    return (spread.mapInArrow(add_up, "ref long, total double, spelled double, texts double").groupBy("ref")
+            .agg(*[(-F.sum(c) / F.sum("texts")).alias(c) for c in ("total", "spelled")]))
 
 
 def limits(scored: DataFrame, spread: float) -> DataFrame:
-    """Per language of ``scored`` (lang, surprise): the largest accepted surprise, as ``limit``."""
-    low, high = F.percentile_approx("surprise", 0.25, 10_000), F.percentile_approx("surprise", 0.75, 10_000)
-    return scored.where("surprise is not null").groupBy("lang").agg((high + spread * (high - low)).alias("limit"))
+    """Per language of ``scored`` (lang, trusted, surprise, spelled): the largest accepted surprises, as ``limit`` and ``spelled_limit``."""
+
+    def above(surprise: Column) -> Column:
+        low, high = (F.percentile_approx(surprise, q, 10_000) for q in (0.25, 0.75))
+        return high + spread * (high - low)
+
+    def limit(name: str) -> Column:
+        return F.coalesce(above(F.when(F.col("trusted"), F.col(name))), above(F.col(name)))
+
+    return scored.groupBy("lang").agg(limit("surprise").alias("limit"), limit("spelled").alias("spelled_limit"))
 
 
 def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The texts of documents labelled good. A bit table drops most other rows before the exact join."""
+    """The documents labelled good: doc_id, text, lang. A bit table drops most other rows before the exact join."""
     good = labels.where("quality = 1").select("doc_id").distinct()
-    near = docs.select("doc_id", "text").where(maybe_member(good.select(F.xxhash64("doc_id")), F.xxhash64("doc_id")))
-    return near.join(good, "doc_id", "left_semi").select("text")
+    near = docs.select("doc_id", "text", "lang").where(maybe_member(good.select(F.xxhash64("doc_id")), F.xxhash64("doc_id")))
+    return near.join(good, "doc_id", "left_semi").select("doc_id", "text", "lang")
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 10.0, room: float = 50.0) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 3.0, room: float = 50.0) -> DataFrame:
     """Per document: its row as ``doc``, ``surprise``, ``perplexity``, its language's ``limit`` and ``kept``.
 
     ``spread`` sets how far above the upper quartile a language's limit lies; ``room`` is
     the surprise, in nats over the whole text, that no text is rejected for.
     """
-    surprise = surprise_of(train(small_batches(trusted)), docs.sparkSession)
-    bounds = limits(docs.select("lang", surprise(F.col("text")).alias("surprise")), spread)
-    bounds = bounds.select(F.col("lang").alias("limit_lang"), "limit").persist()
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    tag, ref = F.hash("doc_id").bitwiseAND(0x7FFFFFFF).alias("tag"), F.xxhash64("doc_id", "text").alias("ref")
+    trusted = materialize(small_batches(trusted).where(has_words).select(tag, ref, "text", "lang"), "trusted-text")
+    both = docs.where(has_words).select(ref, tag, "text").unionByName(trusted.select("ref", "tag", "text"))
+    totals = materialize(surprises(both, trusted), "surprises") if not trusted.isEmpty() else docs.sparkSession.createDataFrame([], "ref long, total double, spelled double")
+    size = F.octet_length("text")
+    seen = [d.select("lang", ref_of.alias("ref"), size.alias("size"), F.lit(t).alias("trusted")).join(totals, "ref")
+            .select("lang", "trusted", (F.col("total") / F.col("size")).alias("surprise"), (F.col("spelled") / F.col("size")).alias("spelled"))
+            for d, ref_of, t in ((docs, ref, False), (trusted, F.col("ref"), True))]
+    bounds = limits(seen[0].union(seen[1]), spread).select(F.col("lang").alias("limit_lang"), "limit", "spelled_limit").persist()
     if bounds.count() <= MANY_LANGUAGES:
         bounds = F.broadcast(bounds)
-    scored = docs.select(F.struct("*").alias("doc"), surprise(F.col("text")).alias("surprise"))
-    excess = (F.col("surprise") - F.col("limit")) * F.octet_length("doc.text")
+    scored = (docs.select(F.struct("*").alias("doc"), ref).join(totals, "ref", "left")
+              .select("doc", "total", "spelled", (F.col("total") / F.octet_length("doc.text")).alias("surprise")))
+    excess = F.greatest(*[F.col(sum_of) - F.col(limit) * F.octet_length("doc.text") for sum_of, limit in (("total", "limit"), ("spelled", "spelled_limit"))])
     return (scored.join(bounds, F.col("doc.lang").eqNullSafe(F.col("limit_lang")), "left")
             .select("doc", "surprise", F.exp("surprise").alias("perplexity"), "limit", (~F.coalesce(excess > room, F.lit(False))).alias("kept")))
 
