@@ -1,8 +1,8 @@
 """Find license notices in text with ordered signature rules.
 
 A text is read as lower-case words with single spaces. ``RULES`` holds one regular expression
-for each licence, version and way to name it. A rule runs only where its keyword occurs, and only
-texts with some word of licensing are searched at all. Where detections overlap, one that lies within another of the same or higher
+for each licence, version and way to name it. A rule runs only where a word starts with its keyword, and only
+texts with such a word for some rule are searched at all. Where detections overlap, one that lies within another of the same or higher
 priority is dropped, so "cc by nc 4.0" is not also "cc by". Three plain phrases are always
 counted and labelled as well (``PHRASES``). Only DataFrame functions are used, and no rows are moved.
 
@@ -20,20 +20,20 @@ from eventide.session import read_table
 
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Stems of which any text with a detection has one.
-STEMS = ("licen", "rights", "cc", "copyright", "spdx", "public domain", "copyleft", "warranty")
 #: Characters outside words, A-Z apart, which are read in lower case.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Licence families: label, keyword, wording, versions. Wordings match text as words with single spaces.
+#: Licence families: label, keyword, wording, versions. Wordings match text as words with single spaces,
+#: and each match has a word that starts with the keyword.
 FAMILIES = (
     ("apache", "apache", "apache(?: software)?(?: license)?", ("1.0", "1.1", "2.0")),
     ("mit", "mit", "mit(?: x11)?", ()),
     ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|simplified bsd)", ()),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)", ()),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|original bsd)", ()),
-    ("0bsd", "bsd", "(?:0bsd|zero clause bsd|bsd zero clause)", ()),
+    ("0bsd", "0bsd", "0bsd", ()),
+    ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)", ()),
     ("gpl", "general", "(?:gnu )?general public license", ("1.0", "2.0", "3.0")),
     ("gpl", "gpl", "(?:gnu )?gpl", ("1.0", "2.0", "3.0")),
     ("lgpl", "lesser", "(?:gnu )?(?:lesser|library) general public license", ("2.0", "2.1", "3.0")),
@@ -99,6 +99,8 @@ def build_rules() -> tuple[Rule, ...]:
 
 
 RULES = build_rules()
+#: Any text with a detection or one of PHRASES has a word that starts like this.
+LIKELY = "(?i)(?<![0-9A-Za-z\\x{80}-\\x{10FFFF}])(?:" + "|".join(sorted({r.keyword for r in RULES} | {p.split()[0] for p in PHRASES})) + ")"
 
 
 def as_words(text: Column) -> Column:
@@ -108,7 +110,7 @@ def as_words(text: Column) -> Column:
 
 def detections(words: Column) -> Column:
     """All rules' matches in a text of words: label, priority, confidence, and first and end character."""
-    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f" {r.keyword} ").alias("keyword"), F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"),
+    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"), F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"),
                                F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence")) for r in RULES])
 
     def places(rule: Column) -> Column:
@@ -133,17 +135,13 @@ def scan(docs: DataFrame) -> DataFrame:
     ``first_word`` and ``last_word`` are where the first and last phrase of ``PHRASES`` start, in words; ``score`` is the best detection's confidence.
     """
     text = F.coalesce("text", F.lit(""))
-    lower = F.lower(text)
-    likely = F.lit(False)
-    for stem in STEMS:
-        likely = likely | F.contains(lower, F.lit(stem))
     docs = docs.select("doc_id", F.regexp_count(text, F.lit(BETWEEN.replace("[", "[^").replace("\\x60", "\\x40\\x5B-\\x60"))).cast("long").alias("n_words"),
-                       F.when(likely, as_words(text)).alias("words"))
+                       F.when(text.rlike(LIKELY), as_words(text)).alias("words"))
     any_phrase = "(?:" + "|".join(PHRASES) + ") "
     place = lambda before: F.when(F.length(before) > 0, F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("long")
     docs = docs.select("doc_id", "n_words", detections(F.col("words")).alias("detections"),
                        *[F.regexp_count("words", F.lit(f"(?<= ){p}(?= )")).alias(label) for p, label in PHRASES.items()],
-                       place(F.regexp_extract("words", f"^(.*? ){any_phrase}", 1)).alias("first_word"), place(F.regexp_extract("words", f"^(.* ){any_phrase}", 1)).alias("last_word"))
+                       place(F.regexp_extract("words", f"(?s)^(.*? ){any_phrase}", 1)).alias("first_word"), place(F.regexp_extract("words", f"(?s)^(.* ){any_phrase}", 1)).alias("last_word"))
     base = F.filter(F.array(*[F.when(F.col(f"`{label}`") > 0, label) for label in PHRASES.values()]), lambda x: x.isNotNull())
     docs = docs.withColumn("detections", outermost(F.col("detections")))
     found = F.coalesce("detections", F.array().cast("array<struct<label:string,priority:int,confidence:double,first:int,end:int>>"))
