@@ -5,7 +5,9 @@ it; phrases that many items share are seeds only of items that have nothing rare
 document that has a seed is cut to the passage around it and aligned word by word with
 the items of that seed (Smith-Waterman: +1 for an equal word, -1 for a changed, missing or
 added one). The score is divided by the item's length: a full copy scores 1, and
-one with a fifth of its words replaced scores 0.6, the default limit.
+one with a fifth of its words replaced scores 0.6, the default limit. A long item may also be copied in
+part: a nearly exact stretch of 20 words counts, whatever share of the item it is. For that, the
+alignment is repeated at a cost of 4 for each difference, which leaves no loose stretches in it.
 
 Seeds are dropped from no document for being frequent there: a leaked passage may be very frequent.
 
@@ -79,34 +81,45 @@ def passages(docs: DataFrame, seeds: DataFrame, width: int, margin: int) -> Data
     return docs.select("doc_id", "text").mapInArrow(cut, "doc_id long, start long, part binary, hits array<long>")
 
 
-def best_alignment(item: np.ndarray, part: np.ndarray) -> tuple[int, int]:
-    """The best local alignment's score, and the place after its last word in ``part``."""
-    steps = np.arange(len(part) + 1)
+def best_alignment(item: np.ndarray, part: np.ndarray, cost: int = 1) -> tuple[int, int]:
+    """The best local alignment's score at a ``cost`` for each difference, and the place after its last word in ``part``."""
+    steps = np.arange(len(part) + 1) * cost
     row, best, end = np.zeros(len(part) + 1, np.int64), 0, 0
     for word in item:
         step = np.zeros_like(row)
-        step[1:] = row[:-1] + np.where(part == word, 1, -1)
-        step = np.maximum(np.maximum(step, row - 1), 0)
-        row = np.maximum.accumulate(step + steps) - steps  # words added in the part cost 1 each
+        step[1:] = row[:-1] + np.where(part == word, 1, -cost)
+        step = np.maximum(np.maximum(step, row - cost), 0)
+        row = np.maximum.accumulate(step + steps) - steps  # words added in the part
         if (top := int(row.max())) > best:
             best, end = top, int(row.argmax())
     return best, end
 
 
-def align(items: pa.Array, parts: pa.Array) -> pa.Array:
-    """Score, first word and end of the best alignment for each item and part, both as word hashes."""
+def align(items: pa.Array, parts: pa.Array, min_score: float, min_stretch: int) -> pa.Array:
+    """Score, first word and end of the copy for each item and part, both as word hashes; null if there is none."""
     out = []
     for item, part in zip(items, parts):
         item, part = np.frombuffer(item.as_buffer(), np.uint64), np.frombuffer(part.as_buffer(), np.uint64)
         score, end = best_alignment(item, part)
-        _, size = best_alignment(item[::-1], part[:end][::-1])
+        cost = 1
+        if score < min_score * len(item):
+            cost = 4
+            stretch, end = best_alignment(item, part, cost) if score >= min_stretch else (0, 0)
+            if stretch < min_stretch:
+                out.append((None, None, None))
+                continue
+        _, size = best_alignment(item[::-1], part[:end][::-1], cost)
         out.append((score / max(1, len(item)), end - size, end))
     score, first, end = zip(*out) if out else ((), (), ())
     return pa.StructArray.from_arrays([pa.array(score, pa.float64()), pa.array(first, pa.int64()), pa.array(end, pa.int64())], ["score", "first", "end"])
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_score: float = 0.6, shared_by: int = 4) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_score: float = 0.6, shared_by: int = 4, min_stretch: int = 20) -> DataFrame:
     """Documents with benchmark passages: doc_id, item_id, score, first_word and end_word of the best copy."""
+
+    def copies(items: pa.Array, parts: pa.Array) -> pa.Array:
+        return align(items, parts, min_score, min_stretch)
+
     items = materialize(item_words(small_batches(benchmark), width), "benchmark-items")
     margin = items.agg(F.max("n_words")).first()[0] or 0
     seeds = materialize(rare_seeds(items, shared_by), "benchmark-seeds")
@@ -114,8 +127,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, min_scor
     found = materialize(found, "passages")
     pairs = found.select("doc_id", "start", F.explode("hits").alias("seed")).join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
     aligned = (pairs.join(found.select("doc_id", "start", "part"), ["doc_id", "start"]).join(items.select("item_id", "item_words"), "item_id")
-               .select("doc_id", "item_id", "start", F.arrow_udf(align, "score double, first long, end long")("item_words", "part").alias("a"))
-               .where(F.col("a.score") >= min_score))
+               .select("doc_id", "item_id", "start", F.arrow_udf(copies, "score double, first long, end long")("item_words", "part").alias("a"))
+               .where("a.score is not null"))
     best = F.max(F.struct("a.score", (-F.col("start") - F.col("a.first")).alias("before"), (F.col("start") + F.col("a.end")).alias("end")))
     return (aligned.groupBy("doc_id", "item_id").agg(best.alias("b"))
             .select("doc_id", "item_id", "b.score", (-F.col("b.before")).alias("first_word"), F.col("b.end").alias("end_word")))
