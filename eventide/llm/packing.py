@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 from collections.abc import Iterator
 
@@ -84,11 +85,13 @@ def curve_key(texts: pa.Array) -> pa.Array:
 def encoder(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a rank file (base64 token and id per line), loaded once per process.
 
-    Marks such as ``<|endoftext|>`` in a text are ordinary text.
+    The vocabulary's marks, such as ``<|endoftext|>``, come from the ``.json`` file beside it; each is one token.
     """
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(ranks_file.removesuffix(".tiktoken") + ".json", encoding="utf-8") as vocabulary:
+        marks = {t["content"]: t["id"] for t in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks={t: i for t, i in ranks.items() if i not in marks.values()}, special_tokens=marks)
 
 
 def pack(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
@@ -105,7 +108,7 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or ""), END_ID).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
                 start = 0
                 while start < len(ids):
                     sequence, offset = divmod(place, length)
