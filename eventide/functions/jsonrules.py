@@ -10,7 +10,7 @@ A JSON message maps onto a record kind with these rules:
   are resolved; ``price`` and ``quantity`` accept a JSON number, cut toward zero, or
   an integer written as a string, and default to 0 when missing, null or ``""``. Any other value, or one outside the 32-bit range, makes the message bad.
 
-Key order and white space do not matter. Parsing reads every field as text
+Key order and white space do not matter; of a repeated key the last value counts; text after the object makes the message bad. Parsing reads every field as text
 (``from_json`` with string fields keeps the source text of numbers), so the rules
 above are applied by plain expressions and stay inside the JVM.
 """
@@ -27,18 +27,30 @@ OK, BAD, NULL_LITERAL = "ok", "bad", "null_literal"
 _INT_TEXT = r"^-?[0-9]+\z"
 _JSON_NULL = r"^[ \t\r\n]*null[ \t\r\n]*\z"
 
+#: Only what the JSON standard allows.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 _ALL_STRINGS = ", ".join(f"`{f}` STRING" for f in EVENT_FIELDS)
 
 
-def json_int(raw: Column, kind: Column) -> tuple[Column, Column]:
-    """(value, valid) for a price or quantity given as its text and its JSON type."""
-    is_text = kind == F.lit("STRING")
-    as_int = F.when(is_text & (raw == F.lit("")), F.lit(0)).when(raw.rlike(_INT_TEXT), raw.try_cast("int"))
-    as_num = F.when(~is_text & ~raw.rlike(_INT_TEXT), raw.try_cast("double"))
-    in_range = as_num.between(-2147483648.0, 2147483647.999999)
-    cut = F.when(in_range, F.when(as_num >= 0, F.floor(as_num)).otherwise(F.ceil(as_num)).cast("int"))
-    value = F.when(raw.isNull(), F.lit(0)).otherwise(F.coalesce(as_int, cut))
-    return value, raw.isNull() | value.isNotNull()
+def json_int(raw: Column, number: Column) -> tuple[Column, Column]:
+    """(value, valid) for a price or quantity given as its text, and as a double if it is a JSON number."""
+    missing, whole = raw.isNull() | (raw == F.lit("")), raw.rlike(_INT_TEXT)
+    in_range = ~whole & number.between(-2147483648.0, 2147483647.999999)
+    cut = F.when(in_range, F.when(number >= 0, F.floor(number)).otherwise(F.ceil(number)).cast("int"))
+    value = F.when(missing, F.lit(0)).when(whole, raw.try_cast("int")).otherwise(cut)
+    return value, value.isNotNull()
+
+
+def is_one_value(text: Column) -> Column:
+    """True where the text is one JSON value with nothing after it.
+
+    ``from_json`` stops reading after the first value. In brackets and in braces, whatever follows
+    the value must close both, which no text can.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT)
+    named = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string", STRICT)["v"]
+    return F.coalesce(F.size(listed) == 1, F.lit(False)) & named.isNotNull()
 
 
 def parse_frame(df: DataFrame, text: str, kind: str, keep: list[str]) -> DataFrame:
@@ -50,15 +62,15 @@ def parse_frame(df: DataFrame, text: str, kind: str, keep: list[str]) -> DataFra
     """
     parsed = df.select(*keep, F.col(kind).alias("__kind"), F.col(text).alias("__text"),
                        F.json_object_keys(F.col(text)).alias("__keys"),
-                       F.from_json(F.col(text), _ALL_STRINGS, {"allowSingleQuotes": "false"}).alias("__j"),
-                       F.try_parse_json(F.col(text)).alias("__v"))
+                       F.from_json(F.col(text), _ALL_STRINGS, STRICT).alias("__j"),
+                       F.from_json(F.col(text), "price DOUBLE, quantity DOUBLE", STRICT).alias("__n"),
+                       is_one_value(F.col(text)).alias("__whole"))
     is_buy = F.col("__kind") == F.lit("buy")
     allowed = F.when(is_buy, F.array(*[F.lit(f) for f in BY_NAME["buy"].wire_names])) \
         .otherwise(F.array(*[F.lit(f) for f in BY_NAME["click"].wire_names]))
-    json_type = lambda key: F.schema_of_variant(F.try_variant_get(F.col("__v"), f"$.{key}", "variant"))
-    price, price_ok = json_int(F.col("__j.price"), json_type("price"))
-    qty, qty_ok = json_int(F.col("__j.quantity"), json_type("quantity"))
-    shape_ok = F.col("__v").isNotNull() & F.col("__keys").isNotNull() & (F.size(F.array_except(F.col("__keys"), allowed)) == 0)
+    price, price_ok = json_int(F.col("__j.price"), F.col("__n.price"))
+    qty, qty_ok = json_int(F.col("__j.quantity"), F.col("__n.quantity"))
+    shape_ok = F.col("__whole") & F.col("__keys").isNotNull() & (F.size(F.array_except(F.col("__keys"), allowed)) == 0)
     status = (F.when(F.col("__text").isNull(), F.lit(BAD))
               .when(F.col("__text").rlike(_JSON_NULL), F.lit(NULL_LITERAL))
               .when(~shape_ok, F.lit(BAD))

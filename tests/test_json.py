@@ -29,6 +29,13 @@ def test_edge_cases(spark):
         ("buy_events_json", 14, b'{"sessionId": "1\n2"}'),
         ("buy_events_json", 15, b'{"sessionId": "1", "price": "3.7"}'),
         ("buy_events_json", 16, b'{"sessionId": "1", "price": ""}'),
+        ("buy_events_json", 17, b'{"sessionId":"1"} trailing'),
+        ("buy_events_json", 18, b'{"sessionId":"1","sessionId":"2"}'),
+        ("buy_events_json", 19, b'{"sessionId":"1"}] x'),
+        ("buy_events_json", 20, b'{"sessionId":"1"}} x'),
+        ("buy_events_json", 21, b'{"sessionId":"1"},{"sessionId":"2"}'),
+        ("buy_events_json", 22, b'{"sessionId":NaN}'),
+        ("buy_events_json", 23, b'{"sessionId":"]}","price":"x","price":1e3}\n'),
     ]
     df = spark.createDataFrame(msgs, "topic string, offset long, value binary") \
         .selectExpr("topic", "0 AS partition", "offset", "value")
@@ -44,3 +51,6 @@ def test_edge_cases(spark):
     assert got[11].status == "bad"
     assert [got[i].status for i in (12, 13, 14, 15)] == ["bad"] * 4
     assert (got[16].status, got[16].price) == ("ok", 0)
+    assert [got[i].status for i in (17, 19, 20, 21, 22)] == ["bad"] * 5
+    assert (got[18].status, got[18].sessionId) == ("ok", "2")
+    assert (got[23].status, got[23].sessionId, got[23].price) == ("ok", "]}", 1000)
