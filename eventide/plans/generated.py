@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import BY_NAME, KINDS
 from ..session import new_run_dir, read_table, table_path
-from ..sinks.tables import EventTable
+from ..sinks.tables import EventTable, table_definition
 from ..sources import synthetic
 
 SEED = 42
@@ -84,12 +86,27 @@ FROM {_ids("'buy_events', 'click_events'")}
 
 # ------------------------------------------------------------------ table definitions
 
-SQL_TYPES = {"bigint": "BIGINT", "int": "INT", "string": "STRING"}
-
-
-def ensure_event_tables(spark: SparkSession, root: str, existing: dict[str, str] | None = None) -> DataFrame:
-    """Create the buy and click tables under ``root`` if missing (adopting rows left
-    at ``existing[kind]`` when given) and list their columns afterwards."""
+def described(spark: SparkSession, name: str) -> list[tuple[int, str, str, int | None]]:
+    """(ordinal, column, type, max length) of the event columns of a catalog table."""
+    listed = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE TABLE {name}").collect()]
+    partitioned = {c.name for c in spark.catalog.listColumns(name) if c.isPartition}
+    out = []
+    for column, kind in listed:
+        if column.startswith("#"):
+            break
+        if column not in partitioned and not column.startswith("src_"):
+            width = re.fullmatch(r"varchar\((\d+)\)", kind)
+            out.append((len(out) + 1, column, "STRING" if width else kind.upper(), int(width[1]) if width else None))
+    return out
+
+
+def ensure_event_tables(spark: SparkSession, root: str, database: str, existing: dict[str, str] | None = None) -> DataFrame:
+    """Create the buy and click tables under ``root`` and in the catalog's ``database`` if missing, and list their
+    columns as the catalog describes them.
+
+    New tables start with the rows left at ``existing[kind]``, when given. A table that is there already but has
+    other columns is an error: appending to it would fail or mix up values later.
+    """
     rows = []
     for k in KINDS:
         table = EventTable(spark, f"{root}/{k.table}", k.name)
@@ -97,19 +114,26 @@ def ensure_event_tables(spark: SparkSession, root: str, existing: dict[str, str]
             table.adopt(existing[k.name])
         else:
             table.ensure()
-        shown = [c for c in table.columns() if not c[0].startswith("src_")]
-        for i, (name, typ, _) in enumerate(shown, start=1):
-            sql_type = SQL_TYPES.get(typ, typ.upper())
-            rows.append((k.table, i, name, sql_type, 255 if sql_type == "STRING" else None))
+        found = described(spark, table.register(database))
+        if found != table_definition(k.name):
+            raise ValueError(f"table {database}.{k.table} has other columns: {found}")
+        rows += [(k.table, *c) for c in found]
     return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, "
                                        "data_type string, max_length int")
 
 
 def ensure_event_tables_job(spark: SparkSession, base: str) -> DataFrame:
+    """Both tables of an earlier run, ensured twice in a catalog database that lives as long as this job."""
     root = new_run_dir(spark, "tables")
+    database = root.rsplit("/", 1)[-1].replace("-", "_")
     existing = {"buy": table_path(base, "stored_buy_rows"), "click": table_path(base, "stored_click_rows")}
-    ensure_event_tables(spark, root, existing)
-    return ensure_event_tables(spark, root, existing)
+    spark.sql(f"CREATE DATABASE `{database}` LOCATION '{root}/catalog'")
+    try:
+        ensure_event_tables(spark, root, database, existing)
+        return ensure_event_tables(spark, root, database, existing)
+    finally:
+        # the tables' files lie outside the catalog's folder and stay
+        spark.sql(f"DROP DATABASE `{database}` CASCADE")
 
 
 ENSURE_EVENT_TABLES_SQL = """

@@ -1,5 +1,5 @@
 """Small file-system steps on the cluster's Hadoop file system (HDFS, object stores,
-local files), run from the driver: existence checks, listing, atomic renames and
+local files), run from the driver: existence checks, listing and
 tiny marker files. Data itself is always written by Spark tasks."""
 
 from __future__ import annotations
@@ -35,21 +35,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move ``src`` to ``dst``; False when ``dst`` already exists."""
-    fs, s = _fs(spark, src)
-    d = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
-    if fs.exists(d):
-        return False
-    fs.mkdirs(d.getParent())
-    return bool(fs.rename(s, d))
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def matching(spark: SparkSession, pattern: str) -> str:
+    """The paths that match a pattern, as one text (a call per path would be slow when there are many)."""
+    fs, p = _fs(spark, pattern)
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.commons.lang3.ArrayUtils.toString(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(fs.globStatus(p)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -60,21 +50,3 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

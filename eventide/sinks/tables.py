@@ -1,23 +1,22 @@
-"""Append-only Parquet tables written in idempotent batches.
-
-A table is a folder of committed batch segments. Each batch is written by Spark
-tasks into a private staging folder and then moved into place under a name made
-from its batch key in one rename. A batch whose key is already committed is
-skipped, so a retried or replayed micro-batch adds its rows once, and readers
-never see half a batch. Nothing is ever overwritten or deleted.
-
-Event tables number their rows with ``idx``: each batch continues after the
-largest id committed so far, which is kept in the segment names (no table scan).
-A table can adopt existing Parquet data left by earlier runs as its base; those
-rows are read as they are, and new ids continue after their largest id.
+"""Append-only Parquet tables whose batches Spark commits once.
+
+A table is a partitioned Parquet folder: each batch is a partition of its own, named by the batch's key.
+A batch is written with dynamic partition overwrite, which moves it into place when all its
+tasks are done, so readers never see half a batch and a repeated write replaces the partition by
+the same rows. A batch whose key is already there is skipped.
+
+Batches carry a rising number, ``upto``. In event tables it is the batch's largest row id, so new
+ids continue after it without a look at the data.
+
+Flows that flush often leave many small files. :meth:`BatchTable.merge` writes all batches since the last
+merge again as one partition with few large files. Its number tells readers which small
+batches it stands for, so they see each row once at any moment, and a merge that stops halfway changes nothing.
 """
 
 from __future__ import annotations
 
-import json
 import re
 import threading
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +27,11 @@ from ..operators import rowid
 from ..schemas import BY_NAME, TEXT_WIDTH
 from . import fs
 
-META = "_table.json"
-_SEG = re.compile(r"^seg-(?P<key>.+?)~(?P<range>empty|rows|(?P<first>\d+)-(?P<last>\d+))$")
+MERGED = "merged"
+STORED = "stored"
+_PARTITION = re.compile(r"/upto=(\d+)/batch=([^/,}]+)")
+_KEY = re.compile(r"[\w.-]+")
+PARTITION_COLUMNS = T.StructType([T.StructField("upto", T.LongType(), True), T.StructField("batch", T.StringType(), True)])
 
 # Source coordinates kept with every stored event (lineage), after the table columns.
 LINEAGE = T.StructType([
@@ -41,73 +43,43 @@ LINEAGE = T.StructType([
 
 
 class BatchTable:
-    """An append-only Parquet table of idempotently committed batches."""
+    """An append-only Parquet table of batches that are committed once.
+
+    One process writes to a table; its flows may share the table object, and commit one at a time.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.name = name or self.path.rsplit("/", 1)[-1]
-        self._meta: dict | None = None
         self._keys: set[str] | None = None   # committed batches, kept current by commit()
-        self._top, self._filled = 0, False   # largest id, and whether any batch has rows
-        self._lock = threading.RLock()   # flows that share a table commit one at a time
-
-    # ---------------------------------------------------------------- lifecycle
-    def ensure(self, base_paths: Sequence[str] = (), base_max_idx: int = 0) -> bool:
-        """Create the table if it is missing (True) or leave it alone (False)."""
-        meta_path = f"{self.path}/{META}"
-        text = fs.read_text(self.spark, meta_path)
-        if text is not None:
-            self._meta = json.loads(text)
+        self._top = self._merged = 0         # the largest number, and that of the last merge
+        self._lock = threading.RLock()
+
+    def ensure(self) -> bool:
+        """Create the table's folder if it is missing (True) or leave it alone (False)."""
+        if fs.exists(self.spark, self.path):
             return False
         fs.mkdirs(self.spark, self.path)
-        meta = {"name": self.name, "schema": json.loads(self.schema.json()),
-                "base_paths": list(base_paths), "base_max_idx": int(base_max_idx)}
-        try:
-            fs.write_text(self.spark, meta_path, json.dumps(meta))
-        except Exception:
-            # another writer created it first; use theirs
-            text = fs.read_text(self.spark, meta_path)
-            if text is None:
-                raise
-            self._meta = json.loads(text)
-            return False
-        self._meta = meta
         return True
 
-    @property
-    def meta(self) -> dict:
-        if self._meta is None:
-            text = fs.read_text(self.spark, f"{self.path}/{META}")
-            if text is None:
-                raise FileNotFoundError(f"no table at {self.path}")
-            self._meta = json.loads(text)
-        return self._meta
-
-    def columns(self) -> list[tuple[str, str, bool]]:
-        """(name, type, nullable) of the table's stored columns, in order."""
-        st = T.StructType.fromJson(self.meta["schema"])
-        return [(f.name, f.dataType.simpleString(), f.nullable) for f in st.fields]
-
-    # ---------------------------------------------------------------- segments
-    def _note(self, name: str) -> None:
-        """Add one segment name to what is known of the table."""
-        m = _SEG.match(name)
-        if m:
-            self._keys.add(m.group("key"))
-            self._filled |= m.group("range") != "empty"
-            self._top = max(self._top, int(m.group("last") or 0))
+    # ---------------------------------------------------------------- batches
+    def _note(self, upto: int, key: str) -> None:
+        self._keys.add(key)
+        self._top = max(self._top, upto)
+        if key == MERGED:
+            self._merged = max(self._merged, upto)
 
     def _known(self) -> set[str]:
         """Keys of the committed batches. The folder is listed once per table object;
         commits made through it are added as they happen, so a commit costs the same
-        however many came before. Call :meth:`refresh` to see segments written by others."""
+        however many came before. Call :meth:`refresh` to see batches written by others."""
         with self._lock:
             if self._keys is None:
-                self._keys, self._top, self._filled = set(), 0, False
-                for name in fs.list_names(self.spark, self.path):
-                    self._note(name)
+                self._keys, self._top, self._merged = set(), 0, 0
+                for upto, key in _PARTITION.findall(fs.matching(self.spark, f"{self.path}/upto=*/batch=*")):
+                    self._note(int(upto), key)
             return self._keys
 
     def refresh(self) -> None:
@@ -117,57 +89,67 @@ class BatchTable:
     def committed(self, key: str) -> bool:
         return key in self._known()
 
-    def max_idx(self) -> int:
+    def top(self) -> int:
+        """The largest number of a batch so far."""
         with self._lock:
             self._known()
-            return max(int(self.meta.get("base_max_idx", 0)), self._top)
-
-    def commit(self, df: DataFrame, key: str, span: str = "rows") -> bool:
-        """Write ``df`` as batch ``key`` unless that batch is already committed.
+            return self._top
 
-        An empty batch is recorded by an empty marker folder, without a write job.
-        """
-        if "~" in key or "/" in key:
+    def commit(self, df: DataFrame, key: str, upto: int | None = None) -> bool:
+        """Write ``df`` as batch ``key`` unless that batch is already committed. A batch without rows leaves no trace."""
+        if not _KEY.fullmatch(key) or key == MERGED:
             raise ValueError(f"bad batch key {key!r}")
-        if self.committed(key):
-            return False
-        if span != "empty" and df.isEmpty():
-            span = "empty"
-        if span == "empty":
-            staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
-            fs.mkdirs(self.spark, staging)
-            return self._publish(staging, f"seg-{key}~empty")
-        staging = f"{self.path}/_staging/{key}-{uuid.uuid4().hex}"
-        df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.parquet(staging)
-        return self._publish(staging, f"seg-{key}~{span}")
-
-    def _publish(self, staging: str, name: str) -> bool:
-        """Move a finished staging folder into place under ``name`` (one rename)."""
-        if not fs.rename(self.spark, staging, f"{self.path}/{name}"):
-            fs.delete_own(self.spark, staging)
-            self.refresh()
-            return False
+        with self._lock:
+            if self.committed(key):
+                return False
+            upto = self.top() + 1 if upto is None else upto
+            self._write(df, key, upto)
+            return True
+
+    def _write(self, df: DataFrame, key: str, upto: int) -> None:
+        columns = [F.col(f.name).cast(f.dataType) for f in self.schema.fields]
+        (df.select(*columns, F.lit(upto).cast("long").alias("upto"), F.lit(key).alias("batch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upto", "batch").parquet(self.path))
         with self._lock:
             if self._keys is not None:
-                self._note(name)
+                self._note(upto, key)
+
+    def merge(self) -> bool:
+        """Write the batches since the last merge again as few large files; False when there is nothing to merge.
+
+        Writers and readers go on meanwhile. The small batches stay on disk for readers that began
+        earlier; :meth:`superseded` lists them for removal. Run one merge of a table at a time.
+        """
+        self.refresh()
+        with self._lock:
+            upto, start = self.top(), self._merged
+        if upto == start:
+            return False
+        small = self._files().where((F.col("batch") != MERGED) & (F.col("upto") > start) & (F.col("upto") <= upto))
+        # Spark cuts rebalanced rows into files of its advisory partition size
+        self._write(small.hint("rebalance"), MERGED, upto)
         return True
 
+    def superseded(self) -> list[str]:
+        """Folders of batches that a merge has replaced. They may go once no reader from before that merge is left."""
+        self.refresh()
+        self._known()
+        found = _PARTITION.findall(fs.matching(self.spark, f"{self.path}/upto=*/batch=*"))
+        return [f"{self.path}/upto={n}/batch={k}" for n, k in found if k != MERGED and int(n) <= self._merged]
+
     # ---------------------------------------------------------------- reading
+    def _files(self) -> DataFrame:
+        return self.spark.read.schema(T.StructType(self.schema.fields + PARTITION_COLUMNS.fields)).parquet(self.path)
+
     def read(self) -> DataFrame:
-        """All committed rows. Spark lists the segments itself, in parallel when they are many."""
-        with self._lock:
-            self.refresh()
-            self._known()
-            filled = self._filled
-        parts = [self.spark.read.schema(self.schema).parquet(p) for p in self.meta.get("base_paths", [])]
-        if filled:
-            parts.append(self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path))
-        if not parts:
+        """All committed rows, each once: merged files up to the last merge, and the batches after it."""
+        if not fs.exists(self.spark, self.path):
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        self.refresh()
+        self._known()
+        merged = F.col("batch") == MERGED
+        last = F.lit(self._merged)
+        return self._files().where((merged & (F.col("upto") <= last)) | (~merged & (F.col("upto") > last))).drop("upto", "batch")
 
 
 class EventTable(BatchTable):
@@ -181,12 +163,18 @@ class EventTable(BatchTable):
         self.kind = k
 
     def adopt(self, existing_path: str) -> bool:
-        """Create the table over rows left by earlier runs at ``existing_path``;
-        new ids continue after their largest id."""
-        if fs.exists(self.spark, f"{self.path}/{META}"):
-            return self.ensure()
-        top = rowid.max_id(self.spark.read.parquet(existing_path).select("idx"))
-        return self.ensure([existing_path], top)
+        """Create the table with the rows that earlier runs left at ``existing_path``, if it has no rows yet.
+
+        They keep their ids, and new ids continue after the largest of them."""
+        self.ensure()
+        if self._known():
+            return False
+        rows = self.spark.read.parquet(existing_path)
+        top = rowid.max_id(rows.select("idx"))
+        for f in self.schema.fields:
+            if f.name not in rows.columns:
+                rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+        return top > 0 and self.commit(rows, STORED, top)
 
     def append(self, rows: DataFrame, key: str, order: Sequence[Column | str] | None = None) -> bool:
         """Number ``rows`` after the largest stored id and commit them as batch ``key``
@@ -198,13 +186,25 @@ class EventTable(BatchTable):
         with self._lock:
             if self.committed(key):
                 return False
-            start = self.max_idx() + 1
+            start = self.top() + 1
             if order is None:
                 numbered, n = rowid.dense_index_in_place(rows, "idx", start)
             else:
                 numbered, n = rowid.dense_index(rows, order, "idx", start)
-            span = f"{start}-{start + n - 1}" if n else "empty"
-            return self.commit(numbered, key, span)
+            return n > 0 and self.commit(numbered, key, start + n - 1)
+
+    def register(self, database: str) -> str:
+        """List the table in a catalog database, if it isn't there, with text columns of limited width; returns its name.
+
+        The catalog then knows all batches so far, and Spark refuses inserts of longer text.
+        """
+        name = f"`{database}`.`{self.name}`"
+        lineage = [(f.name, f.dataType.simpleString(), None) for f in self.schema.fields if f.name.startswith("src_")]
+        columns = [(c, t, width) for _, c, t, width in table_definition(self.kind.name)] + lineage + [("upto", "BIGINT", None), ("batch", "STRING", None)]
+        listed = ", ".join(f"`{c}` {f'VARCHAR({width})' if width else t}" for c, t, width in columns)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({listed}) USING parquet PARTITIONED BY (upto, batch) LOCATION '{self.path}'")
+        self.spark.catalog.recoverPartitions(name)
+        return name
 
     def table_rows(self) -> DataFrame:
         """The rows as the table's columns (without lineage)."""

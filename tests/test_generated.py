@@ -3,10 +3,15 @@ give the same rows under any partitioning."""
 
 from __future__ import annotations
 
+import uuid
+from pathlib import Path
+
 import pytest
 
 from compare import assert_same_rows
 from eventide.plans import generated, jsonevents
+from eventide.session import new_run_dir
+from eventide.sinks.tables import EventTable
 from eventide.sources import synthetic
 
 CASES = [
@@ -50,18 +55,40 @@ def test_ranges_and_forms(spark):
     assert all(4500 < v < 5500 for v in forms.values())
 
 
-def test_tables_step_keeps_existing_rows(spark, sf001):
-    from eventide.session import new_run_dir
-    from eventide.sinks.tables import EventTable
+@pytest.fixture
+def database(spark):
+    name = f"tables_test_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_run_dir(spark, name)}'")
+    yield name
+    spark.sql(f"DROP DATABASE {name} CASCADE")
+
+
+def test_tables_step_keeps_existing_rows(spark, sf001, database):
     root = new_run_dir(spark, "tables-test")
     existing = {"buy": f"{sf001}/stored_buy_rows.parquet"}
-    generated.ensure_event_tables(spark, root, existing)
-    generated.ensure_event_tables(spark, root, existing)
+    generated.ensure_event_tables(spark, root, database, existing)
+    generated.ensure_event_tables(spark, root, database, existing)
     table = EventTable(spark, f"{root}/buy_events", "buy")
-    assert table.read().count() == spark.read.parquet(existing["buy"]).count()
+    stored = spark.read.parquet(existing["buy"])
+    assert table.read().count() == stored.count() == spark.table(f"{database}.buy_events").count()
+    assert table.table_rows().exceptAll(stored).isEmpty()
     assert EventTable(spark, f"{root}/click_events", "click").read().count() == 0
 
 
+def test_catalog_table_refuses_long_text_and_other_columns(spark, database):
+    root = new_run_dir(spark, "tables-test")
+    generated.ensure_event_tables(spark, root, database)
+    insert = f"INSERT INTO {database}.buy_events (idx, session_id, upto, batch) VALUES (1, repeat('x', {{}}), 1, 'sql')"
+    spark.sql(insert.format(255))
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        spark.sql(insert.format(256))
+    assert EventTable(spark, f"{root}/buy_events", "buy").read().count() == 1
+    spark.sql(f"DROP TABLE {database}.click_events")
+    spark.sql(f"CREATE TABLE {database}.click_events (idx BIGINT, upto BIGINT, batch STRING) USING parquet PARTITIONED BY (upto, batch)")
+    with pytest.raises(ValueError, match="other columns"):
+        generated.ensure_event_tables(spark, root, database)
+
+
 def test_mix_encodes_to_decodable_messages(spark, sf0001):
     from eventide.functions import avro
     from eventide.session import read_table
@@ -90,8 +117,8 @@ def test_mix_stream_equals_the_table(spark, sf0001):
     try:
         while time.time() < deadline:
             time.sleep(2)
-            files = [f for f in __import__("glob").glob(f"{run_dir}/log/topic=*/*.parquet")]
-            if files and spark.read.parquet(f"{run_dir}/log").count() >= 300:
+            files = list(Path(f"{run_dir}/log/_spark_metadata").glob("[0-9]*"))   # one for each committed batch
+            if files and spark.read.schema("id long").parquet(f"{run_dir}/log").count() >= 300:
                 break
     finally:
         q.stop()

@@ -79,13 +79,31 @@ def test_lookup_of_stored_events_is_bounded_in_the_scan(spark, capsys):
     assert store.read().count() == 60
 
 
-def test_commits_are_noted_once_and_replays_add_nothing(spark):
+def test_replayed_batches_add_nothing(spark):
     table = BatchTable(spark, new_run_dir(spark, "batches"), spark.range(1).schema)
     table.ensure()
-    for i in range(1000):
-        table.commit(spark.range(0), f"b{i}", "empty")
     assert table.read().count() == 0
+    table.commit(spark.range(0), "none")
     assert table.commit(spark.range(3), "rows")
-    assert not table.commit(spark.range(3), "rows") and not table.commit(spark.range(3), "b7")
+    assert not table.commit(spark.range(3), "rows")
     other = BatchTable(spark, table.path, table.schema)
-    assert other.committed("b999") and other.read().count() == 3
+    assert other.committed("rows") and not other.commit(spark.range(3), "rows") and other.read().count() == 3
+
+
+def test_merged_batches_read_the_same(spark):
+    table = BatchTable(spark, new_run_dir(spark, "merge"), spark.range(1).schema)
+    table.ensure()
+    assert not table.merge()
+    for i in range(12):
+        table.commit(spark.range(10 * i, 10 * i + 10, numPartitions=1), f"b{i}")
+    early = table.read()
+    assert len(early.inputFiles()) == 12 and table.merge()
+    merged = table.read()
+    assert len(table.superseded()) == 12 and not table.merge()
+    table.commit(spark.range(120, 130, numPartitions=1), "late")
+    # a reader from before the merge, one from after it, and one that also sees the batch after that
+    for rows, n in ((early, 120), (merged, 120), (table.read(), 130)):
+        assert sorted(r.id for r in rows.collect()) == list(range(n))
+    assert not BatchTable(spark, table.path, table.schema).commit(spark.range(3), "b3")
+    files = table.read().select(F.input_file_name().alias("f")).distinct().count()
+    assert files == 2 and table.merge() and table.read().count() == 130
