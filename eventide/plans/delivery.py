@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import ordered
+from ..operators import offsets
 from ..schemas import KINDS
 from ..session import read_table, table_path
 from ..sources import topics
@@ -41,11 +41,14 @@ FROM topic_messages
 
 def delivery_audit(coords: DataFrame) -> DataFrame:
     """Per (topic, partition): distinct messages, offset range and broker time range."""
-    per_msg = coords.groupBy("topic", "partition", "offset").agg(F.min("broker_time").alias("t"))
-    return (per_msg.groupBy("topic", "partition")
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
-                 F.min("t").alias("first_time"), F.max("t").alias("last_time")))
+    blocks = (coords.groupBy("topic", "partition", offsets.block_of(F.col("offset")).alias("block"))
+              .agg(F.bitmap_count(offsets.bitmap(F.col("offset"))).alias("messages"),
+                   F.min("offset").alias("first"), F.max("offset").alias("last"),
+                   F.min("broker_time").alias("early"), F.max("broker_time").alias("late")))
+    return (blocks.groupBy("topic", "partition")
+            .agg(F.sum("messages").alias("messages"),
+                 F.min("first").alias("first_offset"), F.max("last").alias("last_offset"),
+                 F.min("early").alias("first_time"), F.max("late").alias("last_time")))
 
 
 def delivery_audit_job(spark: SparkSession, base: str) -> DataFrame:
@@ -60,16 +63,9 @@ FROM topic_messages GROUP BY topic, "partition"
 
 
 def offset_gaps(coords: DataFrame) -> DataFrame:
-    """Gaps between consecutive distinct offsets of each topic partition.
-
-    Uses the segmented scan, so one very large partition is spread over many tasks.
-    """
-    offsets = coords.select("topic", "partition", "offset").distinct()
-    prev = ordered.previous_in_order(offsets, ["topic", "partition"], ["offset"], ["offset"])
-    return (prev.where(F.col("prev_exists") & (F.col("offset") - F.col("prev_offset") > 1))
-            .select("topic", "partition", F.col("prev_offset").alias("after_offset"),
-                    F.col("offset").alias("before_offset"),
-                    (F.col("offset") - F.col("prev_offset") - 1).alias("missing")))
+    """Gaps between consecutive distinct offsets of each topic partition."""
+    return (offsets.gaps(coords, ["topic", "partition"])
+            .withColumn("missing", F.col("before_offset") - F.col("after_offset") - 1))
 
 
 def offset_gap_report_job(spark: SparkSession, base: str) -> DataFrame:
@@ -127,16 +123,19 @@ FROM m GROUP BY topic, value HAVING count(*) >= 2
 def reconcile(reports: DataFrame, coords: DataFrame) -> DataFrame:
     """Per topic: ok and failed reports, ok reports naming no stored message, and
     stored messages that no ok report names."""
-    msgs = coords.select("topic", "partition", "offset").distinct().withColumn("stored", F.lit(1))
+    msgs = coords.select("topic", "partition", "offset")
     ok = reports.where(F.col("error").isNull())
-    named = ok.select("topic", "partition", "offset").distinct().withColumn("named", F.lit(1))
     per_report = (reports.groupBy("topic")
                   .agg(F.sum(F.col("error").isNull().cast("long")).alias("ok_reports"),
                        F.sum(F.col("error").isNotNull().cast("long")).alias("failed_reports")))
     missing = (ok.join(msgs, ["topic", "partition", "offset"], "left_anti")
                .groupBy("topic").agg(F.count(F.lit(1)).alias("ok_missing")))
-    unreported = (msgs.join(named, ["topic", "partition", "offset"], "left_anti")
-                  .groupBy("topic").agg(F.count(F.lit(1)).alias("unreported")))
+    # what the messages add to the reported offsets
+    both = msgs.withColumn("named", F.lit(None).cast("long")).union(
+        ok.select("topic", "partition", "offset", F.col("offset").alias("named")).where("partition is not null and offset is not null"))
+    unreported = (both.groupBy("topic", "partition", offsets.block_of(F.col("offset")).alias("block"))
+                  .agg((F.bitmap_count(offsets.bitmap(F.col("offset"))) - F.bitmap_count(offsets.bitmap(F.col("named")))).alias("n"))
+                  .groupBy("topic").agg(F.sum("n").alias("unreported")))
     topics_all = reports.select("topic").union(msgs.select("topic")).distinct()
     out = (topics_all.join(per_report, "topic", "left").join(missing, "topic", "left")
            .join(unreported, "topic", "left"))

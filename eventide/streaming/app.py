@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from ..operators.offsets import SeenOffsets
 from ..plans.delivery import committed_positions
 from ..schemas import BUY, CLICK
 from ..sinks.console import ConsoleSink
@@ -69,7 +70,9 @@ def _source(spark: SparkSession, cfg: IngestConfig, topic: str, group: str):
 def _targets(spark: SparkSession, cfg: IngestConfig, kind: str, table: str) -> Targets:
     t = Targets(quarantine=quarantine_table(spark, f"{cfg.checkpoints}/quarantine/{kind}"),
                 console=ConsoleSink(cfg.console_lines) if cfg.console_lines else None,
-                strict=cfg.strict)
+                strict=cfg.strict,
+                # Kafka gives each offset once; a Parquet log can list a segment again
+                seen=SeenOffsets(spark, f"{cfg.checkpoints}/seen/{kind}") if cfg.log else None)
     if cfg.jdbc_url:
         t.jdbc = JdbcEventSink(spark, cfg.jdbc_url, kind, table, cfg.user, cfg.password, cfg.driver)
     if cfg.tables:

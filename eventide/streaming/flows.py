@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import eventtime
+from ..operators.offsets import SeenOffsets
 from ..plans import delivery
 from ..schemas import BUY, BY_NAME, CLICK, KINDS
 from ..session import new_run_dir, read_table, table_path
@@ -54,7 +55,7 @@ def event_targets(spark: SparkSession, run_dir: str, kind: str, console_log: boo
     return Targets(table=EventTable(spark, f"{run_dir}/tables/{k.table}", kind),
                    quarantine=quarantine_table(spark, f"{run_dir}/quarantine/{k.name}"),
                    console=ConsoleSink(console_limit, log) if (console_log or console_limit) else None,
-                   strict=strict)
+                   strict=strict, seen=SeenOffsets(spark, f"{run_dir}/seen/{k.name}"))
 
 
 def run_kinds(spark: SparkSession, log_path: str, run_dir: str, kinds=KINDS, encoding: str = "avro",
@@ -280,7 +281,8 @@ def jdbc_targets(spark: SparkSession, run_dir: str, url: str, kind: str, **optio
     """Database table and quarantine sinks for one kind."""
     from ..sinks.jdbc import JdbcEventSink
     return Targets(jdbc=JdbcEventSink(spark, url, kind, **options),
-                   quarantine=quarantine_table(spark, f"{run_dir}/quarantine/{kind}"))
+                   quarantine=quarantine_table(spark, f"{run_dir}/quarantine/{kind}"),
+                   seen=SeenOffsets(spark, f"{run_dir}/seen/{kind}"))
 
 
 def run_jdbc(spark: SparkSession, base: str, name: str, kinds=KINDS) -> dict:

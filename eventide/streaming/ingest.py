@@ -3,7 +3,7 @@
 Each flow reads one topic as a stream and handles every micro-batch in one
 ``foreachBatch`` call:
 
-1. one row per message (a segment listed twice counts once);
+1. one row per message (a segment listed twice counts once, also when it comes again in a later batch);
 2. decode with the topic's schema (Avro, or the JSON rules for JSON topics);
 3. keep events with a session id, print them to the console as decoded;
 4. turn exactly ``''`` into null and apply the 255-character rule;
@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions import jsonrules
 from ..operators import decoding
+from ..operators.offsets import SeenOffsets
 from ..plans import jsonevents
 from ..schemas import BY_NAME
 from ..sinks.console import ConsoleSink
@@ -55,6 +56,7 @@ class Targets:
     console: ConsoleSink | None = None
     strict: bool = False
     extra: list = field(default_factory=list)   # sinks with write(rows, key) and ensure()
+    seen: SeenOffsets | None = None       # offsets of earlier batches, to leave out what a log lists again
 
     def ensure(self) -> None:
         """Create the tables before any event is read, even if none arrives."""
@@ -66,6 +68,8 @@ class Targets:
             self.console.log.ensure()
         if self.jdbc is not None:
             self.jdbc.ensure()
+        if self.seen is not None:
+            self.seen.ensure()
         for sink in self.extra:
             sink.ensure()
 
@@ -117,7 +121,8 @@ def table_frame(rows: DataFrame, kind: str) -> DataFrame:
 def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encoding: str = "avro",
                  dedupe: bool = True) -> None:
     """Handle one micro-batch of raw messages of ``kind``'s topic."""
-    decoded = decode_batch(batch, kind, encoding, dedupe).persist()
+    fresh = targets.seen.unseen(batch) if targets.seen is not None else batch
+    decoded = decode_batch(fresh, kind, encoding, dedupe).persist()
     try:
         kept, good, bad = split_batch(decoded)
         if targets.strict:
@@ -137,6 +142,8 @@ def ingest_batch(batch: DataFrame, key: str, kind: str, targets: Targets, encodi
             targets.jdbc.append(frame.select(*[c for c, _ in BY_NAME[kind].columns]), key)
         for sink in targets.extra:
             sink.write(good, key)
+        if targets.seen is not None:
+            targets.seen.add(decoded, key)
     finally:
         decoded.unpersist()
 

@@ -160,3 +160,18 @@ def test_kafka_start_positions_from_commits(spark, sf001, duck):
         SELECT "partition"::VARCHAR, arg_max(committed_offset, (committed_at, committed_offset))
         FROM consumer_offsets WHERE group_id = 'Buy-group' AND topic = 'buy_events' GROUP BY 1""").fetchall())
     assert starts == want
+
+
+def test_segment_listed_again_in_a_later_file_adds_nothing(spark, sf0001):
+    """The log arrives in three files: its first part, the same part with all that follows, and all of it again."""
+    run_dir = new_run_dir(spark, "replayed-file")
+    log = spark.read.parquet(f"{sf0001}/topic_messages.parquet").where("topic = 'buy_events'")
+    middle = log.approxQuantile("offset", [0.5], 0)[0]
+    want = sum(v for k, v in expected_rows(f"{sf0001}/topic_messages.parquet").items() if k[0] == "buy_events")
+    for part in (log.where(F.col("offset") <= middle), log, log):
+        part.coalesce(1).write.mode("append").parquet(f"{run_dir}/log")
+        # a new object each time, as after a restart of the application
+        targets = flows.run_kinds(spark, f"{run_dir}/log", run_dir, [BUY])["buy"]
+        rows = targets.table.read().select("idx", "src_partition", "src_offset").collect()
+        assert len({r[1:] for r in rows}) == len({r.idx for r in rows}) == len(rows)
+    assert len(rows) == want
