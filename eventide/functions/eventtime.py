@@ -29,6 +29,26 @@ def event_time(c: Column) -> Column:
     return F.when(shaped & (_part(c, 18, 2) < F.lit(60)), made)
 
 
+_ANY_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2}(?:\.[0-9]{1,6})?)(Z|[+-][0-9]{2}:[0-5][0-9])?\z"
+_EPOCH_MILLIS = r"^[0-9]{13}\z"
+
+
+def any_time(c: Column) -> Column:
+    """The instant written in ``c`` in any of the usual ways, or null.
+
+    Read are a date and a time with a ``T`` or one space between them, up to six decimals, and ``Z``, an offset of up
+    to 14 hours or nothing (which means UTC); and 13 digits, the milliseconds since 1970.
+    """
+    part = lambda i: F.regexp_extract(c, _ANY_PATTERN, i)
+    made = F.try_make_timestamp(*[part(i).try_cast("int") for i in range(1, 6)], part(6).try_cast("decimal(8,6)"), F.lit("UTC"))
+    zone = part(7)
+    minutes = F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int")
+    shift = F.when(zone.isin("", "Z"), 0).when(minutes <= 14 * 60, F.when(F.startswith(zone, F.lit("-")), -minutes).otherwise(minutes))
+    written = F.timestamp_micros(F.unix_micros(made) - shift.cast("long") * 60_000_000)
+    return (F.when(c.rlike(_EPOCH_MILLIS), F.timestamp_millis(c.try_cast("long")))
+            .when(c.rlike(_ANY_PATTERN) & (part(6).try_cast("decimal(8,6)") < 60), written))
+
+
 def event_date(c: Column) -> Column:
     """UTC calendar date of the event time (null when there is none)."""
     return F.when(event_time(c).isNotNull(), F.to_date(F.substring(c, 1, 10)))

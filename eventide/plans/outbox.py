@@ -7,13 +7,16 @@ buys have a null ``category`` and clicks null ``price`` and ``quantity``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import avro
 from ..operators import cleaning, rowid
-from ..schemas import BUY, CLICK, KINDS
+from ..schemas import BUY, CLICK, KINDS, MESSAGE_SCHEMA
 from ..session import materialize, new_run_dir, read_table
+from ..sinks import fs
 from . import messages as M
 
 OUTBOX = "outbox_events"
@@ -179,18 +182,63 @@ FROM ev LEFT JOIN own ON ev.topic = own.topic
 """
 
 
-def assign_log_positions(encoded: DataFrame, partitions: int = 6) -> DataFrame:
-    """Give each encoded message a partition and a dense offset within it, as a
+def log_ends(log: DataFrame) -> DataFrame:
+    """The offset that each topic partition of a log would give its next message: topic, partition, next."""
+    return log.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
+
+
+def assign_log_positions(encoded: DataFrame, partitions: int = 6, ends: DataFrame | None = None) -> DataFrame:
+    """Give each encoded message a partition and an offset, dense within it, as a
     broker appending the messages would. Messages without a key are spread by a
-    hash of their id."""
-    staged = encoded.withColumn("partition", F.pmod(F.xxhash64("event_id"), F.lit(partitions)).cast("int"))
+    hash of their id, over the topic's partitions in ``ends`` (see :func:`log_ends`), where its
+    offsets go on, or over ``partitions`` new ones."""
+    place = F.xxhash64("event_id")
+    if ends is None:
+        staged = encoded.withColumn("partition", F.pmod(place, F.lit(partitions)).cast("int"))
+    else:
+        # both small frames have a row per topic or topic partition
+        known = ends.groupBy("topic").agg(F.array_sort(F.collect_list("partition")).alias("known"))
+        staged = (encoded.join(F.broadcast(known), "topic", "left")
+                  .withColumn("partition", F.coalesce(F.get("known", F.pmod(place, F.size("known"))), F.pmod(place, F.lit(partitions))).cast("int")).drop("known"))
     numbered = rowid.with_dense_index(staged, ["topic", "partition", "event_id"], "__n", 0)
     first = numbered.groupBy("topic", "partition").agg(F.min("__n").alias("__first"))
+    if ends is not None:
+        first = first.join(ends, ["topic", "partition"], "left").withColumn("__first", F.col("__first") - F.coalesce("next", F.lit(0))).drop("next")
     # one row per topic partition
     return (numbered.join(F.broadcast(first), ["topic", "partition"])
             .withColumn("offset", F.col("__n") - F.col("__first")).drop("__n", "__first"))
 
 
+def as_log(placed: DataFrame) -> DataFrame:
+    """Messages with their positions as rows of a topic log."""
+    return placed.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
+                         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+
+
+def publish_to_filled_topics(encoded: DataFrame, log_path: str, sends: str, send: str) -> DataFrame:
+    """Append encoded messages to the topic log at ``log_path`` once, and return them with their positions.
+
+    ``send`` names this send. Its messages' positions, which continue those in the log, are stored under
+    ``sends`` before any message is written. A retry with the same name finds them there and adds only what
+    is missing from the log; a new name sends all messages again. One send runs at a time.
+    """
+    spark = encoded.sparkSession
+    plan = f"{sends}/{send}"
+    log = spark.read.schema(MESSAGE_SCHEMA).parquet(log_path)
+    if not fs.exists(spark, f"{plan}.ready"):
+        encoded = materialize(encoded.select("event_id", "topic", "value"), "encoded")
+        refuse_unencoded(encoded)
+        attempt = f"{plan}-{uuid.uuid4().hex[:12]}"
+        assign_log_positions(encoded, ends=log_ends(log)).select("event_id", "topic", "partition", "offset", "value").write.parquet(attempt)
+        fs.write_text(spark, f"{plan}.ready", attempt)
+    placed = spark.read.parquet(spark.read.text(f"{plan}.ready").first()[0])
+    # only the part of the log behind the first planned offset can hold messages of this send
+    first = placed.groupBy("topic", "partition").agg(F.min("offset").alias("first"))
+    there = log.join(F.broadcast(first), ["topic", "partition"]).where("offset >= first").select("topic", "partition", "offset")
+    as_log(placed.join(there, ["topic", "partition", "offset"], "left_anti")).write.mode("append").parquet(log_path)
+    return placed
+
+
 def publish_to_folder(encoded: DataFrame, path: str, partitions: int = 6) -> DataFrame:
     """Publish encoded messages to a Parquet topic log at ``path``, one folder per
     topic, and return the delivery report (topic, partition, offset per message).
@@ -198,12 +246,16 @@ def publish_to_folder(encoded: DataFrame, path: str, partitions: int = 6) -> Dat
     A failed write fails the job: no message is dropped silently.
     """
     placed = assign_log_positions(encoded, partitions)
-    log = placed.select(F.lit(None).cast("binary").alias("key"), "value", "topic", "partition", "offset",
-                        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
-    log.write.mode("append").partitionBy("topic").parquet(path)
+    as_log(placed).write.mode("append").partitionBy("topic").parquet(path)
     return placed.select("event_id", "topic", "partition", "offset")
 
 
+def refuse_unencoded(encoded: DataFrame) -> None:
+    """Fail if a message has no value, because its topic has no registered schema."""
+    if not encoded.where(F.col("value").isNull()).isEmpty():
+        raise ValueError("no schema is registered for the topic of some events")
+
+
 def publish_with_reports(encoded: DataFrame, log_path: str, report_path: str) -> DataFrame:
     """Publish encoded messages to the log at ``log_path`` and store the delivery reports.
 

@@ -19,19 +19,22 @@ from .stored import all_events, line_total
 VISIT_GAP_SECONDS = 30 * 60
 
 
+def with_repeats(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one table with its ``table_name``, the row id before each (``prev_idx``), and ``repeats``: true for a row
+    equal in every column but ``idx`` to the row just before it, as a retried flush writes it. Nulls count as equal."""
+    cols = [c for c in rows.columns if c != "idx"]
+    prev = ordered.previous_in_order(rows.withColumn("table_name", F.lit(name)), ["table_name"], ["idx"], ["idx", *cols])
+    same = F.col("prev_exists")
+    for c in cols:
+        same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    return prev.select("table_name", *rows.columns, "prev_idx", same.alias("repeats"))
+
+
 def duplicate_rows(buys: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Rows equal in every column but ``idx`` to the row just before them (by idx)
-    in the same table, as a retried flush writes them. Nulls count as equal."""
-    out = []
-    for name, df in (("buy_events", buys), ("click_events", clicks)):
-        cols = [c for c in df.columns if c != "idx"]
-        prev = ordered.previous_in_order(df.withColumn("table_name", F.lit(name)), ["table_name"], ["idx"],
-                                         ["idx", *cols])
-        same = F.col("prev_exists")
-        for c in cols:
-            same = same & F.col(c).eqNullSafe(F.col(f"prev_{c}"))
-        out.append(prev.where(same).select("table_name", "idx", F.col("prev_idx").alias("previous_idx")))
-    return out[0].unionByName(out[1])
+    """Rows that a retried flush wrote twice, in both tables."""
+    found = [with_repeats(rows, name).where("repeats").select("table_name", "idx", F.col("prev_idx").alias("previous_idx"))
+             for name, rows in (("buy_events", buys), ("click_events", clicks))]
+    return found[0].unionByName(found[1])
 
 
 def duplicate_stored_rows_report_job(spark: SparkSession, base: str) -> DataFrame:

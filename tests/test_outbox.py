@@ -43,3 +43,31 @@ def test_width_rule_edges(spark):
     got = cleaning.enforce_column_width(df, ["itemId"]).collect()
     assert [(len(r.itemId) if r.itemId else None, r.too_long) for r in got] == [
         (255, False), (255, False), (256, True), (261, True), (None, False), (300, True)]
+
+
+def test_sends_into_filled_topics_continue_their_offsets(spark, sf0001):
+    """Two sends and a retry of the first one, which had stopped halfway, into a log with messages of the buy topic only."""
+    from eventide.session import new_run_dir, read_table
+    from eventide.streaming import flows
+    run_dir = new_run_dir(spark, "filled-test")
+    log, sends = f"{run_dir}/log", f"{run_dir}/sends"
+    read_table(spark, sf0001, "topic_messages").where("topic = 'buy_events'").write.parquet(log)
+    before = {(r.topic, r.partition, r.offset) for r in spark.read.parquet(log).collect()}
+    encoded = outbox.encode_events(read_table(spark, sf0001, "outbox_events"), read_table(spark, sf0001, "schema_subjects"))
+    first = outbox.publish_to_filled_topics(encoded, log, sends, "first").collect()
+    outbox.publish_to_filled_topics(encoded, log, sends, "first")
+    # a run that stopped halfway: its positions are planned and part of its messages are written
+    plan = outbox.assign_log_positions(encoded, ends=outbox.log_ends(spark.read.parquet(log)))
+    plan.write.parquet(f"{sends}/planned")
+    spark.createDataFrame([(f"{sends}/planned",)], "v string").coalesce(1).write.text(f"{sends}/second.ready")
+    outbox.as_log(spark.read.parquet(f"{sends}/planned").where("event_id % 3 = 0")).write.mode("append").parquet(log)
+    second = outbox.publish_to_filled_topics(encoded, log, sends, "second").collect()
+    place = lambda r: (r.topic, r.partition, r.offset)
+    assert len(first) == len(second) == encoded.count()
+    after = [place(r) for r in spark.read.parquet(log).where("timestamp > current_date() - interval 2 days").collect()]
+    assert sorted(after) == sorted(map(place, first + second)) and not set(after) & before
+    parts = {p[1] for p in before}
+    ends = {p: max(o for _, q, o in before if q == p) for p in parts}
+    assert all(r.partition in parts and r.offset > ends[r.partition] for r in first if r.topic == "buy_events")
+    # a flow reads the old and the new messages
+    assert flows.run_kinds(spark, log, new_run_dir(spark, "filled-ingest"))["click"].table.read().count() > 0
