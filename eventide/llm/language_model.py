@@ -1,20 +1,16 @@
-"""Judge text by its perplexity under a word model trained on trusted text.
+"""Judge text by its perplexity under a Kneser-Ney model trained on trusted text.
 
-The model is an interpolated Kneser-Ney model over pairs of words. Its table holds every word
-and pair of the trusted text, so it grows with that text and is never on one machine: it
-is dealt into shards by the words' hashes. Documents' words and pairs are dealt the same way, and
-each shard adds up what it knows of a document. This works because a text's log probability
-is a sum with one value for each known word and pair (``word_values``). Unknown words are spelled, with
-a small model over runs of byte classes (``symbols``) that every task has.
+The model is an interpolated modified Kneser-Ney model over runs of ORDER bytes, with three discounts an order. Its table grows with the text it has counted. Longer runs
+that occur once are left out, as usual, and their share goes to the shorter runs.
 
-What only a document itself brought into the model does not count for it, so trusted
-documents are judged like unseen ones.
+Counts become probabilities by joins and sums that are dealt by run, so no machine needs the whole
+table. To score documents, a table of up to ``MODEL_ROWS`` rows is sent to every task. A larger one stays where it
+is: the documents' own counts of runs are joined to it and summed up by document. Both ways give the same result.
 
-Repeated common words cost a word model little, but spelled byte by byte they look odd. So every
-document has two surprises, under the word model and spelled as a whole. It is rejected if one of them
-lies far above the usual range of trusted text in its language: above the upper quartile by ``spread`` times the distance between the quartiles. A language
-without trusted text takes the quartiles of all its documents. A short text's mean is
-uncertain, so the limit gives it more room.
+A document is rejected if its surprise lies far above the usual range of trusted text in its language: above
+the upper quartile by ``spread`` times the distance between the quartiles. A model knows the texts it has counted too well
+to set limits by them, so half of the trusted texts train it and the others set the limits. A language without such text takes the
+quartiles of all its documents. A short text's mean is uncertain, so the limit gives it more room.
 
 Defined results: null, empty and blank texts have no perplexity and are kept (length is not judged
 here); a null language is a language of its own; without trusted text every document is kept.
@@ -22,271 +18,210 @@ here); a null language is a language of its own; without trusted text every docu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bloom import bit_table, maybe_in, maybe_member
-from eventide.llm.words import SPACES, mix, small_batches, text_parts, word_hashes
+from eventide.llm.bloom import maybe_member
+from eventide.llm.words import small_batches, text_parts
 from eventide.session import materialize, read_table
 
-ORDER, SYMBOL_BITS = 3, 7
-#: Stands before and after every text's words.
-EDGE = np.uint64(0x9E3779B97F4A7C15)
-#: Stands for all of a text's words and pairs that are certainly unknown.
-REST = np.uint64(0)
-#: A shard of the word table holds about so many words and pairs.
-SHARD_ROWS = 1 << 19
+ORDER = 5
+#: Runs of this many bytes or more must occur twice to be in the table.
+PRUNED_FROM = 4
+#: A model with so many rows or fewer (about 16 bytes each) is sent to every task.
+MODEL_ROWS = 1 << 22
 #: Up to so many languages, their limits are sent to every task; beyond, they are joined by a shuffle.
 MANY_LANGUAGES = 10_000
-RUNS = 1 << (ORDER * SYMBOL_BITS)
-
-
-def symbols() -> np.ndarray:
-    """The symbol of each byte: a-z, the common signs and the first bytes of other letters have their own; capitals,
-    digits and other signs share one each; later bytes of letters share one with the other case in most alphabets."""
-    out = np.full(256, 127, np.uint32)
-    out[97:123] = np.arange(26)
-    out[65:91], out[48:58], out[[9, 10, 11, 12, 13]], out[32] = 26, 27, 28, 29
-    for k, sign in enumerate(b".,!?'\"-|#*$%&<>", 30):
-        out[sign] = k
-    out[128:192] = 45 + np.arange(64) % 32
-    out[192:] = 77 + np.minimum(np.arange(64), 48)
-    return out
-
-
-_SYMBOLS = symbols()
+#: A task adds up its counts until it holds so many runs.
+HELD_RUNS = 1 << 21
 
 
 def runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte's run of ORDER symbols that ends there, and each text's bounds; a text begins after line breaks."""
+    """For every byte of the texts, the run of ORDER bytes that ends there, as a number; and each text's bounds.
+
+    A text begins after line breaks.
+    """
     pad = b"\n" * (ORDER - 1)
-    data = _SYMBOLS[np.frombuffer(pad + pad.join(texts), np.uint8)]
-    n = len(data) - ORDER + 1
-    codes = np.zeros(n, np.uint32)
+    data = np.frombuffer(pad + pad.join(texts), np.uint8).astype(np.uint64)
+    codes = np.zeros(len(data) - ORDER + 1, np.uint64)
     for k in range(ORDER):
-        codes = (codes << np.uint32(SYMBOL_BITS)) | data[k : k + n]
+        codes = (codes << np.uint64(8)) | data[k : k + len(codes)]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    ends = np.cumsum(sizes + ORDER - 1) - (ORDER - 1)
-    return codes, np.column_stack([ends - sizes, ends])
+    inside = np.arange(sizes.sum()) + np.repeat(np.arange(len(texts)) * (ORDER - 1), sizes)
+    return codes[inside], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def count_runs(texts: DataFrame) -> DataFrame:
-    """How often each run of symbols occurs in ``texts`` (text): key, n."""
+    """How often each run occurs in ``texts`` (text): key, n."""
+
+    def added(parts: list) -> tuple[np.ndarray, np.ndarray]:
+        keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return keys, np.bincount(place, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+
+    def as_batch(counted: tuple) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in counted], ["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(RUNS, np.int64)
+        none = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        held, size = [none], 0
         for batch in batches:
             for _, part in text_parts(batch.column(0)):
-                codes, bounds = runs(part)
-                inside = np.zeros(len(codes) + 1, np.int8)
-                np.add.at(inside, bounds[:, 0], 1)
-                np.add.at(inside, bounds[:, 1], -1)
-                np.add.at(seen, codes[np.cumsum(inside[:-1]) > 0], 1)
-        keys = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(seen[keys])], ["key", "n"])
+                held.append(np.unique(runs(part)[0], return_counts=True))
+                size += len(held[-1][0])
+                if size > HELD_RUNS:
+                    held = [added(held)]
+                    size = len(held[0][0])
+                    if size > HELD_RUNS // 2:
+                        yield as_batch(held[0])
+                        held, size = [none], 0
+        yield as_batch(added(held))
 
     return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _order(counts: DataFrame, lower: DataFrame | None, order: int) -> tuple[DataFrame, DataFrame]:
-    """One order's discounted probabilities (key, p) and its contexts' weights of the lower order (context, weight)."""
-    few = counts.agg(*[F.sum((F.col("n") == k).cast("double")).alias(f"n{k}") for k in range(1, 5)]).first()
-    n1, n2, n3, n4 = (max(1.0, few[f"n{k}"] or 0) for k in range(1, 5))
-    y = n1 / (n1 + 2 * n2)
-    cut = [min(max(k - (k + 1) * y * after / n, 0.0), k) for k, n, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    context = F.shiftright("key", SYMBOL_BITS)
-    taken = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-    totals = (counts.groupBy(context.alias("context"))
-              .agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("weight")))
-    joined = counts.withColumn("context", context).join(totals, "context")
-    own = (F.col("n") - taken) / F.col("total")
-    if lower is None:
-        p = own + F.col("weight") / (1 << SYMBOL_BITS)
-    else:
-        lower = lower.select(F.col("key").alias("short"), F.col("p").alias("below"))
-        joined = joined.withColumn("short", F.col("key").bitwiseAND((1 << (order - 1) * SYMBOL_BITS) - 1)).join(lower, "short")
-        p = own + F.col("weight") * F.col("below")
-    return joined.select("key", p.alias("p")), totals.select("context", "weight")
+def ending(key: Column, length: int) -> Column:
+    """The last ``length`` bytes of a run."""
+    return key.bitwiseAND((1 << 8 * length) - 1)
 
 
-def train(texts: DataFrame) -> np.ndarray:
-    """The natural log of each run's last symbol's probability after the symbols before it, for all possible runs.
+def probabilities(counts: DataFrame, below: DataFrame | None, length: int) -> tuple[DataFrame, DataFrame]:
+    """One order of the model: each run's probability (key, p, kept), and what each context leaves to shorter runs (key, p).
 
-    All of the trusted ``texts`` (text) is counted.
+    A run that isn't kept has just the probability that its context and the shorter run give it.
     """
-    counts = {ORDER: count_runs(texts).persist()}
-    for m in range(ORDER - 1, 0, -1):
-        short = F.col("key").bitwiseAND((1 << m * SYMBOL_BITS) - 1)
-        counts[m] = counts[m + 1].groupBy(short.alias("key")).agg(F.count("*").alias("n")).persist()
-    p, below = np.full(1, 1 / (1 << SYMBOL_BITS), np.float32), None
-    for m in range(1, ORDER + 1):
-        below, weights = _order(counts[m], below, m)
-        found, seen = weights.toArrow(), below.toArrow()
-        weight = np.ones(1 << (m - 1) * SYMBOL_BITS, np.float32)
-        weight[found["context"].to_numpy()] = found["weight"].to_numpy()
-        p = np.repeat(weight, 1 << SYMBOL_BITS) * np.tile(p, 1 << SYMBOL_BITS)
-        p[seen["key"].to_numpy()] = seen["p"].to_numpy()
-    for frame in counts.values():
-        frame.unpersist()
-    return np.log(p, out=p)
-
-
-def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with EDGE after each text's last, of the pairs that end there, and each one's text."""
-    words, bounds = word_hashes(texts)
-    last = np.insert(words, bounds[1:], EDGE)
-    first = np.concatenate([[EDGE], last[:-1]])
-    return last, first, np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
-
-
-def pair_keys(first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0xD6E8FEB86659FD93) + last)
-
-
-def spelling(texts: list[bytes], model: np.ndarray) -> np.ndarray:
-    """The log probability of each word's bytes, with the space after it, and 0 for each text's EDGE."""
-    pad = b"\n" * (ORDER - 1)
-    codes, bounds = runs([t + b"\n" for t in texts])
-    total = np.concatenate([[0.0], np.cumsum(model[codes], dtype=np.float64)])
-    space = np.isin(np.frombuffer(pad.join([t + b"\n" for t in texts]) + pad, np.uint8), list(SPACES))
-    starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
-    text = np.searchsorted(bounds[:, 0], starts, side="right") - 1
-    ends = np.minimum(np.append(starts[1:], len(codes)), bounds[text, 1])
-    return np.insert(total[ends] - total[starts], np.searchsorted(text, np.arange(len(texts)), side="right"), 0.0)
-
-
-def count_pairs(trusted: DataFrame) -> DataFrame:
-    """How often each pair of words occurs in ``trusted`` (tag, text), and the smallest and largest tag of its documents: first, last, n, low, high."""
+    few = counts.agg(*[F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5)]).first()
+    n1, n2, n3, n4 = (max(1.0, few[f"n{k}"]) for k in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    cut = [min(max(k - (k + 1) * y * after / n, 0.1), k) for k, n, after in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+    once = 1.0 if length >= PRUNED_FROM else cut[0]
+    taken = F.when(F.col("n") == 1, once).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+    context = F.shiftright("key", 8).alias("context")
+    totals = counts.groupBy(context).agg(F.sum("n").alias("total"), (F.sum(taken) / F.sum("n")).alias("left"))
+    joined = counts.select("key", "n", context).join(totals, "context")
+    shorter = F.lit(1 / 256)
+    if below is not None:
+        joined = joined.withColumn("short", ending(F.col("key"), length - 1)).join(below.select(F.col("key").alias("short"), F.col("p").alias("shorter")), "short")
+        shorter = F.col("shorter")
+    p = joined.select("key", ((F.col("n") - taken) / F.col("total") + F.col("left") * shorter).alias("p"),
+                      (F.lit(length < PRUNED_FROM) | (F.col("n") > 1)).alias("kept"))
+    return p, totals.select(F.col("context").alias("key"), F.col("left").alias("p"))
+
+
+def train(texts: DataFrame) -> DataFrame:
+    """The model of all trusted ``texts`` (text): length, context (whether the row is a context's), key and value.
+
+    A run's value is the log probability of its last byte after the others. A run without a row has its context's value, if
+    that has a row, plus the value of the run without its first byte.
+    """
+    counts = {ORDER: materialize(count_runs(texts), "run-counts")}
+    for length in range(ORDER - 1, 0, -1):
+        # shorter runs count by how many different bytes come before them
+        counts[length] = materialize(counts[length + 1].groupBy(ending(F.col("key"), length).alias("key")).agg(F.count("*").alias("n")), "run-counts")
+    rows, below = [], None
+    for length in range(1, ORDER + 1):
+        found, left = probabilities(counts[length], below, length)
+        below = materialize(found, "run-probabilities")
+        rows += [p.select(F.lit(length).alias("length"), F.lit(context).alias("context"), "key", F.log("p").cast("float").alias("value"))
+                 for context, p in ((False, below.where("kept")), (True, left))]
+    return materialize(functools.reduce(DataFrame.union, rows), "run-model")
+
+
+def resolve(wanted: DataFrame, model: list[DataFrame], length: int) -> DataFrame:
+    """The value of every run in ``wanted`` (key, of ``length`` bytes), found by joins with the model's parts, two for each length."""
+    value = F.lit(float(-np.log(256)))
+    for k in range(1, length + 1):
+        own, left = (model[2 * k - 2 + c].select(F.col("key").alias(f"key_{c}"), F.col("value").alias(f"{name}_{k}")) for c, name in ((0, "own"), (1, "left")))
+        wanted = (wanted.join(own, ending(F.col("key"), k) == F.col("key_0"), "left").drop("key_0")
+                  .join(left, F.shiftright(ending(F.col("key"), k), 8) == F.col("key_1"), "left").drop("key_1"))
+        value = F.coalesce(f"own_{k}", F.coalesce(f"left_{k}", F.lit(0.0)) + value)
+    return wanted.select("key", value.alias("value"))
+
+
+class Scorer:
+    """The model in a task: text totals by binary search."""
+
+    def __init__(self, model: pa.Table):
+        length, context, key, value = (model[c].to_numpy() for c in ("length", "context", "key", "value"))
+        self.parts = {}
+        for k in range(1, ORDER + 1):
+            for c in (False, True):
+                chosen = np.flatnonzero((length == k) & (context == c))
+                chosen = chosen[np.argsort(key[chosen])]
+                self.parts[k, c] = key[chosen].astype(np.uint64), value[chosen].astype(np.float64)
+
+    def find(self, length: int, context: bool, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known, values = self.parts[length, context]
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return known[at] == keys, values[at]
+
+    def values(self, keys: np.ndarray) -> np.ndarray:
+        """The value of each run in ``keys``."""
+        total, left = np.zeros(len(keys)), np.arange(len(keys))
+        for length in range(ORDER, 0, -1):
+            own = keys[left] & np.uint64((1 << 8 * length) - 1)
+            hit, value = self.find(length, False, own)
+            total[left[hit]] += value[hit]
+            left, own = left[~hit], own[~hit]
+            hit, value = self.find(length, True, own >> np.uint64(8))
+            total[left[hit]] += value[hit]
+        total[left] -= np.log(256)
+        return total
+
+    def totals(self, texts: pa.Array) -> pa.Array:
+        """The total surprise of each text."""
+        out = [np.zeros(0)]
+        for _, part in text_parts(texts):
+            codes, bounds = runs(part)
+            keys, place = np.unique(codes, return_inverse=True)
+            sums = np.concatenate([[0.0], np.cumsum(self.values(keys)[place])])
+            out.append(sums[bounds[:-1]] - sums[bounds[1:]])
+        return pa.array(np.concatenate(out))
+
+
+def totals_by_join(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """The total surprise of each different text in ``docs`` (ref, text), by joins of its counted runs with the model: ref, total."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tags = batch.column(0).to_numpy()
-            for a, part in text_parts(batch.column(1)):
-                last, first, text = tokens(part)
-                keys = pair_keys(first, last)
-                order = np.argsort(keys, kind="stable")
-                at = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0]))
-                tag = tags[a + text[order]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(first[order][at].view(np.int64)), pa.array(last[order][at].view(np.int64)), pa.array(np.diff(np.append(at, len(order)))),
-                     pa.array(np.minimum.reduceat(tag, at)), pa.array(np.maximum.reduceat(tag, at))], ["first", "last", "n", "low", "high"])
-
-    return (trusted.select("tag", "text").mapInArrow(count, "first long, last long, n long, low int, high int")
-            .groupBy("first", "last").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")))
-
-
-def word_values(pairs: DataFrame) -> tuple[DataFrame, float, int]:
-    """What each known word and pair adds to a text's log probability: key, value, only (the tag of its only document, or -1).
-
-    Also the log probability that a word is unknown, and the number of rows. With c(vw) occurrences of a pair,
-    k(v) different words after v, discount d and p(w) for the word alone, the model is
-    p(w|v) = (c(vw) - d) / c(v) + b(v) p(w), where b(v) = d k(v) / c(v). So a word adds log p(w) + log b(w), the
-    latter for the word after it, and a known pair adds log(p(w|v) / (b(v) p(w))).
-    """
-    n = pairs.agg(F.count("*").alias("all"), *[F.coalesce(F.sum((F.col("n") == k).cast("long")), F.lit(0)).alias(f"n{k}") for k in (1, 2)]).first()
-    cut = min(0.95, max(0.05, n["n1"] / max(1, n["n1"] + 2 * n["n2"])))
-    span = [F.min("low").alias("low"), F.max("high").alias("high")]
-    after = pairs.groupBy(F.col("first").alias("word")).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"), *span)
-    before = pairs.groupBy(F.col("last").alias("word")).agg((F.count("*") - cut).alias("p"))
-    words = materialize(after.join(before, "word").withColumn("p", F.col("p") / max(1, n["all"])), "words")
-    known = words.count()
-    only = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise(-1).alias("only")
-    alone = words.select(F.col("word").alias("key"), (F.log("p") + F.log(cut * F.col("kinds") / F.col("total"))).cast("float").alias("value"), only)
-    both = (pairs.join(words.select(F.col("word").alias("first"), "kinds"), "first").join(words.select(F.col("word").alias("last"), "p"), "last"))
+            for at, part in text_parts(batch.column(1)):
+                codes, bounds = runs(part)
+                for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+                    keys, n = np.unique(codes[a:b], return_counts=True)
+                    ref = pa.array(np.full(len(keys), batch.column(0)[at + i].as_py()))
+                    yield pa.RecordBatch.from_arrays([ref, pa.array(keys.astype(np.int64)), pa.array(n)], ["ref", "key", "n"])
 
-    def keys(first: pa.Array, last: pa.Array) -> pa.Array:
-        return pa.array(pair_keys(first.to_numpy().view(np.uint64), last.to_numpy().view(np.uint64)).view(np.int64))
+    counted = materialize(docs.dropDuplicates(["ref"]).mapInArrow(count, "ref long, key long, n long"), "document-runs")
+    parts = [model.where((F.col("length") == k) & (F.col("context") == c)) for k in range(1, ORDER + 1) for c in (False, True)]
+    values = resolve(counted.select("key").distinct(), parts, ORDER)
+    return counted.join(values, "key").groupBy("ref").agg((-F.sum(F.col("n") * F.col("value"))).alias("total"))
 
-    pair = both.select(F.arrow_udf(keys, "long")("first", "last").alias("key"), F.log1p((F.col("n") - cut) / (cut * F.col("kinds") * F.col("p"))).cast("float").alias("value"), only)
-    return alone.union(pair), float(np.log(max(1, known) * cut / max(1, n["all"]))), known + n["all"]
 
+def surprises(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as ``doc``, with the mean surprise of its text's bytes, in nats; null for texts without words."""
+    has_words = F.col("doc.text").rlike(r"[^\x20\x09-\x0D]")
+    rows = docs.select(F.struct("*").alias("doc"))
+    if model.count() <= MODEL_ROWS:
+        scorer = docs.sparkSession.sparkContext.broadcast(Scorer(model.toArrow()))
 
-def surprises(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The negative log probability of each text of ``docs`` (ref, tag, text), and that of its spelling: ref, total, spelled. Rows that share a ref have equal texts.
+        def total(texts: pa.Array) -> pa.Array:
+            return scorer.value.totals(texts)
 
-    ``trusted`` has tag and text. A tag stands for a document: what only it brought into the model does not count for it.
-    """
-    spark = docs.sparkSession
-    spell = spark.sparkContext.broadcast(train(trusted))
-    values, unknown, size = word_values(materialize(count_pairs(trusted), "word-pairs"))
-    values = materialize(values, "word-values")
-    maybe_known = spark.sparkContext.broadcast(bit_table(values.select("key")))
-    shards = 1 << max(6, int(size // SHARD_ROWS).bit_length())
-    shard = F.col("key").bitwiseAND(shards - 1).cast("int").alias("shard")
-    table = values.groupBy(shard).agg(F.collect_list(F.struct("key", "value", "only")).alias("known"))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            refs, tags = (batch.column(k).to_numpy() for k in (0, 1))
-            for a, part in text_parts(batch.column(2)):
-                last, first, text = tokens(part)
-                keys, texts = np.concatenate([last, pair_keys(first, last)]), np.concatenate([text, text])
-                spelled = spelling(part, spell.value)
-                # every model knows EDGE, so its place is free to carry the whole text's spelling
-                cost = np.concatenate([np.where(last == EDGE, np.bincount(text, spelled)[text], spelled + unknown), np.zeros(len(last))])
-                keys = np.where(maybe_in(maybe_known.value, keys), keys, REST)
-                order = np.lexsort((texts, keys, keys & np.uint64(shards - 1)))
-                keys, texts = keys[order], texts[order]
-                at = np.flatnonzero(np.concatenate([[True], (np.diff(keys) != 0) | (np.diff(texts) != 0)]))
-                n, cost = np.diff(np.append(at, len(keys))).astype(np.uint32), np.add.reduceat(cost[order], at).astype(np.float32)
-                keys, texts = keys[at], texts[at].astype(np.uint16)
-                cuts = np.searchsorted(keys & np.uint64(shards - 1), np.arange(shards + 1, dtype=np.uint64))
-                own = np.arange(a, a + len(part))
-                packed = [[x[i:j].tobytes() for i, j in zip(cuts, cuts[1:])] for x in (keys, texts, n, cost)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(shards, dtype=np.int32)), *[pa.array(x, pa.binary()) for x in packed],
-                     *[pa.array([x[own].tobytes()] * shards, pa.binary()) for x in (refs, tags)]], ["shard", "keys", "texts", "n", "cost", "refs", "tags"])
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, none = None, (np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0, np.int32))
-        known = none
-        for batch in batches:
-            for row in range(batch.num_rows):
-                here = batch.column(0)[row].as_py()
-                if here != now:
-                    now, known = here, none
-                if batch.column(1)[row].is_valid:
-                    found = batch.column(1)[row].values
-                    known = tuple(found.field(k).to_numpy() for k in range(3))
-                    order = np.argsort(known[0])
-                    known = tuple(x[order] for x in known)
-                    continue
-                keys, texts, n, cost, refs, tags = (np.frombuffer(batch.column(k)[row].as_buffer(), t)
-                                                    for k, t in enumerate((np.int64, np.uint16, np.uint32, np.float32, np.int64, np.int32), 2))
-                if not len(keys):
-                    continue
-                edge = keys == EDGE.view(np.int64)
-                total = np.where(edge, 0.0, cost)
-                if len(known[0]):
-                    at = np.minimum(np.searchsorted(known[0], keys), len(known[0]) - 1)
-                    hit = (known[0][at] == keys) & (known[2][at] != tags[texts])
-                    total[hit] = known[1][at[hit]] * n[hit].astype(np.float64)
-                some = np.unique(texts)
-                sums = [np.bincount(texts, x, len(refs))[some] for x in (total, np.where(edge, cost, 0.0), edge)]
-                yield pa.RecordBatch.from_arrays([pa.array(refs[some]), *map(pa.array, sums)], ["ref", "total", "spelled", "texts"])
-
-    dealt = docs.select("ref", "tag", "text").mapInArrow(deal, "shard int, keys binary, texts binary, n binary, cost binary, refs binary, tags binary")
-    both = table.unionByName(dealt, allowMissingColumns=True)
-    spread = both.repartition(shards, "shard").sortWithinPartitions("shard", F.col("known").isNull())
-    return (spread.mapInArrow(add_up, "ref long, total double, spelled double, texts double").groupBy("ref")
-            .agg(*[(-F.sum(c) / F.sum("texts")).alias(c) for c in ("total", "spelled")]))
+        scored = rows.withColumn("total", F.arrow_udf(total, "double")("doc.text"))
+    else:
+        ref = F.xxhash64("doc.text").alias("ref")
+        scored = rows.select("doc", ref).join(totals_by_join(rows.where(has_words).select(ref, "doc.text"), model), "ref", "left")
+    return scored.select("doc", F.when(has_words, F.col("total") / F.octet_length("doc.text")).alias("surprise"))
 
 
 def limits(scored: DataFrame, spread: float) -> DataFrame:
-    """Per language of ``scored`` (lang, trusted, surprise, spelled): the largest accepted surprises, as ``limit`` and ``spelled_limit``."""
-
-    def above(surprise: Column) -> Column:
-        low, high = (F.percentile_approx(surprise, q, 10_000) for q in (0.25, 0.75))
-        return high + spread * (high - low)
-
-    def limit(name: str) -> Column:
-        return F.coalesce(above(F.when(F.col("trusted"), F.col(name))), above(F.col(name)))
-
-    return scored.groupBy("lang").agg(limit("surprise").alias("limit"), limit("spelled").alias("spelled_limit"))
+    """Per language of ``scored`` (lang, surprise): the largest accepted surprise, as ``limit``."""
+    low, high = (F.percentile_approx("surprise", q, 10_000) for q in (0.25, 0.75))
+    return scored.where("surprise is not null").groupBy("lang").agg((high + spread * (high - low)).alias("limit"))
 
 
 def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -296,29 +231,30 @@ def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return near.join(good, "doc_id", "left_semi").select("doc_id", "text", "lang")
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 3.0, room: float = 50.0) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 3.0, room: float = 100.0) -> DataFrame:
     """Per document: its row as ``doc``, ``surprise``, ``perplexity``, its language's ``limit`` and ``kept``.
 
     ``spread`` sets how far above the upper quartile a language's limit lies; ``room`` is
     the surprise, in nats over the whole text, that no text is rejected for.
     """
-    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
-    tag, ref = F.hash("doc_id").bitwiseAND(0x7FFFFFFF).alias("tag"), F.xxhash64("doc_id", "text").alias("ref")
-    trusted = materialize(small_batches(trusted).where(has_words).select(tag, ref, "text", "lang"), "trusted-text")
-    both = docs.where(has_words).select(ref, tag, "text").unionByName(trusted.select("ref", "tag", "text"))
-    totals = materialize(surprises(both, trusted), "surprises") if not trusted.isEmpty() else docs.sparkSession.createDataFrame([], "ref long, total double, spelled double")
-    size = F.octet_length("text")
-    seen = [d.select("lang", ref_of.alias("ref"), size.alias("size"), F.lit(t).alias("trusted")).join(totals, "ref")
-            .select("lang", "trusted", (F.col("total") / F.col("size")).alias("surprise"), (F.col("spelled") / F.col("size")).alias("spelled"))
-            for d, ref_of, t in ((docs, ref, False), (trusted, F.col("ref"), True))]
-    bounds = limits(seen[0].union(seen[1]), spread).select(F.col("lang").alias("limit_lang"), "limit", "spelled_limit").persist()
+    trusted = small_batches(trusted).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    half = F.xxhash64("text").bitwiseAND(1)
+    learned, unseen = trusted.where(half == 0), trusted.where(half == 1)
+    if learned.isEmpty() or unseen.isEmpty():
+        learned = unseen = trusted
+    if trusted.isEmpty():
+        none = F.lit(None).cast("double")
+        return docs.select(F.struct("*").alias("doc"), none.alias("surprise"), none.alias("perplexity"), none.alias("limit"), F.lit(True).alias("kept"))
+    model = train(learned)
+    measured = lambda rows: limits(surprises(rows.select("lang", "text"), model).select("doc.lang", "surprise"), spread)
+    bounds = materialize(measured(unseen), "language-limits")
+    known = bounds.select(F.col("lang").alias("known"))
+    bounds = materialize(bounds.union(measured(docs.join(known, F.col("lang").eqNullSafe(F.col("known")), "left_anti"))), "language-limits")
     if bounds.count() <= MANY_LANGUAGES:
         bounds = F.broadcast(bounds)
-    scored = (docs.select(F.struct("*").alias("doc"), ref).join(totals, "ref", "left")
-              .select("doc", "total", "spelled", (F.col("total") / F.octet_length("doc.text")).alias("surprise")))
-    excess = F.greatest(*[F.col(sum_of) - F.col(limit) * F.octet_length("doc.text") for sum_of, limit in (("total", "limit"), ("spelled", "spelled_limit"))])
-    return (scored.join(bounds, F.col("doc.lang").eqNullSafe(F.col("limit_lang")), "left")
-            .select("doc", "surprise", F.exp("surprise").alias("perplexity"), "limit", (~F.coalesce(excess > room, F.lit(False))).alias("kept")))
+    scored = surprises(docs, model).join(bounds.withColumnRenamed("lang", "limit_lang"), F.col("doc.lang").eqNullSafe(F.col("limit_lang")), "left")
+    excess = (F.col("surprise") - F.col("limit")) * F.octet_length("doc.text")
+    return scored.select("doc", "surprise", F.exp("surprise").alias("perplexity"), "limit", (~F.coalesce(excess > room, F.lit(False))).alias("kept"))
 
 
 def keep_fluent(docs: DataFrame, labels: DataFrame) -> DataFrame:

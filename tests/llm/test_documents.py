@@ -52,13 +52,11 @@ def test_rules_without_labels_of_both_kinds(odd, spark):
     assert kept.columns == odd.columns and all(r.kept == "mine" for r in kept.collect())
 
 
-def test_model_is_a_distribution_and_judges_junk(spark, sf001):
+def test_unseen_junk_is_judged(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     trusted = language_model.trusted_text(docs.where("doc_id % 2 = 0"), labels)
-    p = np.exp(language_model.train(trusted).reshape(-1, 1 << language_model.SYMBOL_BITS).astype(float))
-    assert np.allclose(p.sum(axis=1), 1, atol=1e-4)
     judged = language_model.judge_documents(docs.where("doc_id % 2 = 1"), trusted).select("doc.doc_id", "kept").join(labels, "doc_id").toPandas()
-    assert judged[judged.quality == 1].kept.mean() > 0.98 and judged[judged.quality == 0].kept.mean() < 0.5
+    assert judged[judged.quality == 1].kept.mean() > 0.98 and judged[judged.quality == 0].kept.mean() < 0.2
 
 
 def test_nothing_trusted_keeps_everything(odd, spark):
