@@ -23,6 +23,8 @@ from eventide.llm.words import as_bytes, small_batches, text_parts
 from eventide.session import read_table
 
 FEATURES, LONGEST = 8192, 4
+#: Longer texts are scored in parts of so many bytes, as nearly every run occurs somewhere in a very long text.
+SCORED_BYTES = 1 << 15
 _LETTER = np.full(256, 32, np.uint32)
 _LETTER[97:123] = np.arange(97, 123)
 _LETTER[65:91] = np.arange(97, 123)
@@ -51,8 +53,14 @@ class Model:
     landmarks: np.ndarray
     weights: np.ndarray
 
-    def scores(self, seen: np.ndarray) -> np.ndarray:
-        return _unit(seen) @ self.landmarks.T @ self.weights
+    def scores(self, texts: list[bytes]) -> np.ndarray:
+        """Each text's score for each language, the mean over all its parts by their length."""
+        parts = [[t[k : k + SCORED_BYTES] for k in range(0, max(1, len(t)), SCORED_BYTES)] for t in texts]
+        flat = [p for own in parts for p in own]
+        found = [_unit(presence(flat[i : i + 256])) @ self.landmarks.T @ self.weights for i in range(0, len(flat), 256)]
+        size = np.fromiter((max(1, len(p)) for p in flat), float, len(flat))
+        first = np.cumsum([0, *map(len, parts[:-1])])
+        return np.add.reduceat(np.concatenate(found) * size[:, None], first) / np.add.reduceat(size, first)[:, None]
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -111,7 +119,7 @@ def predict(text: Column, model: Model | None, spark: SparkSession) -> Column:
                 if model is None:
                     langs, scores = langs + ["und"] * len(part), scores + [0.0] * len(part)
                     continue
-                out = model.scores(presence(part)).astype(np.float64) * 4
+                out = model.scores(part) * 4
                 share = np.exp(out - out.max(axis=1, keepdims=True))
                 share /= share.sum(axis=1, keepdims=True)
                 langs += [model.languages[k] for k in out.argmax(axis=1)]

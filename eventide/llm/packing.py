@@ -23,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from eventide.llm.words import small_batches, text_parts
 from eventide.session import read_table
@@ -94,6 +95,21 @@ def encoder(ranks_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks={t: i for t, i in ranks.items() if i not in marks.values()}, special_tokens=marks)
 
 
+@functools.cache
+def patient_encoder(ranks_file: str) -> Tokenizer:
+    """The same tokenizer from the ``.json`` file, slower but without a limit on the length of white space."""
+    return Tokenizer.from_file(ranks_file.removesuffix(".tiktoken") + ".json")
+
+
+def token_ids(text: str, ranks_file: str) -> np.ndarray:
+    """The text's token ids."""
+    try:
+        return encoder(ranks_file).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        # the fast encoder gives up on white space of some 100,000 characters
+        return np.array(patient_encoder(ranks_file).encode(text, add_special_tokens=False).ids)
+
+
 def pack(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
     """Cut the documents (doc_id, text) into pieces that fill sequences of ``length`` tokens.
 
@@ -102,13 +118,13 @@ def pack(docs: DataFrame, ranks_file: str, length: int = 1024) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, place, rows = encoder(ranks_file).encode_to_numpy, 0, []
+        place, rows = 0, []
         base = TaskContext.get().partitionId() << 40
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         types = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(token_ids(text.as_py() or "", ranks_file), END_ID).astype("<u4")
                 start = 0
                 while start < len(ids):
                     sequence, offset = divmod(place, length)

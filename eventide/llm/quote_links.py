@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventide.operators.ordered import previous_in_order
 from eventide.session import materialize
 
 QUOTED = r"^[ \t]*>[ \t>]*"
@@ -68,7 +69,7 @@ def linked_conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.select("conv_id", "turn", "role", "text")
     keys = messages.where("conv_id is not null and turn is not null").select("conv_id", "turn").distinct()
-    before = keys.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("turn").alias("before"))
+    before = previous_in_order(keys, ["conv_id"], ["turn"], ["turn"]).select("conv_id", "turn", F.col("prev_turn").alias("before"))
     replies = keys.join(reply_links(messages), ["conv_id", "turn"], "left").join(before, ["conv_id", "turn"], "left")
     replies = materialize(replies.select("conv_id", "turn", F.coalesce("reply_to", "before").alias("reply_to"), F.coalesce("quoted_lines", F.lit(0)).alias("quoted_lines")), "replies")
     links = replies.join(threads(replies), ["conv_id", "turn"])
