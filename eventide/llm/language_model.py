@@ -221,7 +221,7 @@ def surprises(docs: DataFrame, model: DataFrame) -> DataFrame:
 def limits(scored: DataFrame, spread: float) -> DataFrame:
     """Per language of ``scored`` (lang, surprise): the largest accepted surprise, as ``limit``."""
     low, high = (F.percentile_approx("surprise", q, 10_000) for q in (0.25, 0.75))
-    return scored.where("surprise is not null").groupBy("lang").agg((high + spread * (high - low)).alias("limit"))
+    return scored.groupBy("lang").agg((high + spread * (high - low)).alias("limit"))
 
 
 def trusted_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -249,7 +249,9 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, spread: float = 3.0, ro
     measured = lambda rows: limits(surprises(rows.select("lang", "text"), model).select("doc.lang", "surprise"), spread)
     bounds = materialize(measured(unseen), "language-limits")
     known = bounds.select(F.col("lang").alias("known"))
-    bounds = materialize(bounds.union(measured(docs.join(known, F.col("lang").eqNullSafe(F.col("known")), "left_anti"))), "language-limits")
+    others = docs.join(known, F.col("lang").eqNullSafe(F.col("known")), "left_anti")
+    if not others.select("lang").isEmpty():
+        bounds = materialize(bounds.union(measured(others)), "language-limits")
     if bounds.count() <= MANY_LANGUAGES:
         bounds = F.broadcast(bounds)
     scored = surprises(docs, model).join(bounds.withColumnRenamed("lang", "limit_lang"), F.col("doc.lang").eqNullSafe(F.col("limit_lang")), "left")
