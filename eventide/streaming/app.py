@@ -52,12 +52,15 @@ class IngestConfig:
     console_lines: int = 20
     available_now: bool = False
     max_offsets_per_trigger: int | None = None   # Kafka: cap on messages per micro-batch
+    flush_rows: int = 1000              # Kafka: flush when so many messages wait,
+    flush_ms: int = 200                 # or this long after the last flush
 
 
 def _source(spark: SparkSession, cfg: IngestConfig, topic: str, group: str):
     positions = committed_positions(spark.read.parquet(cfg.commits), group, topic) if cfg.commits else None
     if cfg.servers:
-        extra = {}
+        # the source holds a batch back until one of the two is reached
+        extra = {"minOffsetsPerTrigger": str(cfg.flush_rows), "maxTriggerDelay": f"{cfg.flush_ms}ms"}
         if cfg.max_offsets_per_trigger:
             extra["maxOffsetsPerTrigger"] = str(cfg.max_offsets_per_trigger)
         start = cfg.starting_offsets if positions is None else kafka_starting_offsets(positions, topic, cfg.partitions)
@@ -93,7 +96,9 @@ def run(spark: SparkSession, cfg: IngestConfig) -> None:
     for kind, topic, group, _ in plans:
         queries.append(start_flow(_source(spark, cfg, topic, group), kind, targets[kind],
                                   f"{cfg.checkpoints}/{group}", f"ingest-{kind}", cfg.encoding,
-                                  available_now=cfg.available_now, dedupe=not cfg.servers))
+                                  available_now=cfg.available_now, dedupe=not cfg.servers,
+                                  # with Kafka the source decides when a batch is due
+                                  interval="0 seconds" if cfg.servers else f"{cfg.flush_ms} milliseconds"))
     run_flows(spark, queries)
 
 
@@ -124,6 +129,8 @@ def parse_args(argv: list[str] | None = None) -> IngestConfig:
     p.add_argument("--available-now", action="store_true", help="process what is there, then stop")
     p.add_argument("--max-offsets-per-trigger", type=int,
                    help="Kafka: most messages per micro-batch, which bounds the batch each flow persists")
+    p.add_argument("--flush-rows", type=int, default=1000, help="Kafka: flush when so many messages wait")
+    p.add_argument("--flush-ms", type=int, default=200, help="flush at least this often, in milliseconds")
     a = p.parse_args(argv)
     return IngestConfig(**{k: v for k, v in vars(a).items()})
 

@@ -34,3 +34,12 @@ def test_app_writes_database_tables(spark, sf0001):
     for kind, table in (("buy", "buy_events"), ("click", "click_events")):
         got = JdbcEventSink(spark, url, kind, driver=DERBY_DRIVER).read().count()
         assert got == sum(v for k, v in want.items() if k[0] == table)
+
+
+def test_kafka_flow_flushes_by_rows_or_time(spark, monkeypatch):
+    """The Kafka source itself is not run here; these are the options that it gets."""
+    given = {}
+    monkeypatch.setattr(app.topics, "kafka_stream", lambda spark, servers, names, group, start, columns, **options: given.update(options))
+    cfg = app.parse_args(["--servers", "broker:9092", "--tables", "/t", "--checkpoints", "/c", "--flush-rows", "500", "--max-offsets-per-trigger", "9000"])
+    app._source(spark, cfg, "buy_events", "Buy-group")
+    assert given == {"minOffsetsPerTrigger": "500", "maxTriggerDelay": "200ms", "maxOffsetsPerTrigger": "9000"}
