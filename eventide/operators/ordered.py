@@ -83,22 +83,22 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
 
 
 def split_by_gap(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str], gap_micros: int,
-                 out: str = "run_start", segments: int | None = None) -> DataFrame:
+                 out: str = "run_start", segments: int | None = None, end: str | None = None) -> DataFrame:
     """Add ``out``: the time ``t`` of the first row of each row's run, where a run of
-    a key breaks when ``t`` moves on by more than ``gap_micros`` from the previous
-    row (``order`` must sort by ``t`` first).
+    a key breaks when ``t`` moves on by more than ``gap_micros`` from all rows before
+    it (``order`` must sort by ``t`` first). Rows can be spans from ``t`` to ``end``.
 
-    One segmentation serves both steps: the gap to the previous row (carrying the
-    last time of the previous segment) and the forward fill of run starts
+    One segmentation serves both steps: the gap to the rows before (carrying the
+    latest time of earlier segments) and the forward fill of run starts
     (carrying the last start of earlier segments).
     """
     seg = _segments(df, keys, order, segments)
     w = Window.partitionBy(*keys, SEG).orderBy(*order)
-    local = seg.withColumn("__prev_t", F.lag(t).over(w))
+    local = seg.withColumn("__prev_t", F.max(end or t).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     ws = Window.partitionBy(*keys).orderBy(SEG)
-    last_t = local.groupBy(*keys, SEG).agg(F.max(t).alias("__seg_last_t"))
-    carry_t = last_t.select(*keys, SEG, F.lag("__seg_last_t").over(ws).alias("__carry_t"))
-    prev = F.coalesce(F.col("__prev_t"), F.col("__carry_t"))
+    last_t = local.groupBy(*keys, SEG).agg(F.max(end or t).alias("__seg_last_t"))
+    carry_t = last_t.select(*keys, SEG, F.max("__seg_last_t").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_t"))
+    prev = F.greatest(F.col("__prev_t"), F.col("__carry_t"))
     gap = F.unix_micros(F.col(t)) - F.unix_micros(prev)
     starts = (local.join(carry_t, [*keys, SEG], "left")
               .withColumn("__start", F.when(prev.isNull() | (gap > F.lit(gap_micros)), F.col(t))))

@@ -264,6 +264,15 @@ def hourly_event_counts_stream_job(spark: SparkSession, base: str) -> DataFrame:
     return partials.totals()
 
 
+def live_visits_job(spark: SparkSession, base: str) -> DataFrame:
+    """Both flows with their visits followed live; returns every visit after the last event."""
+    from ..sinks.visits import VisitStore
+    run_dir = new_run_dir(spark, "visits")
+    targets, store = _with_extra(spark, run_dir, VisitStore)
+    run_kinds(spark, table_path(base, LOG), run_dir, targets=targets)
+    return store.read()
+
+
 # ------------------------------------------------------------------ JDBC tables
 
 def _local_folder(path: str) -> str:
