@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from avro_reference import decode as reference_decode
@@ -40,13 +41,14 @@ def test_fan_out_gives_every_kept_message_to_each_sink_once(spark, sf0001):
         assert {r[1:] for r in rows if r[0] == sink} == want
 
 
-def test_source_stream_keeps_bytes_as_they_are(spark, sf0001):
+@pytest.mark.parametrize("topic, job", [("buy_events", flows.source_buy_stream_job), ("click_events", flows.source_click_stream_job)])
+def test_source_stream_keeps_bytes_as_they_are(spark, sf0001, topic, job):
     want = {}
     for row in pq.read_table(f"{sf0001}/topic_messages.parquet").to_pylist():
-        if row["topic"] == "buy_events":
+        if row["topic"] == topic:
             want[(row["partition"], row["offset"])] = row["value"]
     got = {(r.partition, r.offset): (bytes(r.value) if r.value is not None else None)
-           for r in flows.source_buy_stream_job(spark, sf0001).collect()}
+           for r in job(spark, sf0001).collect()}
     assert got == want
 
 
