@@ -82,6 +82,17 @@ def fill_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str], value
         .drop("__v", "__local", "__carry", SEG)
 
 
+def highest_before(df: DataFrame, order: Sequence[str], value: str, out: str, segments: int | None = None) -> DataFrame:
+    """Add ``out``: the highest ``value`` on all rows before each one, in the ``order`` of the whole table."""
+    seg = _segments(df, [], order, segments)
+    ahead = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    local = seg.withColumn("__local", F.max(value).over(ahead(Window.partitionBy(SEG).orderBy(*order))))
+    # one row per segment
+    peaks = seg.groupBy(SEG).agg(F.max(value).alias("__peak"))
+    carry = peaks.select(SEG, F.max("__peak").over(ahead(Window.orderBy(SEG))).alias("__carry"))
+    return local.join(F.broadcast(carry), SEG).withColumn(out, F.greatest("__local", "__carry")).drop("__local", "__carry", SEG)
+
+
 def split_by_gap(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str], gap_micros: int,
                  out: str = "run_start", segments: int | None = None, end: str | None = None) -> DataFrame:
     """Add ``out``: the time ``t`` of the first row of each row's run, where a run of

@@ -6,11 +6,11 @@ later than its end by the allowed delay has been seen. Events of a closed hour a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import eventtime
-from ..operators import decoding
+from ..operators import decoding, ordered
 from ..schemas import KINDS
 from ..session import table_path
 from ..sources import topics
@@ -19,26 +19,6 @@ from .messages import once_per_message
 DELAY_SECONDS = 3600
 
 
-def latest_seen_before(events: DataFrame) -> DataFrame:
-    """Add ``seen``: the latest event time ``t`` among all messages stored before each one.
-
-    The scan runs within broker minutes, so no task gets more than some minutes of the log.
-    The latest times of earlier minutes and days, one row each, are carried in.
-    """
-    minute = F.floor(F.unix_seconds("broker_time") / 60)
-    timed = events.withColumn("minute", F.coalesce(minute, F.lit(-1)))
-    order = ["broker_time", *topics.MESSAGE_KEY]
-    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
-    within = timed.withColumn("in_minute", F.max("t").over(before(Window.partitionBy("minute").orderBy(*order))))
-    peaks = timed.groupBy("minute").agg(F.max("t").alias("t")).withColumn("day", F.floor(F.col("minute") / 1440))
-    days = peaks.groupBy("day").agg(F.max("t").alias("t"))
-    days = days.select("day", F.max("t").over(before(Window.orderBy("day"))).alias("in_days"))
-    in_day = peaks.withColumn("in_day", F.max("t").over(before(Window.partitionBy("day").orderBy("minute"))))
-    carried = in_day.join(days, "day").select("minute", F.greatest("in_day", "in_days").alias("carried"))
-    return (within.join(carried, "minute").withColumn("seen", F.greatest("in_minute", "carried"))
-            .drop("minute", "in_minute", "carried"))
-
-
 def hourly_counts_in_time(events: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Per topic and event hour: the events that came before the hour closed, and those dropped.
 
@@ -46,7 +26,8 @@ def hourly_counts_in_time(events: DataFrame, delay_seconds: int = DELAY_SECONDS)
     """
     hour = F.floor(F.unix_seconds("t") / 3600) * 3600
     closed = F.coalesce(F.unix_micros("seen") - delay_seconds * 1_000_000 >= (hour + 3600) * 1_000_000, F.lit(False))
-    return (latest_seen_before(events).groupBy("topic", F.timestamp_seconds(hour).alias("hour_start"))
+    stored = ordered.highest_before(events, ["broker_time", *topics.MESSAGE_KEY], "t", "seen")
+    return (stored.groupBy("topic", F.timestamp_seconds(hour).alias("hour_start"))
             .agg(F.count_if(~closed).alias("events"), F.count_if(closed).alias("dropped")))
 
 
