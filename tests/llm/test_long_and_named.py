@@ -42,7 +42,11 @@ def test_articles_in_elements_with_other_names():
     kept = ['<main class="no-sidebar"><p>Text</p></main>', '<body class="has-sidebar menu"><p>Text</p></body>', '<article id="comments"><p>Text</p></article>',
             '<p class="search-term">Text</p>', '<p data-id="nav">Text</p>']
     gone = ['<div class="site-footer">Text</div>', '<div class="wide ad-banner">Text</div>', '<div role="navigation">Text</div>', '<p id=cookie_notice>Text</p>']
-    off = lambda page: [any(e.endswith("!") for e in path) for path, _ in html_text.read_blocks(page)]
+
+    def off(page):
+        elements, blocks = html_text.read_page(page)
+        return [elements[i].aside for i, _ in blocks]
+
     assert [off(p) for p in kept] == [[False]] * len(kept) and [off(p) for p in gone] == [[True]] * len(gone)
 
 
