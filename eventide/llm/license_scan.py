@@ -11,7 +11,8 @@ Defined results: a null text has no words and no labels; of repeated rows each i
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,32 +104,59 @@ RULES = build_rules()
 LIKELY = "(?i)(?<![0-9A-Za-z\\x{80}-\\x{10FFFF}])(?:" + "|".join(sorted({r.keyword for r in RULES} | {p.split()[0] for p in PHRASES})) + ")"
 
 
+#: What a detection holds.
+MATCH = "struct<label:string,priority:int,confidence:double,first:int,end:int>"
+#: Texts are searched in parts of so many characters; no rule matches more than ``LONGEST``.
+PART, LONGEST = 4000, 250
+
+
 def as_words(text: Column) -> Column:
     """The text's words in lower case, with one space before, between and after them."""
     return F.concat(F.lit(" "), F.ltrim(F.regexp_replace(F.concat(F.translate(text, UPPER, LOWER), F.lit(" ")), BETWEEN, " ")))
 
 
-def detections(words: Column) -> Column:
-    """All rules' matches in a text of words: label, priority, confidence, and first and end character."""
-    rules = F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(f" {r.keyword}").alias("keyword"), F.lit(f"(?<= ){r.pattern}(?= )").alias("pattern"),
-                               F.lit(r.priority).alias("priority"), F.lit(r.confidence).alias("confidence")) for r in RULES])
+def matches(words: Column) -> Column:
+    """All rules' matches in a stretch of words: label, priority, confidence, and first and end character."""
+    by_keyword = [{"keyword": f" {k}", "rules": [asdict(r) | {"pattern": f"(?<= ){r.pattern}(?= )"} for r in RULES if r.keyword == k]} for k in sorted({r.keyword for r in RULES})]
+    rules = F.from_json(F.lit(json.dumps(by_keyword)), "array<struct<keyword string, rules array<struct<label string, pattern string, priority int, confidence double>>>>")
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{MATCH}>").alias("found"))
 
     def places(rule: Column) -> Column:
-        found, between = F.regexp_extract_all(words, rule["pattern"], F.lit(0)), F.split(words, rule["pattern"], -1)
-        start = lambda i: F.aggregate(F.slice(between, 1, i + 1), F.lit(0), lambda n, x: n + F.length(x)) + F.aggregate(F.slice(found, 1, i), F.lit(0), lambda n, x: n + F.length(x))
-        return F.transform(found, lambda x, i: F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), rule["confidence"].alias("confidence"),
-                                                        start(i).alias("first"), (start(i) + F.length(x)).alias("end")))
+        def add(state: Column, x: Column) -> Column:
+            first = state["at"] + F.length(x["between"])
+            end = first + F.length(x["match"])
+            match = F.struct(rule["label"].alias("label"), rule["priority"].alias("priority"), rule["confidence"].alias("confidence"), first.alias("first"), end.alias("end"))
+            return F.struct(end.alias("at"), F.concat(state["found"], F.array(match)).alias("found"))
+
+        parts = F.arrays_zip(F.split(words, rule["pattern"], -1).alias("between"), F.regexp_extract_all(words, rule["pattern"], F.lit(0)).alias("match"))
+        return F.filter(F.aggregate(parts, none, add)["found"], lambda x: x["end"].isNotNull())
 
-    return F.flatten(F.transform(F.filter(rules, lambda r: F.contains(words, r["keyword"])), places))
+    return F.flatten(F.transform(F.flatten(F.transform(F.filter(rules, lambda k: F.contains(words, k["keyword"])), lambda k: k["rules"])), places))
 
 
 def outermost(found: Column) -> Column:
-    """The detections that do not lie within another of higher priority, or of the same priority and longer."""
+    """The matches that do not lie within another of higher priority, or of the same priority and longer."""
     size = lambda x: x["end"] - x["first"]
     within = lambda x, y: (y["first"] <= x["first"]) & (y["end"] >= x["end"]) & ((y["priority"] > x["priority"]) | ((y["priority"] == x["priority"]) & (size(y) > size(x))))
     return F.filter(found, lambda x: ~F.exists(found, lambda y: within(x, y)))
 
 
+def detections(parts: Column) -> Column:
+    """The outermost matches in a text of words, which is given in parts of ``PART`` characters.
+
+    Each part is searched with the ends of its neighbours, so that time grows with the text and not with its square.
+    """
+    with_ends = F.transform(parts, lambda part, i: F.concat(F.when(i > 0, F.right(F.get(parts, i - 1), F.lit(LONGEST))).otherwise(""), part,
+                                                            F.coalesce(F.left(F.get(parts, i + 1), F.lit(LONGEST)), F.lit(""))))
+
+    def own(found: Column, i: Column) -> Column:
+        before = F.when(i > 0, LONGEST).otherwise(0)
+        inside = F.filter(outermost(found), lambda x: (x["first"] >= before) & (x["first"] < before + PART))
+        return F.transform(inside, lambda x: x.withField("first", x["first"] + i * PART - before).withField("end", x["end"] + i * PART - before))
+
+    return F.flatten(F.transform(F.transform(with_ends, matches), own))
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """Per document (doc_id, text): n_words, n_base, first_word, last_word, base_labels, labels and score, and its ``detections``.
 
@@ -139,12 +167,12 @@ def scan(docs: DataFrame) -> DataFrame:
                        F.when(text.rlike(LIKELY), as_words(text)).alias("words"))
     any_phrase = "(?:" + "|".join(PHRASES) + ") "
     place = lambda before: F.when(F.length(before) > 0, F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit(""))) - 1).cast("long")
-    docs = docs.select("doc_id", "n_words", detections(F.col("words")).alias("detections"),
+    docs = docs.withColumn("parts", F.regexp_extract_all("words", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+    docs = docs.select("doc_id", "n_words", detections(F.col("parts")).alias("detections"),
                        *[F.regexp_count("words", F.lit(f"(?<= ){p}(?= )")).alias(label) for p, label in PHRASES.items()],
                        place(F.regexp_extract("words", f"(?s)^(.*? ){any_phrase}", 1)).alias("first_word"), place(F.regexp_extract("words", f"(?s)^(.* ){any_phrase}", 1)).alias("last_word"))
     base = F.filter(F.array(*[F.when(F.col(f"`{label}`") > 0, label) for label in PHRASES.values()]), lambda x: x.isNotNull())
-    docs = docs.withColumn("detections", outermost(F.col("detections")))
-    found = F.coalesce("detections", F.array().cast("array<struct<label:string,priority:int,confidence:double,first:int,end:int>>"))
+    found = F.coalesce("detections", F.array().cast(f"array<{MATCH}>"))
     both = F.array_sort(F.array_union(base, F.transform(found, lambda x: x["label"])))
     score = F.greatest(F.coalesce(F.array_max(F.transform(found, lambda x: x["confidence"])), F.lit(0.0)), F.when(F.size(base) > 0, 0.5).otherwise(0.0))
     return docs.select("doc_id", "n_words", F.coalesce(sum(F.col(f"`{x}`") for x in PHRASES.values()), F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
