@@ -31,11 +31,16 @@ WINDOW_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), True),
 ])
 
+BATCH_BYTES = 1 << 30
+
 
 def stream_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A Parquet table (a folder or one file) read as a stream, one file per trigger."""
+    """A Parquet table (a folder or one file) read as a stream, so many bytes of new files per trigger.
+
+    Every batch has the same costs for each partition of the state, however few rows it brings, so small files share one.
+    """
     from ..sinks import fs
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if not fs.is_dir(spark, path) and "/" in path:
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)

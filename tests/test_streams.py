@@ -18,6 +18,20 @@ def test_sliding_windows_match_reference_sql(spark, sf001, duck):
                      windows.SLIDING_WINDOW_ITEM_CLICKS_SQL)
 
 
+def test_small_files_share_a_batch(spark, monkeypatch):
+    """Made-up clicks in six files: one batch takes them all, and smaller batches give the same counts."""
+    folder = new_run_dir(spark, "clicks")
+    clicks = spark.range(600).selectExpr("id as idx", "'s' as session_id", "concat('2024-03-01T1', id % 10, ':05:00Z') as timestamp", "cast(id % 3 as string) as item_id", "'S' as category")
+    clicks.repartition(6).write.parquet(folder)
+    found = []
+    for size, batches in ((windows.BATCH_BYTES, 1), (1, 6)):
+        monkeypatch.setattr(windows, "BATCH_BYTES", size)
+        run_dir = new_run_dir(spark, "sliding")
+        found.append(sorted(windows.run_sliding_item_clicks(spark, folder, run_dir).collect()))
+        assert spark.read.parquet(f"{run_dir}/windows").select("version").distinct().count() == batches
+    assert found[0] == found[1] and sum(r.clicks for r in found[0]) == 4 * 600
+
+
 def test_hourly_counts_cover_every_timed_event(spark, sf001):
     got = flows.hourly_event_counts_stream_job(spark, sf001)
     events = flows.stream_no_watermark_job(spark, sf001)
