@@ -56,7 +56,7 @@ def joined(visits: DataFrame) -> DataFrame:
 
 
 def latest_end(visits: DataFrame) -> int:
-    """The latest event time, in microseconds since 1970 (0 without visits)."""
+    """The latest event time, in microseconds since 1970 (0 without visits). Rows of visits that have changed since do no harm: they end with an event too."""
     return visits.agg(F.max(F.unix_micros("visit_end"))).first()[0] or 0
 
 
@@ -91,17 +91,18 @@ class VisitStore:
     def _write(self, rows: DataFrame, key: str) -> None:
         version = F.lit(self.visits.top() + 1).cast("long").alias("version")
         events = materialize(as_visits(rows), "visit-events")
-        stored = self.latest(self.visits.read())
+        stored = self.visits.read()
+        before = latest_end(stored)
         spans = events.groupBy("session_id").agg(F.min("visit_start").alias("low"), F.max("visit_end").alias("high"))
+        # a visit's end only moves on, so rows that end too early can go before the latest ones are found
         near = stored.join(spans, "session_id").where((F.col("visit_end") >= F.col("low") - F.lit(GAP)) & (F.col("visit_start") <= F.col("high") + F.lit(GAP)))
-        near = materialize(near.select(*KEY, *VALUES), "visits-near")
+        near = materialize(self.latest(near), "visits-near")
         now = materialize(joined(events.unionByName(near)), "visits-now")
         ended = near.join(now, KEY, "left_anti")
         changed = now.join(near, KEY + VALUES, "left_anti")
         change = lambda df, gone: df.select(*KEY, *VALUES, F.lit(gone).alias("gone"), version)
 
-        unchanged = now.join(near, KEY + VALUES, "left_semi").unionByName(stored.join(near, KEY, "left_anti"))
-        before = latest_end(stored)
+        unchanged = now.join(near, KEY + VALUES, "left_semi").unionByName(self.latest(stored.where(~closed(before))).join(near, KEY, "left_anti"))
         after = max(before, latest_end(now))
         due = change(changed.where(closed(after)), False).unionByName(change(unchanged.where(closed(after) & ~closed(before)), False))
         undone = near.where(closed(before)).join(now.where(closed(after)), KEY, "left_anti")
@@ -111,5 +112,5 @@ class VisitStore:
 
     def read(self) -> DataFrame:
         """Every visit so far, and whether it is closed."""
-        visits = self.latest(self.visits.read())
-        return visits.withColumn("closed", closed(latest_end(visits)))
+        rows = self.visits.read()
+        return self.latest(rows).withColumn("closed", closed(latest_end(rows)))

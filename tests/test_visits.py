@@ -58,3 +58,17 @@ def test_late_events_join_and_correct_visits(spark):
         for r in store.deliveries.read().where(f"version = {n + 1}").collect():
             delivered[r.session_id, _utc(r.visit_start)] = None if r.gone else (_utc(r.visit_end), r.clicks, r.buys, r.revenue, True)
         assert {k: v for k, v in delivered.items() if v} == {k: v for k, v in want.items() if v[-1]}
+
+
+def test_a_batch_looks_only_at_visits_near_it(spark, monkeypatch):
+    """Made-up visits of 300 sessions, then one more event of one of them."""
+    store, looked_at = VisitStore(spark, new_run_dir(spark, "visit-store")), []
+    store.ensure()
+    rows = lambda sessions, time: sessions.selectExpr("cast(id as string) as session_id", f"'{time}' as timestamp", "'click' as kind", "cast(null as int) as price", "cast(null as int) as quantity")
+    store.write(rows(spark.range(300), "2024-03-01T10:00:00Z"), "b0")
+    store.write(rows(spark.range(300, 301), "2024-03-01T12:00:00Z"), "b1")
+    latest = VisitStore.latest
+    monkeypatch.setattr(VisitStore, "latest", staticmethod(lambda df: looked_at.append(df.count()) or latest(df)))
+    store.write(rows(spark.range(1), "2024-03-01T10:20:00Z"), "b2")
+    assert looked_at == [1, 1]
+    assert store.read().where("session_id = '0'").first().clicks == 2
