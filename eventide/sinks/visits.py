@@ -60,9 +60,9 @@ def latest_end(visits: DataFrame) -> int:
     return visits.agg(F.max(F.unix_micros("visit_end"))).first()[0] or 0
 
 
-def closed(clock: int) -> Column:
+def closed(clock: int, end: str = "visit_end") -> Column:
     """Whether a visit ended more than the gap before the clock."""
-    return F.unix_micros("visit_end") < clock - GAP_MICROS
+    return F.unix_micros(end) < clock - GAP_MICROS
 
 
 class VisitStore:
@@ -97,18 +97,22 @@ class VisitStore:
         # a visit's end only moves on, so rows that end too early can go before the latest ones are found
         near = stored.join(spans, "session_id").where((F.col("visit_end") >= F.col("low") - F.lit(GAP)) & (F.col("visit_start") <= F.col("high") + F.lit(GAP)))
         near = materialize(self.latest(near), "visits-near")
-        now = materialize(joined(events.unionByName(near)), "visits-now")
-        ended = near.join(now, KEY, "left_anti")
-        changed = now.join(near, KEY + VALUES, "left_anti")
-        change = lambda df, gone: df.select(*KEY, *VALUES, F.lit(gone).alias("gone"), version)
-
-        unchanged = now.join(near, KEY + VALUES, "left_semi").unionByName(self.latest(stored.where(~closed(before))).join(near, KEY, "left_anti"))
-        after = max(before, latest_end(now))
-        due = change(changed.where(closed(after)), False).unionByName(change(unchanged.where(closed(after) & ~closed(before)), False))
-        undone = near.where(closed(before)).join(now.where(closed(after)), KEY, "left_anti")
+        now = joined(events.unionByName(near))
+        # each visit near the batch as it was and as it is now, compared once for both tables
+        as_one = lambda visits, name: visits.select(*KEY, F.struct(*VALUES).alias(name))
+        both = materialize(as_one(near, "old").join(as_one(now, "new"), KEY, "full"), "visits-now")
+        old, new = F.col("old"), F.col("new")
+        changed = ~old.eqNullSafe(new)
+        change = lambda df, values, gone: df.withColumn("v", values).select(*KEY, *[f"v.{c}" for c in VALUES], gone.alias("gone"), version)
+
+        after = max(before, latest_end(events))
+        was_closed, is_closed = (F.coalesce(closed(clock, end), F.lit(False)) for clock, end in ((before, "old.visit_end"), (after, "new.visit_end")))
+        due = change(both.where((was_closed != is_closed) | (is_closed & changed)), F.when(is_closed, new).otherwise(old), ~is_closed)
+        # visits away from the batch close as time goes on
+        away = self.latest(stored.where(~closed(before))).where(closed(after)).join(near.where(~closed(before)), KEY, "left_anti")
         # deliveries first: if the job stops between the two, the next attempt finds the visits as they were
-        self.deliveries.commit(due.unionByName(change(undone, True)), key)
-        self.visits.commit(change(changed, False).unionByName(change(ended, True)), key)
+        self.deliveries.commit(due.unionByName(away.select(*KEY, *VALUES, F.lit(False).alias("gone"), version)), key)
+        self.visits.commit(change(both.where(changed), F.coalesce(new, old), new.isNull()), key)
 
     def read(self) -> DataFrame:
         """Every visit so far, and whether it is closed."""

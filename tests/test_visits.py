@@ -72,3 +72,21 @@ def test_a_batch_looks_only_at_visits_near_it(spark, monkeypatch):
     store.write(rows(spark.range(1), "2024-03-01T10:20:00Z"), "b2")
     assert looked_at == [1, 1]
     assert store.read().where("session_id = '0'").first().clicks == 2
+
+
+def test_changes_are_worked_out_once(spark, monkeypatch):
+    """Made-up events: one visit grows, one swallows a later one, one closes, and a buy without a price keeps its visit."""
+    store, plans = VisitStore(spark, new_run_dir(spark, "visit-store")), []
+    store.ensure()
+    rows = lambda *events: spark.createDataFrame([(s, t and f"2024-03-01T{t}:00Z", "buy" if q else "click", None, q) for s, t, q in events],
+                                                 "session_id string, timestamp string, kind string, price int, quantity int")
+    store.write(rows(("a", "10:00", None), ("a", "10:50", None), ("b", "10:00", 2), ("c", "10:55", None), ("c", None, None)), "b0")
+    commit = store.visits.commit
+    monkeypatch.setattr(store.visits, "commit", lambda df, key: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or commit(df, key))
+    store.write(rows(("a", "10:25", None), ("b", "10:10", None), ("d", "12:00", None)), "b1")
+    assert len(plans) == 1 and "Join" not in plans[0] and "Aggregate" not in plans[0]
+    at = lambda t: _utc(t).strftime("%H:%M")
+    assert {(r.session_id, at(r.visit_start), at(r.visit_end), r.clicks, r.buys, r.revenue, r.closed) for r in store.read().collect()} == {
+        ("a", "10:00", "10:50", 3, 0, 0, True), ("b", "10:00", "10:10", 1, 1, 0, True), ("c", "10:55", "10:55", 1, 0, 0, True), ("d", "12:00", "12:00", 1, 0, 0, False)}
+    delivered = {(r.session_id, at(r.visit_start), r.gone) for r in store.deliveries.read().where("version = 2").collect()}
+    assert delivered == {("a", "10:00", False), ("b", "10:00", False), ("c", "10:55", False)}
