@@ -22,7 +22,7 @@ deterministic; :func:`fill_forward` only needs ties to agree on the value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,15 +32,17 @@ from ..session import materialize
 SEG = "__seg"
 
 
-def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None) -> DataFrame:
-    """Range-partition and tag each row with its segment number.
+def _segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], segments: int | None,
+              within: Callable[[DataFrame], DataFrame] = lambda seg: seg) -> DataFrame:
+    """Range-partition and tag each row with its segment number. ``within`` can add
+    columns that need no other segment, so that they are computed once.
 
     The tagged frame is written once to the shared folder: the scan and the
     summaries both read it, and a range partitioner evaluated twice may draw its
     bounds from different samples, which would disagree on the segments.
     """
     n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialize(df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id()),
+    return materialize(within(df.repartitionByRange(n, *keys, *order).withColumn(SEG, F.spark_partition_id())),
                        "segments")
 
 
@@ -99,25 +101,28 @@ def split_by_gap(df: DataFrame, keys: Sequence[str], t: str, order: Sequence[str
     a key breaks when ``t`` moves on by more than ``gap_micros`` from all rows before
     it (``order`` must sort by ``t`` first). Rows can be spans from ``t`` to ``end``.
 
-    One segmentation serves both steps: the gap to the rows before (carrying the
-    latest time of earlier segments) and the forward fill of run starts
-    (carrying the last start of earlier segments).
+    Each segment finds its own runs before it is written. A run that begins within the
+    gap of an earlier segment's latest time goes on from there, and so has that
+    segment's last run start. Only a key that crosses into a segment needs to know
+    these two times, so there is at most one such row per segment.
     """
-    seg = _segments(df, keys, order, segments)
     w = Window.partitionBy(*keys, SEG).orderBy(*order)
-    local = seg.withColumn("__prev_t", F.max(end or t).over(w.rowsBetween(Window.unboundedPreceding, -1)))
-    ws = Window.partitionBy(*keys).orderBy(SEG)
-    last_t = local.groupBy(*keys, SEG).agg(F.max(end or t).alias("__seg_last_t"))
-    carry_t = last_t.select(*keys, SEG, F.max("__seg_last_t").over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias("__carry_t"))
-    prev = F.greatest(F.col("__prev_t"), F.col("__carry_t"))
-    gap = F.unix_micros(F.col(t)) - F.unix_micros(prev)
-    starts = (local.join(carry_t, [*keys, SEG], "left")
-              .withColumn("__start", F.when(prev.isNull() | (gap > F.lit(gap_micros)), F.col(t))))
-    fill = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    filled = starts.withColumn("__local", F.last("__start", ignorenulls=True).over(fill))
-    last_start = filled.groupBy(*keys, SEG).agg(F.max("__start").alias("__seg_start"))
-    before = ws.rowsBetween(Window.unboundedPreceding, -1)
-    carry_s = last_start.select(*keys, SEG, F.last("__seg_start", ignorenulls=True).over(before).alias("__carry_s"))
-    return (filled.join(carry_s, [*keys, SEG], "left")
-            .withColumn(out, F.coalesce(F.col("__local"), F.col("__carry_s")))
-            .drop("__prev_t", "__carry_t", "__start", "__local", "__carry_s", SEG))
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    far = lambda start, latest: latest.isNull() | (F.unix_micros(start) - F.unix_micros(latest) > F.lit(gap_micros))
+
+    def own_runs(seg: DataFrame) -> DataFrame:
+        starts = seg.withColumn("__latest", F.max(end or t).over(before(w)))
+        starts = starts.withColumn("__start", F.when(far(F.col(t), F.col("__latest")), F.col(t)))
+        filled = F.last("__start", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return starts.withColumn("__run", filled).drop("__latest", "__start")
+
+    seg = _segments(df, keys, order, segments, own_runs)
+    ws = before(Window.partitionBy(*keys).orderBy(SEG))
+    carry = (seg.groupBy(*keys, SEG).agg(F.max(end or t).alias("__end"), F.max("__run").alias("__last"))
+             .withColumn("__carry_t", F.max("__end").over(ws))
+             .withColumn("__carry_s", F.max(F.when(far(F.col("__last"), F.col("__carry_t")), F.col("__last"))).over(ws))
+             .where(F.col("__carry_t").isNotNull()).select(*keys, SEG, "__carry_t", "__carry_s"))
+    own = far(F.col("__run"), F.col("__carry_t"))
+    return (seg.join(F.broadcast(carry), [*keys, SEG], "left")
+            .withColumn(out, F.when(own, F.col("__run")).otherwise(F.col("__carry_s")))
+            .drop("__run", "__carry_t", "__carry_s", SEG))

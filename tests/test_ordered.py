@@ -54,6 +54,28 @@ def test_split_by_gap_matches_two_pass_windows(spark):
     assert bad.count() == 0 and got.count() == df.count()
 
 
+def test_split_by_gap_joins_spans_across_segments(spark):
+    """Made-up spans, some longer than several segments and some without times."""
+    rng, gap, rows = random.Random(4), 600, []
+    for i in range(3000):
+        start = None if i % 200 == 0 else rng.randint(0, 2_000_000)
+        length = rng.choice([0, 0, 0, 30, 900] + [30_000] * (i % 10 == 0))
+        rows.append((rng.choice(["hot", "hot", "hot", "k"]), start, None if start is None else start + length, i))
+    want, key, latest, run = {}, None, None, None
+    for k, start, end, i in sorted(rows, key=lambda r: (r[0], r[1] is not None, r[1], r[3])):
+        if k != key:
+            key, latest, run = k, None, None
+        if latest is None or start - latest > gap:
+            run = start
+        latest, want[i] = end if latest is None else max(latest, end), run
+    df = spark.createDataFrame(rows, "k string, s long, e long, i long").select("k", "i", F.timestamp_seconds("s").alias("s"), F.timestamp_seconds("e").alias("e"))
+    got = ordered.split_by_gap(df, ["k"], "s", ["s", "i"], gap * 1_000_000, "run", segments=40, end="e")
+    assert {r.i: r.run for r in got.select("i", F.unix_seconds("run").alias("run")).collect()} == want
+    # written once, the rows are read for the result and for the summary of the segments, and only the summary is sorted
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == 2 and plan.count("Window") <= 2
+
+
 def test_dense_ids_have_no_gaps(spark):
     df = _events(spark)
     got = rowid.with_dense_index(df, ["t", "i"], "n", 5)
