@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import operator
+import threading
 import time
 import uuid
 
@@ -105,19 +106,25 @@ class EventStore:
     whose stored values differ; re-reading the same messages adds nothing. The
     lookup of stored positions only reads the batch's topics and partitions within
     its offset range, which the Parquet scan prunes by row-group statistics.
-    Readers take the newest version of each position.
+    Readers take the newest version of each position. Updates are rare, and marked with
+    ``replaces``: without any, each position is there once, and readers need no grouping.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("version", T.StringType(), True)])
+        schema = T.StructType(STORE_SCHEMA.fields + [T.StructField("version", T.StringType(), True), T.StructField("replaces", T.BooleanType(), True)])
         self.table = BatchTable(spark, path, schema, "events_by_offset")
+        self._lock = threading.Lock()
 
     def ensure(self) -> None:
         self.table.ensure()
 
     def write(self, rows: DataFrame, key: str) -> None:
-        if self.table.committed(key):
-            return
+        # one batch at a time, so that flows that share the store see each other's positions
+        with self._lock:
+            if not self.table.committed(key):
+                self._write(rows, key)
+
+    def _write(self, rows: DataFrame, key: str) -> None:
         incoming = rows.select(*[f.name for f in STORE_SCHEMA.fields]).dropDuplicates(STORE_KEY)
         near = self.stored_near(incoming).withColumn("hit", F.lit(True))
         same = F.lit(True)
@@ -127,8 +134,8 @@ class EventStore:
         changed = joined.where(F.col("o.hit").isNull() | ~same)
         # versions rise with commit time, so readers can pick the newest
         version = f"{time.time_ns():020d}-{key}"
-        out = changed.select(*STORE_KEY, *[F.col(f"n.{c}").alias(c) for c in _VALUES]) \
-            .withColumn("version", F.lit(version))
+        out = changed.select(*STORE_KEY, *[F.col(f"n.{c}").alias(c) for c in _VALUES],
+                             F.lit(version).alias("version"), F.col("o.hit").isNotNull().alias("replaces"))
         self.table.commit(out, key)
 
     def stored_near(self, incoming: DataFrame) -> DataFrame:
@@ -142,7 +149,11 @@ class EventStore:
         return self._newest(self.table.read().where(functools.reduce(operator.or_, near, F.lit(False))))
 
     def read(self) -> DataFrame:
-        return self._newest(self.table.read())
+        stored = self.table.read()
+        # rows written before updates were marked may be updates, too
+        if stored.where("replaces or replaces is null").isEmpty():
+            return stored.drop("version", "replaces")
+        return self._newest(stored)
 
     @staticmethod
     def _newest(data: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from avro_reference import decode as reference_decode
 from eventide.schemas import BUY, CLICK
 from eventide.session import new_run_dir
-from eventide.sinks.archive import EventStore
+from eventide.sinks.archive import STORE_SCHEMA, EventStore
 from eventide.streaming import flows
 from test_profiles import iso_time
 
@@ -82,6 +82,32 @@ def test_store_updates_changed_positions(spark):
     assert store.read().where(F.col("offset") == 2).count() == 1
 
 
+def test_store_without_updates_is_read_as_it_is(spark):
+    """Made-up rows: new positions, some of them twice and again in the next batch, then an update."""
+    store = EventStore(spark, new_run_dir(spark, "store-read"))
+    store.ensure()
+    row = lambda offset, price: ("click_events", 0, offset, "s", None, "i", None, price, None, None)
+    write = lambda key, *rows: store.write(spark.createDataFrame(rows, STORE_SCHEMA), key)
+    read = lambda: sorted((r.offset, r.price) for r in store.read().collect())
+    assert read() == []
+    write("b1", row(1, 5), row(2, None), row(2, None))
+    write("b2", row(1, 5), row(2, None), row(3, 7))
+    assert "Aggregate" not in store.read()._jdf.queryExecution().optimizedPlan().toString()
+    assert read() == [(1, 5), (2, None), (3, 7)]
+    write("b3", row(2, 6), row(4, 8))
+    assert read() == [(1, 5), (2, 6), (3, 7), (4, 8)]
+
+
+def test_store_reads_rows_without_marks(spark):
+    """Made-up rows as stored before updates were marked."""
+    store = EventStore(spark, new_run_dir(spark, "store-unmarked"))
+    store.ensure()
+    for n, price in enumerate((5, 6)):
+        rows = spark.createDataFrame([("buy_events", 0, 1, "s", None, "i", None, price, 1, None)], STORE_SCHEMA)
+        store.table.commit(rows.selectExpr("*", f"'{n}' as version", "cast(null as boolean) as replaces"), f"b{n}")
+    assert [r.price for r in store.read().collect()] == [6]
+
+
 def test_hourly_counts_match_brute_force(spark, sf0001):
     events, sessions = {}, {}
     seen = set()
