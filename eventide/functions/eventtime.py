hourly_event_counts_stream: read each event's time once for its hour

Symptom: Counting events by hour took more CPU time than writing them, though it only groups three short columns.
Evidence: On 10 MB of topic messages, the grouping stage of hourly_event_counts_stream was the slowest, with 4 s of task time. The hour of an event parsed its time text once to test it for null and again to round it.
Fix: The hour is null by itself when the time is, so the test is gone and the text is parsed once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1517 -> 1337 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 18.25 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8607 -> 5669 s, shuffle 10.74 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 110.70 -> 110.92 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1498 -> 1298 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 18.25 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -56,8 +56,7 @@ def event_date(c: Column) -> Column:
 
 def event_hour(c: Column) -> Column:
     """Start of the UTC hour holding the event time."""
-    t = event_time(c)
-    return F.when(t.isNotNull(), F.timestamp_seconds(F.floor(F.unix_seconds(t) / 3600) * 3600))
+    return F.timestamp_seconds(F.floor(F.unix_seconds(event_time(c)) / 3600) * 3600)
 
 
 def is_event_time(c: Column) -> Column:

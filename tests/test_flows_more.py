@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from avro_reference import decode as reference_decode
+from eventide.functions import eventtime
 from eventide.schemas import BUY, CLICK
 from eventide.session import new_run_dir
 from eventide.sinks.archive import STORE_SCHEMA, EventStore
@@ -108,6 +109,15 @@ def test_store_reads_rows_without_marks(spark):
     assert [r.price for r in store.read().collect()] == [6]
 
 
+def test_event_hour_reads_the_time_once(spark):
+    times = {"2024-02-29T23:59:59.999999Z": dt.datetime(2024, 2, 29, 23), "1969-12-31T23:30:00Z": dt.datetime(1969, 12, 31, 23), "0001-01-01T00:00:01Z": dt.datetime(1, 1, 1),
+             "2023-02-29T10:00:00Z": None, "2024-01-01T10:00:60Z": None, "2024-01-01 10:00:00": None, "": None, None: None}
+    hours = spark.createDataFrame([(t,) for t in times], "t string").select("t", eventtime.event_hour(F.col("t")).alias("hour"))
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+    assert {r.t: r.hour for r in hours.selectExpr("t", "date_format(hour, 'yyyy-MM-dd HH:mm:ss') as hour").collect()} == {
+        t: h and h.isoformat(" ").rjust(19, "0") for t, h in times.items()}
+
+
 def test_hourly_counts_match_brute_force(spark, sf0001):
     events, sessions = {}, {}
     seen = set()
